@@ -1,0 +1,28 @@
+"""Approximate per-vertex counts from mergeable sketches.
+
+``approx_count_distinct`` keeps a HyperLogLog++ sketch per group; partial
+sketches are built inside each map task and merged after the shuffle, so a
+vertex on a large share of the edges costs one small sketch per task rather
+than a set of all its neighbours.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Relative standard deviation of the sketches; 5% error is then five deviations.
+DISTINCT_RSD = 0.01
+
+
+def approx_distinct_neighbor_counts(edges: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+    """(id, neighbors): estimated distinct ids linked to id either way (a self-loop counts itself)."""
+    ends = edges.select(
+        F.explode(
+            F.array(
+                F.struct(F.col("src").alias("id"), F.col("dst").alias("n")),
+                F.struct(F.col("dst").alias("id"), F.col("src").alias("n")),
+            )
+        ).alias("e")
+    ).select("e.*")
+    return ends.groupBy("id").agg(F.approx_count_distinct("n", rsd).cast("double").alias("neighbors"))

@@ -50,19 +50,23 @@ def salted_join(
     salts: int | None = None,
     hot_source: DataFrame | None = None,
     max_hot_keys: int = MAX_HOT_KEYS,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``large`` to ``small`` on ``key``, where ``small`` has one row per key.
 
     ``how`` is ``inner`` or ``left``.  ``hot_source`` is the frame whose key
     columns decide which keys are hot (by default ``large``); passing a cheap
     frame here, such as the raw table behind a deduplicated one, avoids
-    computing ``large`` twice.
+    computing ``large`` twice.  ``hot`` gives the hot keys directly (at most
+    ``max_hot_keys`` rows, for example from ``hot_keys``), so loops can find
+    them once.
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
     keys = _keys(key)
     salts = salts or max(1, min(shuffle_partitions(large.sparkSession), MAX_SALTS))
-    hot = hot_keys(hot_source if hot_source is not None else large, keys, max_hot_keys)
+    if hot is None:
+        hot = hot_keys(hot_source if hot_source is not None else large, keys, max_hot_keys)
     hot = F.broadcast(hot.select(*keys, F.lit(True).alias("_hot")))
     row_hash = F.xxhash64(*[F.col(c) for c in large.columns])
     large_salted = (

@@ -48,13 +48,10 @@ def social_graph(spark: SparkSession, tables_dir: str) -> Graph:
 
 def road_graph(spark: SparkSession, tables_dir: str) -> Graph:
     """Places plus road endpoints missing from places; roads with a weight as directed edges."""
-    roads = (
-        read_table(spark, tables_dir, "roads")
-        .where(F.col("weight").isNotNull())
-        .select("road_id", "src", "dst", "weight")
-    )
+    roads = read_table(spark, tables_dir, "roads").select("road_id", "src", "dst", "weight")
     places = read_table(spark, tables_dir, "places").select("id", "name")
-    return build_graph(places, roads)
+    graph = build_graph(places, roads.select("src", "dst"))
+    return Graph(graph.vertices, roads.where(F.col("weight").isNotNull()))
 
 
 def value_graph(spark: SparkSession, tables_dir: str) -> Graph:
