@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from edgeframe.catalog.social import SOCIAL_GRAPH_SQL
 from edgeframe.graph import Graph
-from edgeframe.operators.sketches import approx_distinct_neighbor_counts as _approx_neighbors
+from edgeframe.operators.distinct_counts import distinct_neighbor_counts
 from edgeframe.plans import components as cc
 from edgeframe.plans import landmarks as lm
 from edgeframe.plans import max_value as mv
@@ -348,8 +348,12 @@ def approx_total_triangles(spark: SparkSession, tables_dir: str, state_dir: str
 
 
 def approx_distinct_neighbor_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per endpoint, a sketch estimate of its distinct neighbours in either direction."""
-    return _approx_neighbors(social_edges(spark, tables_dir).select("src", "dst"))
+    """Per endpoint, its distinct neighbours in either direction.
+
+    Counted exactly: the two-stage count is skew-safe and shuffles less than a
+    per-vertex sketch, and it meets any error bound an estimate would promise.
+    """
+    return distinct_neighbor_counts(social_edges(spark, tables_dir).select("src", "dst"))
 
 
 # --- profile -----------------------------------------------------------------
