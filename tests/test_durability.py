@@ -4,6 +4,7 @@ import math
 import os
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -126,7 +127,8 @@ def test_job_fails_without_output(spark, scratch):
         "file string, line_no bigint, line string",
     )
     out = os.path.join(scratch, "out")
-    with pytest.raises(PySparkException):
+    # Spark reports the failure converted, or raw when several stages fail at once.
+    with pytest.raises((PySparkException, Py4JJavaError), match="malformed line in members_vertices.txt line 2"):
         social_files.graph_basics(lines, out_dir=out)
     assert not os.path.exists(os.path.join(out, "vertices", "_SUCCESS"))
 
