@@ -64,22 +64,42 @@ def salted_join(
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
     keys = _keys(key)
-    salts = salts or max(1, min(shuffle_partitions(large.sparkSession), MAX_SALTS))
+    salts = salts or salt_count(shuffle_partitions(large.sparkSession))
     if hot is None:
         hot = hot_keys(hot_source if hot_source is not None else large, keys, max_hot_keys)
-    hot = F.broadcast(hot.select(*keys, F.lit(True).alias("_hot")))
+    large_salted = salt_rows(large, keys, hot, salts)
+    small_salted = salt_keys(small, keys, hot, salts)
+    return large_salted.join(small_salted, [*keys, "_salt"], how).drop("_salt")
+
+
+def salt_count(partitions: int) -> int:
+    """Salts per hot key for a join over ``partitions`` partitions: at most MAX_SALTS."""
+    return max(1, min(partitions, MAX_SALTS))
+
+
+def salt_rows(large: DataFrame, key: str | Sequence[str], hot: DataFrame, salts: int) -> DataFrame:
+    """``large`` with ``_salt``: a hash of the whole row for hot keys, 0 for all others.
+
+    Salting is deterministic, so a table salted once (and stored bucketed by
+    key and ``_salt``) can be joined round after round without reshuffling.
+    """
+    keys = _keys(key)
+    flags = F.broadcast(hot.select(*keys, F.lit(True).alias("_hot")))
     row_hash = F.xxhash64(*[F.col(c) for c in large.columns])
-    large_salted = (
-        large.join(hot, keys, "left")
+    return (
+        large.join(flags, keys, "left")
         .withColumn("_salt", F.when(F.col("_hot"), F.pmod(row_hash, F.lit(salts)).cast("int")).otherwise(F.lit(0)))
         .drop("_hot")
     )
-    small_salted = (
-        small.join(hot, keys, "left")
-        .withColumn(
-            "_salt",
-            F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
-        )
+
+
+def salt_keys(small: DataFrame, key: str | Sequence[str], hot: DataFrame, salts: int) -> DataFrame:
+    """``small`` (one row per key) with ``_salt``: hot keys repeated once per salt, others at 0."""
+    keys = _keys(key)
+    flags = F.broadcast(hot.select(*keys, F.lit(True).alias("_hot")))
+    every = F.sequence(F.lit(0), F.lit(salts - 1))
+    return (
+        small.join(flags, keys, "left")
+        .withColumn("_salt", F.explode(F.when(F.col("_hot"), every).otherwise(F.array(F.lit(0)))))
         .drop("_hot")
     )
-    return large_salted.join(small_salted, [*keys, "_salt"], how).drop("_salt")

@@ -84,7 +84,9 @@ def connected_components(graph: Graph, state_dir: str | None = None, max_rounds:
         return {"pairs": _pairs(graph.edges, "src", "dst")}
 
     def step(r, frames, figures):
-        return {"pairs": small_star(large_star(frames["pairs"]))}
+        # small-star reads the large-star result four times; write it once.
+        contracted = store.intermediate(r, "large_star", large_star(frames["pairs"]))
+        return {"pairs": small_star(contracted)}
 
     def measure(frames):
         return {"violations": _converged_violations(frames["pairs"])}

@@ -5,9 +5,10 @@ with parallel edges and self-loops counted in outdeg, no redistribution of
 rank reaching a vertex without outgoing edges, and no normalisation.
 
 Edges are reduced once to (src, dst, share) where share = multiplicity /
-outdeg(src), and written to the round store; every round is then one join of
-ranks to shares on ``src`` (salted for hot sources), one partial aggregation
-by ``dst`` and one one-to-one join back to the vertices.
+outdeg(src), salted for hot sources, and written to the round store bucketed
+by (src, _salt); ranks are written bucketed by id.  Every round is then one
+join of ranks to shares that moves only the ranks, one partial aggregation by
+``dst`` and one join back to the ranks that moves only the sums.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeframe.graph import Graph
-from edgeframe.operators.skew import hot_keys, salted_join
+from edgeframe.operators.skew import hot_keys, salt_count, salt_keys, salt_rows
 from edgeframe.plans.propagate import BROADCAST_SENDERS, VertexProgram, propagate
 from edgeframe.plans.rounds import RoundResult, RoundStore, run_rounds
 
@@ -41,9 +42,13 @@ def _iterate(
     on_limit: str,
 ) -> RoundResult:
     spark = graph.vertices.sparkSession
-    store = RoundStore.open(spark, name, state_dir)
-    shares = store.static("shares", lambda: edge_shares(graph.edges))
-    hot = store.static("hot_sources", lambda: hot_keys(shares, "src"))
+    store = RoundStore.open(spark, name, state_dir, keys={"ranks": "id"})
+    hot = store.static("hot_sources", lambda: hot_keys(graph.edges.select("src"), "src"))
+    salts = salt_count(store.buckets)  # fixed for the store, so a resumed run salts alike
+    # Salted once and bucketed by (src, _salt): rounds ship ranks to the edges, never the reverse.
+    shares = store.static(
+        "shares", lambda: salt_rows(edge_shares(graph.edges), "src", hot, salts), key=["src", "_salt"]
+    )
     vertices = store.static("vertices", lambda: graph.vertices.select("id"))
 
     def initial():
@@ -55,7 +60,7 @@ def _iterate(
         if figures["vertices"] <= BROADCAST_SENDERS:
             rows = shares.join(F.broadcast(senders), "src", "inner")
         else:
-            rows = salted_join(shares, senders, "src", "inner", hot=hot)
+            rows = shares.join(salt_keys(senders, "src", hot, salts), ["src", "_salt"], "inner")
         sums = rows.groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("src_rank") * F.col("share")).alias("_in"))
         joined = ranks.join(sums, "id", "left")
         new = F.lit(RESET) + F.lit(DAMPING) * F.coalesce(F.col("_in"), F.lit(0.0))

@@ -7,7 +7,8 @@ round.  The loop stops when no vertex is active or at the round limit.
 
 Plan per round: the active senders are joined to the edge table on ``src``
 (a broadcast join when their exact count, known from the previous round, is
-small; else a salted shuffle join with hot sources found once), messages are
+small; else a join on (src, _salt) against the edges, which were salted once
+and stored bucketed by those columns, so only the senders move), messages are
 merged with a partial aggregation by receiver, and the merged messages meet
 the state in a one-to-one join on ``id``.  Round state is written to the
 round store, so lineage never grows and a stopped run resumes.
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeframe.graph import Graph
-from edgeframe.operators.skew import hot_keys, salted_join
+from edgeframe.operators.skew import hot_keys, salt_count, salt_keys, salt_rows
 from edgeframe.plans.rounds import RoundResult, RoundStore, run_rounds
 
 # Senders are broadcast to the edge scan while they are at most this many rows.
@@ -67,11 +68,17 @@ def propagate(
 ) -> RoundResult:
     """Run ``program`` to a fixed point; the result frame ``state`` has id and the state columns."""
     spark = graph.vertices.sparkSession
-    store = RoundStore.open(spark, name, state_dir)
+    store = RoundStore.open(spark, name, state_dir, keys={"state": "id"})
     names = _state_names(program)
     cols = edge_columns if edge_columns is not None else graph.edges.columns
-    edges = store.static("edges", lambda: graph.edges.select(*dict.fromkeys(["src", "dst", *cols])))
-    hot = store.static("hot_sources", lambda: hot_keys(edges, "src"))
+    hot = store.static("hot_sources", lambda: hot_keys(graph.edges.select("src"), "src"))
+    salts = salt_count(store.buckets)  # fixed for the store, so a resumed run salts alike
+    # Salted once and bucketed by (src, _salt): rounds ship senders to the edges, never the reverse.
+    edges = store.static(
+        "edges",
+        lambda: salt_rows(graph.edges.select(*dict.fromkeys(["src", "dst", *cols])), "src", hot, salts),
+        key=["src", "_salt"],
+    )
 
     def initial() -> dict[str, DataFrame]:
         active = program.initially_active if program.initially_active is not None else F.lit(True)
@@ -84,7 +91,7 @@ def propagate(
         if figures["active"] <= BROADCAST_SENDERS:
             rows = edges.join(F.broadcast(senders), "src", "inner")
         else:
-            rows = salted_join(edges, senders, "src", "inner", hot=hot)
+            rows = edges.join(salt_keys(senders, "src", hot, salts), ["src", "_salt"], "inner")
         if program.send_if is not None:
             rows = rows.where(program.send_if)
         sent = rows.select(F.col("dst").alias("id"), program.message.alias("msg")).where(F.col("msg").isNotNull())

@@ -13,10 +13,19 @@ extra pass.  A round counts as completed once its marker file exists in the
 folder's ``_progress`` folder, written after the state; the marker holds the
 round's figures.  A re-run with the same state folder reads the last marker
 and continues after that round, giving the same result.
+
+A frame given a key (the vertex state, keyed by ``id``) is written bucketed
+by that key into as many buckets as the session has shuffle partitions, and
+registered as an external table over its folder.  The next round joins it
+with messages aggregated by the same key; Spark then reads the state bucket
+by bucket and shuffles only the messages, instead of reshuffling every
+vertex's state each round.  The files stay plain Parquet: a resumed run
+registers the table again from the folder.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
 from collections.abc import Callable
@@ -24,7 +33,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from edgeframe.session import checkpoint_root
+from edgeframe.session import checkpoint_root, shuffle_partitions
 
 
 class RoundLimitReached(RuntimeError):
@@ -83,28 +92,68 @@ class RoundStore:
     spark: SparkSession
     root: str
     keep_all: bool = False
+    keys: dict[str, str] = field(default_factory=dict)
     _written: list[int] = field(default_factory=list)
 
     def __post_init__(self):
         self._files = _FileSystem(self.spark, self.root)
+        self._tag = hashlib.sha1(self.root.encode("utf-8")).hexdigest()[:16]
+        layout = f"{self.root}/_layout.json"
+        if self._files.exists(layout):
+            self.buckets = json.loads(self._files.read_text(layout))["buckets"]
+        else:
+            self.buckets = shuffle_partitions(self.spark)
+            self._files.write_text(layout, json.dumps({"buckets": self.buckets}))
 
     @classmethod
-    def open(cls, spark: SparkSession, name: str, state_dir: str | None = None, keep_all: bool = False) -> "RoundStore":
-        """The store at ``state_dir``, or a new folder for ``name`` in the checkpoint folder."""
+    def open(
+        cls,
+        spark: SparkSession,
+        name: str,
+        state_dir: str | None = None,
+        keep_all: bool = False,
+        keys: dict[str, str] | None = None,
+    ) -> "RoundStore":
+        """The store at ``state_dir``, or a new folder for ``name`` in the checkpoint folder.
+
+        ``keys`` maps frame names to the column they are bucketed by.
+        """
         root = state_dir.rstrip("/") if state_dir else f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
-        return cls(spark, root, keep_all)
+        return cls(spark, root, keep_all, dict(keys or {}))
 
     def _path(self, round_no: int, name: str) -> str:
         return f"{self.root}/round={round_no:06d}/{name}"
 
+    def _table(self, round_no: int, name: str) -> str:
+        return f"edgeframe_round_{self._tag}_{round_no:06d}_{name}".replace("-", "_")
+
+    def _write(self, round_no: int, name: str, df: DataFrame) -> None:
+        path = self._path(round_no, name)
+        key = self.keys.get(name)
+        if key is None:
+            df.write.mode("overwrite").parquet(path)
+            return
+        table = self._table(round_no, name)
+        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        df.write.mode("overwrite").format("parquet").bucketBy(self.buckets, key).option("path", path).saveAsTable(table)
+
+    def _read(self, round_no: int, name: str, schema=None) -> DataFrame:
+        path = self._path(round_no, name)
+        key = self.keys.get(name)
+        if key is None:
+            reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+            return reader.parquet(path)
+        return self._register(self._table(round_no, name), path, [key])
+
+    def _drop(self, round_no: int) -> None:
+        for name in self.keys:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self._table(round_no, name)}")
+        self._files.remove(f"{self.root}/round={round_no:06d}")
+
     def read(self, round_no: int, names: list[str], schemas: dict | None = None) -> dict[str, DataFrame]:
         """Frames of a round; known schemas spare reading the Parquet footers."""
         schemas = schemas or {}
-        out = {}
-        for n in names:
-            reader = self.spark.read.schema(schemas[n]) if n in schemas else self.spark.read
-            out[n] = reader.parquet(self._path(round_no, n))
-        return out
+        return {n: self._read(round_no, n, schemas.get(n)) for n in names}
 
     def paths(self, upto: int, name: str) -> list[str]:
         return [self._path(r, name) for r in range(upto + 1)]
@@ -116,12 +165,46 @@ class RoundStore:
             return None
         return json.loads(self._files.read_text(f"{self.root}/_progress/{markers[-1]}"))
 
-    def static(self, name: str, make: Callable[[], DataFrame]) -> DataFrame:
-        """A table written once before round 0 and read by every round (for example the edges)."""
+    def static(self, name: str, make: Callable[[], DataFrame], key: list[str] | None = None) -> DataFrame:
+        """A table written once before round 0 and read by every round (for example the edges).
+
+        With ``key`` it is bucketed by those columns, so joins on them read it in
+        place, round after round, and shuffle only the other side.
+        """
         path = f"{self.root}/static/{name}"
+        if key is None:
+            if not self._files.exists(f"{path}/_SUCCESS"):
+                make().write.mode("overwrite").parquet(path)
+            return self.spark.read.parquet(path)
+        table = f"edgeframe_static_{self._tag}_{name}".replace("-", "_")
         if not self._files.exists(f"{path}/_SUCCESS"):
-            make().write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+            make().write.mode("overwrite").format("parquet").bucketBy(self.buckets, *key).option(
+                "path", path
+            ).saveAsTable(table)
+        return self._register(table, path, key)
+
+    def _register(self, table: str, path: str, key: list[str]) -> DataFrame:
+        """The bucketed table over ``path``, registered again if this session does not know it."""
+        if not self.spark.catalog.tableExists(table):
+            schema = self.spark.read.parquet(path).schema
+            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+            by = ", ".join(f"`{k}`" for k in key)
+            self.spark.sql(
+                f"CREATE TABLE {table} ({cols}) USING parquet "
+                f"CLUSTERED BY ({by}) INTO {self.buckets} BUCKETS LOCATION '{path}'"
+            )
+        return self.spark.table(table)
+
+    def intermediate(self, round_no: int, name: str, df: DataFrame) -> DataFrame:
+        """Write a frame that a round reads several times, and read it back.
+
+        It lives in the round's folder, so it is removed with the round, and a
+        round redone after a stop overwrites it.
+        """
+        path = self._path(round_no, f"_{name}")
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def save(
         self,
@@ -141,7 +224,7 @@ class RoundStore:
             if exprs:
                 observation = Observation(f"{name}_{round_no}_{uuid.uuid4().hex[:8]}")
                 df = df.observe(observation, *exprs)
-            df.write.mode("overwrite").parquet(self._path(round_no, name))
+            self._write(round_no, name, df)
             if observation is not None:
                 figures.update({k: _plain(v) for k, v in observation.get.items()})
         written = self.read(round_no, list(frames), {n: df.schema for n, df in frames.items()})
@@ -152,7 +235,7 @@ class RoundStore:
         self._written.append(round_no)
         if not self.keep_all:
             for r in [r for r in self._written if r < round_no - 1]:
-                self._files.remove(f"{self.root}/round={r:06d}")
+                self._drop(r)
                 self._written.remove(r)
         return written, figures
 

@@ -12,7 +12,7 @@ from conftest import tables
 from edgeframe.functions.coin import trust_label
 from edgeframe.jobs import social_files
 from edgeframe.operators.distinct_counts import distinct_neighbor_counts
-from edgeframe.plans import components, landmarks, max_value, pagerank, shortest_paths
+from edgeframe.plans import components, landmarks, max_value, pagerank, propagate, shortest_paths
 from edgeframe.plans.rounds import RoundLimitReached
 from edgeframe.streaming import degrees as stream_degrees
 from edgeframe.streaming import edge_keys
@@ -162,3 +162,35 @@ def test_distinct_neighbour_counts_are_exact(spark):
     exact = {r[0]: r[1] for r in pairs.groupBy("p.a").agg(F.count_distinct("p.b")).collect()}
     assert est.keys() == exact.keys()
     assert all(est[k] == exact[k] for k in exact)
+
+
+def _ranks(result):
+    return {r.id: r.rank for r in result.frames["ranks"].collect()}
+
+
+def test_shipped_senders_match_broadcast_senders(spark, scratch, monkeypatch):
+    g = social_graph(spark, tables("sf0.001"))
+    want = _ranks(pagerank.pagerank_fixed(g, 3))
+    monkeypatch.setattr(pagerank, "BROADCAST_SENDERS", -1)
+    got = _ranks(pagerank.pagerank_fixed(g, 3))
+    assert got.keys() == want.keys() and all(math.isclose(got[k], want[k], rel_tol=1e-12) for k in got)
+
+    v = value_graph(spark, tables("sf0.001"))
+    want_max = rows(max_value.propagate_max(v).frames["state"])
+    monkeypatch.setattr(propagate, "BROADCAST_SENDERS", -1)
+    assert rows(max_value.propagate_max(v).frames["state"]) == want_max
+
+
+def test_resume_under_other_shuffle_partitions(spark, scratch, monkeypatch):
+    monkeypatch.setattr(pagerank, "BROADCAST_SENDERS", -1)
+    g = social_graph(spark, tables("sf0.001"))
+    state = os.path.join(scratch, "pr")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    pagerank.pagerank_fixed(g, 2, state_dir=state)
+    spark.conf.set("spark.sql.shuffle.partitions", "5")
+    try:
+        resumed = _ranks(pagerank.pagerank_fixed(g, 4, state_dir=state))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    fresh = _ranks(pagerank.pagerank_fixed(g, 4))
+    assert resumed.keys() == fresh.keys() and all(math.isclose(resumed[k], fresh[k], rel_tol=1e-12) for k in fresh)
