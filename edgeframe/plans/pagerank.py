@@ -43,12 +43,11 @@ def _iterate(
 ) -> RoundResult:
     spark = graph.vertices.sparkSession
     store = RoundStore.open(spark, name, state_dir, keys={"ranks": "id"})
-    hot = store.static("hot_sources", lambda: hot_keys(graph.edges.select("src"), "src"))
+    plain = store.static("plain_shares", lambda: edge_shares(graph.edges))
+    hot = store.static("hot_sources", lambda: hot_keys(plain, "src"))
     salts = salt_count(store.buckets)  # fixed for the store, so a resumed run salts alike
     # Salted once and bucketed by (src, _salt): rounds ship ranks to the edges, never the reverse.
-    shares = store.static(
-        "shares", lambda: salt_rows(edge_shares(graph.edges), "src", hot, salts), key=["src", "_salt"]
-    )
+    shares = store.static("shares", lambda: salt_rows(plain, "src", hot, salts), key=["src", "_salt"])
     vertices = store.static("vertices", lambda: graph.vertices.select("id"))
 
     def initial():

@@ -71,14 +71,11 @@ def propagate(
     store = RoundStore.open(spark, name, state_dir, keys={"state": "id"})
     names = _state_names(program)
     cols = edge_columns if edge_columns is not None else graph.edges.columns
-    hot = store.static("hot_sources", lambda: hot_keys(graph.edges.select("src"), "src"))
+    plain = store.static("plain_edges", lambda: graph.edges.select(*dict.fromkeys(["src", "dst", *cols])))
+    hot = store.static("hot_sources", lambda: hot_keys(plain, "src"))
     salts = salt_count(store.buckets)  # fixed for the store, so a resumed run salts alike
     # Salted once and bucketed by (src, _salt): rounds ship senders to the edges, never the reverse.
-    edges = store.static(
-        "edges",
-        lambda: salt_rows(graph.edges.select(*dict.fromkeys(["src", "dst", *cols])), "src", hot, salts),
-        key=["src", "_salt"],
-    )
+    edges = store.static("edges", lambda: salt_rows(plain, "src", hot, salts), key=["src", "_salt"])
 
     def initial() -> dict[str, DataFrame]:
         active = program.initially_active if program.initially_active is not None else F.lit(True)

@@ -135,6 +135,10 @@ class RoundStore:
             return
         table = self._table(round_no, name)
         self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        if round_no == 0:
+            # Later rounds come out of a join on the key, one bucket per task;
+            # the first must be placed so, or every task writes every bucket.
+            df = df.repartition(self.buckets, key)
         df.write.mode("overwrite").format("parquet").bucketBy(self.buckets, key).option("path", path).saveAsTable(table)
 
     def _read(self, round_no: int, name: str, schema=None) -> DataFrame:
@@ -179,7 +183,8 @@ class RoundStore:
         table = f"edgeframe_static_{self._tag}_{name}".replace("-", "_")
         if not self._files.exists(f"{path}/_SUCCESS"):
             self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-            make().write.mode("overwrite").format("parquet").bucketBy(self.buckets, *key).option(
+            placed = make().repartition(self.buckets, *key)  # one file per bucket, not per task and bucket
+            placed.write.mode("overwrite").format("parquet").bucketBy(self.buckets, *key).option(
                 "path", path
             ).saveAsTable(table)
         return self._register(table, path, key)
