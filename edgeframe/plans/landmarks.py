@@ -5,7 +5,8 @@ writes only the pairs first reached in that round (the frontier); everything
 reached so far is the union of the stored frontiers, so no round rewrites the
 growing visited set.  The frontier meets the edges on ``dst`` (landmarks are
 often the most linked-to vertices): broadcast while its exact size is small,
-else a salted join with hot targets found once.
+else a join against the pairs, which were salted once for hot targets and
+stored bucketed by (dst, _salt), so only the frontier moves.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeframe.graph import Graph
-from edgeframe.operators.skew import hot_keys, salted_join
+from edgeframe.operators.skew import hot_keys, salt_count, salt_keys, salt_rows
 from edgeframe.plans.propagate import BROADCAST_SENDERS
 from edgeframe.plans.rounds import RoundResult, RoundStore, run_rounds
 
@@ -30,10 +31,13 @@ def landmark_hops(
     """Frame ``hops``: (id, landmark, hops) for every vertex that can reach a landmark; 0 at the landmark."""
     spark = graph.vertices.sparkSession
     store = RoundStore.open(spark, "landmark-hops", state_dir, keep_all=True)
-    pairs = store.static(
-        "pairs", lambda: graph.edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
+    plain = store.static(
+        "plain_pairs", lambda: graph.edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
     )
-    hot = store.static("hot_targets", lambda: hot_keys(pairs, "dst"))
+    hot = store.static("hot_targets", lambda: hot_keys(plain, "dst"))
+    salts = salt_count(store.buckets)  # fixed for the store, so a resumed run salts alike
+    # Salted once and bucketed by (dst, _salt): rounds ship the frontier to the pairs, never the reverse.
+    pairs = store.static("pairs", lambda: salt_rows(plain, "dst", hot, salts), key=["dst", "_salt"])
     marks = [int(x) for x in landmarks]
 
     def initial():
@@ -45,7 +49,8 @@ def landmark_hops(
         if figures["frontier"] <= BROADCAST_SENDERS:
             reached = pairs.join(F.broadcast(frontier), "dst", "inner")
         else:
-            reached = salted_join(pairs, frontier.groupBy("dst").agg(F.collect_set("landmark").alias("_ls")), "dst", hot=hot)
+            marks_by_dst = frontier.groupBy("dst").agg(F.collect_set("landmark").alias("_ls"))
+            reached = pairs.join(salt_keys(marks_by_dst, "dst", hot, salts), ["dst", "_salt"], "inner")
             reached = reached.select("src", F.explode("_ls").alias("landmark"))
         candidates = reached.select(F.col("src").alias("id"), "landmark").distinct()
         visited = spark.read.parquet(*store.paths(r - 1, "frontier"))

@@ -180,6 +180,10 @@ def test_shipped_senders_match_broadcast_senders(spark, scratch, monkeypatch):
     monkeypatch.setattr(propagate, "BROADCAST_SENDERS", -1)
     assert rows(max_value.propagate_max(v).frames["state"]) == want_max
 
+    want_hops = rows(landmarks.landmark_hops(g, (1, 5)).frames["hops"])
+    monkeypatch.setattr(landmarks, "BROADCAST_SENDERS", -1)
+    assert rows(landmarks.landmark_hops(g, (1, 5)).frames["hops"]) == want_hops
+
 
 def test_resume_under_other_shuffle_partitions(spark, scratch, monkeypatch):
     monkeypatch.setattr(pagerank, "BROADCAST_SENDERS", -1)
