@@ -9,7 +9,7 @@ the last completed round.  Beside each query stands its definition in SQL.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from edgeframe.catalog.social import SOCIAL_GRAPH_SQL
@@ -163,7 +163,7 @@ def landmark_hop_maps(
 
 # --- components --------------------------------------------------------------
 
-COMPONENTS_BASE_SQL = SOCIAL_GRAPH_SQL.replace("WITH e AS", "WITH RECURSIVE e AS") + """,
+COMPONENT_LABELS_SQL = """,
 ue AS (SELECT src AS a, dst AS b FROM links UNION SELECT dst, src FROM links),
 c(id, comp) USING KEY (id) AS (
   SELECT id, id FROM v
@@ -172,6 +172,8 @@ c(id, comp) USING KEY (id) AS (
   JOIN recurring.c cur ON cur.id = m.id WHERE m.comp < cur.comp)
 """
 
+COMPONENTS_BASE_SQL = SOCIAL_GRAPH_SQL.replace("WITH e AS", "WITH RECURSIVE e AS") + COMPONENT_LABELS_SQL
+
 CONNECTED_COMPONENTS_SQL = COMPONENTS_BASE_SQL + "SELECT id, comp AS component FROM c"
 
 
@@ -304,6 +306,73 @@ def ranks_with_users(spark: SparkSession, tables_dir: str, state_dir: str | None
     return people_rows(spark, tables_dir).join(ranks, "id", "inner").select("id", "name", "age", "rank")
 
 
+# --- rank reports ------------------------------------------------------------
+
+# Ranks are compared to 9 decimals: sums taken in another order differ in the
+# last bits, and such near-ties are ties, broken by the smaller id.
+RANK_ORDER_DIGITS = 9
+
+TOP_RANKED_PEOPLE_SQL = _fixed_rank_sql(
+    0.15,
+    final=f""", pr AS (SELECT id, rank FROM r WHERE it = 5)
+SELECT row_number() OVER (ORDER BY round(pr.rank, {RANK_ORDER_DIGITS}) DESC, pr.id) AS position,
+       pr.id, v.name, v.age, pr.rank
+FROM pr JOIN v ON v.id = pr.id
+ORDER BY round(pr.rank, {RANK_ORDER_DIGITS}) DESC, pr.id LIMIT 10""",
+)
+
+
+def top_ranked_people(
+    spark: SparkSession, tables_dir: str, k: int = 10, state_dir: str | None = None
+) -> DataFrame:
+    """The k people with the highest five-round PageRank, with name and age, positions 1 to k.
+
+    The top k is a distributed take (each task keeps its k best, then the
+    partial lists are merged), so only k rows ever meet the vertex table.
+    """
+    g = social_graph(spark, tables_dir)
+    ranks = pr.pagerank_fixed(g, 5, pr.RESET, state_dir).frames["ranks"]
+    order = [F.round("rank", RANK_ORDER_DIGITS).desc(), F.col("id").asc()]
+    top = ranks.orderBy(*order).limit(k)
+    named = top.join(g.vertices, "id", "left")
+    position = F.row_number().over(Window.orderBy(*order))  # over k rows only
+    return named.select(position.alias("position"), "id", "name", "age", "rank")
+
+
+COMPONENT_LEADERS_SQL = _fixed_rank_sql(
+    0.15,
+    final=COMPONENT_LABELS_SQL
+    + f""", pr AS (SELECT id, rank FROM r WHERE it = 5),
+j AS (
+  SELECT c.comp, c.id, pr.rank,
+         row_number() OVER (PARTITION BY c.comp ORDER BY round(pr.rank, {RANK_ORDER_DIGITS}) DESC, c.id) AS pos,
+         count(*) OVER (PARTITION BY c.comp) AS size
+  FROM c JOIN pr ON pr.id = c.id)
+SELECT comp AS component, size, id AS leader, rank AS leader_rank FROM j WHERE pos = 1""",
+)
+
+
+def component_leaders(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Per weakly connected component: its size and its member with the highest five-round PageRank.
+
+    Components and ranks are joined one-to-one on id; the leader is a
+    ``max_by`` per component, which aggregates partially inside each task, so
+    a component holding most vertices is never gathered into one task.
+    """
+    g = social_graph(spark, tables_dir)
+    comps = cc.connected_components(g, _sub(state_dir, "components")).frames["components"]
+    ranks = pr.pagerank_fixed(g, 5, pr.RESET, _sub(state_dir, "ranks")).frames["ranks"]
+    order = F.struct(F.round("rank", RANK_ORDER_DIGITS), -F.col("id"))
+    leaders = comps.join(ranks, "id", "inner").groupBy("component").agg(
+        F.count(F.lit(1)).alias("size"), F.max_by(F.struct("id", "rank"), order).alias("_leader")
+    )
+    return leaders.select("component", "size", F.col("_leader.id").alias("leader"), F.col("_leader.rank").alias("leader_rank"))
+
+
+def _sub(state_dir: str | None, name: str) -> str | None:
+    return f"{state_dir.rstrip('/')}/{name}" if state_dir else None
+
+
 # --- triangles ---------------------------------------------------------------
 
 

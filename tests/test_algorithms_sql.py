@@ -21,13 +21,23 @@ ALGORITHMS = [
     "follows_pagerank",
     "pagerank_tolerance",
     "ranks_with_users",
+    "top_ranked_people",
+    "component_leaders",
     "triangle_counts",
     "total_triangles",
     "follows_triangle_counts",
     "graph_profile",
 ]
 
-ODD_ALGORITHMS = ["propagate_max", "shortest_paths", "landmark_hops", "connected_components", "pagerank_fixed", "triangle_counts"]
+ODD_ALGORITHMS = [
+    "propagate_max",
+    "shortest_paths",
+    "landmark_hops",
+    "connected_components",
+    "pagerank_fixed",
+    "triangle_counts",
+    "component_leaders",
+]
 
 STREAMS = ["stream_degrees", "stream_oldest_young_follower", "stream_parallel_edge_keys"]
 
