@@ -252,6 +252,17 @@ def aggregate_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("id", F.col("msg").alias("distinct_labels"))
 
 
+FOLLOWER_AGE_PROFILE_SQL = SOCIAL_GRAPH_SQL + """
+SELECT e.dst AS id, count(*) AS follows_links, min(s.age) AS min_age, max(s.age) AS max_age, avg(s.age) AS mean_age
+FROM e JOIN v s ON s.id = e.src WHERE e.label = 'follows' AND s.age IS NOT NULL GROUP BY e.dst
+"""
+
+
+def follower_age_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each person, how many 'follows' links with a known source age reach them, and those ages' min, max and mean."""
+    return messages.follower_age_profile(social_graph(spark, tables_dir), hot_source=_raw_links(spark, tables_dir))
+
+
 SUBGRAPH_BY_EDGE_SQL = "SELECT DISTINCT link_id, src, dst, label FROM links WHERE label = 'follows'"
 
 

@@ -78,3 +78,22 @@ def oldest_young_follower(
         hot_source=hot_source,
     )
     return found.select("id", F.col("msg").alias("max_age"))
+
+
+def follower_age_profile(graph: Graph, label: str = "follows", hot_source: DataFrame | None = None) -> DataFrame:
+    """Per target, over incoming ``label`` edges whose source age is known: edge count, min, max and mean age.
+
+    One message pass; the four aggregates are merged together, partially
+    inside each task, so a much-followed vertex costs one partial row per task.
+    """
+    found = aggregate_messages(
+        graph.with_edges(graph.edges.where(F.col("label") == F.lit(label))),
+        lambda m: F.struct(
+            F.count(m).alias("follows_links"), F.min(m).alias("min_age"), F.max(m).alias("max_age"), F.avg(m).alias("mean_age")
+        ),
+        to_dst=F.col("src_age"),
+        sides=("src",),
+        attrs=["age"],
+        hot_source=hot_source,
+    )
+    return found.select("id", "msg.*")

@@ -27,6 +27,7 @@ CASES = [
     ("mutual_link_pairs", social.MUTUAL_LINK_PAIRS_SQL),
     ("oldest_in_neighbor", social.OLDEST_IN_NEIGHBOR_SQL),
     ("oldest_young_follower", social.OLDEST_YOUNG_FOLLOWER_SQL),
+    ("follower_age_profile", social.FOLLOWER_AGE_PROFILE_SQL),
     ("subgraph_by_edge", social.SUBGRAPH_BY_EDGE_SQL),
     ("subgraph_by_endpoints", social.SUBGRAPH_BY_ENDPOINTS_SQL),
     ("number_parallel_edges", social.NUMBER_PARALLEL_EDGES_SQL),
