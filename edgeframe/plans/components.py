@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeframe.graph import Graph
-from edgeframe.operators.skew import salted_join
+from edgeframe.operators.skew import hot_keys, salted_join
 from edgeframe.plans.rounds import RoundResult, RoundStore, run_rounds
 
 
@@ -48,17 +48,23 @@ def _both_ways(pairs: DataFrame) -> DataFrame:
     ).select("e.*")
 
 
-def large_star(pairs: DataFrame) -> DataFrame:
+def _larger_neighbours(pairs: DataFrame) -> DataFrame:
+    return _both_ways(pairs).where(F.col("v") > F.col("u"))
+
+
+def large_star(pairs: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+    """``hot``: the hot ``u`` keys of the larger-neighbour rows, when already found."""
     sym = _both_ways(pairs)
     low = sym.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    linked = salted_join(sym.where(F.col("v") > F.col("u")), low, "u", "inner")
+    linked = salted_join(_larger_neighbours(pairs), low, "u", "inner", hot=hot)
     return _pairs(linked, "v", "m")
 
 
-def small_star(pairs: DataFrame) -> DataFrame:
+def small_star(pairs: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+    """``hot``: the hot ``child`` keys of ``pairs``, when already found."""
     # pairs are (child, parent) with parent < child: parents are the smaller neighbours.
     low = pairs.groupBy("child").agg(F.min("parent").alias("m"))
-    linked = salted_join(pairs, low, "child", "inner")
+    linked = salted_join(pairs, low, "child", "inner", hot=hot)
     return _pairs(linked.select("parent", "m"), "parent", "m").unionByName(_pairs(low, "child", "m")).distinct()
 
 
@@ -84,9 +90,14 @@ def connected_components(graph: Graph, state_dir: str | None = None, max_rounds:
         return {"pairs": _pairs(graph.edges, "src", "dst")}
 
     def step(r, frames, figures):
-        # small-star reads the large-star result four times; write it once.
-        contracted = store.intermediate(r, "large_star", large_star(frames["pairs"]))
-        return {"pairs": small_star(contracted)}
+        # Each salted join reads its hot keys on both sides, and small-star reads
+        # the large-star result four times: write each once (hot keys are at
+        # most MAX_HOT_KEYS rows).
+        pairs = frames["pairs"]
+        hot_u = store.intermediate(r, "hot_u", hot_keys(_larger_neighbours(pairs), "u"))
+        contracted = store.intermediate(r, "large_star", large_star(pairs, hot_u))
+        hot_child = store.intermediate(r, "hot_child", hot_keys(contracted, "child"))
+        return {"pairs": small_star(contracted, hot_child)}
 
     def measure(frames):
         return {"violations": _converged_violations(frames["pairs"])}
