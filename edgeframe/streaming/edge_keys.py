@@ -1,57 +1,81 @@
 """Readable parallel-edge keys issued while links arrive.
 
-Each (src, dst) pair keeps one number in the stream's state: how many keys
-it has issued.  A micro-batch sorts a pair's new links by link_id and issues
-'src-dst' for the pair's first link and 'src-dst-0', 'src-dst-1', ... after,
-continuing from the stored count.  Repeated link ids are dropped in state
-first, so a copy never gets a second key.  Keys are appended to a Parquet
-sink whose commit log makes each batch's output exactly-once, so a restart
-neither reissues nor skips keys.  Links are expected to arrive in link_id
-order across batches, as link ids grow with arrival.
+Each (src, dst) pair has a running count of the keys it has issued.  Every
+micro-batch numbers its new links within their pair in link_id order (the
+two-level numbering of the batch operator, so a hot pair is spread over
+tasks), adds the pair's count from earlier batches, and issues 'src-dst' for
+a pair's first link and 'src-dst-0', 'src-dst-1', ... after.  Repeated link
+ids are dropped in the stream's state first, so a copy never gets a second key.
+
+Batch b writes its keys to ``<sink>/batch=b`` and the new counts of the pairs
+it touched to ``<sink>/_issued/batch=b``, both by overwrite.  A batch replayed
+after a restart reads only the counts of batches before b, so it writes the
+same keys again: nothing is reissued or skipped.  Links are expected to arrive
+in link_id order across batches, as link ids grow with arrival.  Everything is
+a Spark join, window or aggregation; no Python runs per row or per pair.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from edgeframe.functions.text import parallel_edge_key
+from edgeframe.operators.ordering import pair_positions
+from edgeframe.operators.skew import salted_join
+from edgeframe.session import path_exists
 
 KEY_SCHEMA = "link_id bigint, edge_key string"
-STATE_SCHEMA = "issued long"
+ISSUED_SCHEMA = "src bigint, dst bigint, issued bigint"
 
 
-def _issue_keys(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    src, dst = key
-    issued = state.get[0] if state.exists else 0
-    ids = pd.concat([b["link_id"] for b in batches], ignore_index=True).sort_values(kind="stable")
-    base = f"{int(src)}-{int(dst)}"
-    keys = [base if issued + i == 0 else f"{base}-{issued + i - 1}" for i in range(len(ids))]
-    state.update((issued + len(ids),))
-    yield pd.DataFrame({"link_id": ids.to_numpy(), "edge_key": keys})
+def issued_before(spark: SparkSession, issued: str, batch_id: int) -> DataFrame:
+    """(src, dst, issued): each pair's key count after the batches before ``batch_id``.
 
+    Counts only grow, so the latest is the largest; ``max`` aggregates
+    partially, whatever the number of batches a pair appears in.
+    """
+    if not path_exists(spark, issued):
+        return spark.createDataFrame([], ISSUED_SCHEMA)
+    log = spark.read.option("basePath", issued).parquet(f"{issued}/batch=*").where(F.col("batch") < F.lit(batch_id))
+    return log.groupBy("src", "dst").agg(F.max("issued").alias("issued"))
 
-# The key function travels to the Python workers with its code, so they need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+def issue_batch(batch: DataFrame, batch_id: int, sink: str) -> None:
+    """Key one micro-batch of distinct new links (link_id, src, dst) and record the pairs' new counts."""
+    spark = batch.sparkSession
+    issued = f"{sink}/_issued"
+    links = batch.select("link_id", "src", "dst").persist()
+    try:
+        positioned = pair_positions(links)
+        prior = issued_before(spark, issued, batch_id)
+        joined = salted_join(positioned, prior, ["src", "dst"], "left", hot_source=links)
+        total = F.coalesce(F.col("issued"), F.lit(0)) + F.col("position")
+        keyed = joined.select(
+            "link_id", "src", "dst", total.alias("total"), parallel_edge_key(F.col("src"), F.col("dst"), total).alias("edge_key")
+        )
+        out = f"{sink}/batch={batch_id}"
+        keyed.write.mode("overwrite").parquet(out)
+        written = spark.read.parquet(out)
+        counts = written.groupBy("src", "dst").agg(F.max("total").alias("issued"))
+        counts.write.mode("overwrite").parquet(f"{issued}/batch={batch_id}")
+    finally:
+        links.unpersist()
 
-def edge_key_stream(links: DataFrame) -> DataFrame:
+
+def start_stream_edge_keys(links: DataFrame, sink: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     distinct = links.dropDuplicates(["link_id"]).select("link_id", "src", "dst")
-    return distinct.groupBy("src", "dst").applyInPandasWithState(
-        _issue_keys, KEY_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+    folder = sink.rstrip("/")
 
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        issue_batch(batch, batch_id, folder)
 
-def start_stream_edge_keys(links: DataFrame, sink: str, checkpoint: str, once: bool = True) -> StreamingQuery:
-    writer = edge_key_stream(links).writeStream.outputMode("append").format("parquet")
-    writer = writer.option("path", sink).option("checkpointLocation", checkpoint)
+    writer = distinct.writeStream.outputMode("append").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
 def edge_keys_table(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.schema(KEY_SCHEMA).parquet(sink)
+    """Every key issued so far: (link_id, edge_key)."""
+    return spark.read.schema(KEY_SCHEMA).parquet(sink).select("link_id", "edge_key")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from conftest import tables
 from edgeframe.functions.coin import trust_label
 from edgeframe.jobs import social_files
+from edgeframe.operators import ordering
 from edgeframe.operators.distinct_counts import distinct_neighbor_counts
 from edgeframe.plans import components, landmarks, max_value, pagerank, propagate, shortest_paths
 from edgeframe.plans.rounds import RoundLimitReached
@@ -114,6 +115,9 @@ def test_stream_edge_keys_never_reissue(spark, scratch):
     keys = edge_keys.edge_keys_table(spark, sink)
     assert keys.count() == links.select("link_id").distinct().count()
     assert keys.select("edge_key").distinct().count() == keys.count()
+    # Parts follow link_id order, so keys issued across batches equal the batch numbering.
+    whole = ordering.number_parallel_edges(links.dropDuplicates(["link_id"]).select("link_id", "src", "dst"))
+    assert rows(keys) == rows(whole.select("link_id", "edge_key"))
 
 
 def test_job_fails_without_output(spark, scratch):
