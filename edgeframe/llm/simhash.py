@@ -16,7 +16,7 @@ however many near copies it has.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import accumulate, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +31,8 @@ from edgeframe.tables import read_table
 
 SHINGLE_WORDS = 3
 SEED = 42
-SEGMENTS = 16
-SEGMENT_BITS = 64 // SEGMENTS
+#: Bits of each segment of a fingerprint; the last holds what is left.
+SEGMENTS = [3] * 21 + [1]
 LANES = np.uint64(0x0101010101010101)
 
 
@@ -85,8 +85,9 @@ def with_fingerprints(documents: DataFrame, keep: list[str], words: int = SHINGL
 
 
 def _segment_counts(simhash: Column) -> list[Column]:
-    mask = F.lit((1 << SEGMENT_BITS) - 1)
-    return [F.bit_count(F.shiftrightunsigned(simhash, SEGMENT_BITS * k).bitwiseAND(mask)) for k in range(SEGMENTS)]
+    """How many bits are set in every segment."""
+    ends = accumulate(SEGMENTS)
+    return [F.bit_count(F.shiftrightunsigned(simhash, e - n).bitwiseAND(F.lit((1 << n) - 1))) for n, e in zip(SEGMENTS, ends)]
 
 
 def _grid_cells(simhash: Column) -> Column:
@@ -94,11 +95,10 @@ def _grid_cells(simhash: Column) -> Column:
 
     Points within distance 2 have a cell in common: their own, or one between them.
     """
-    counts = _segment_counts(simhash)
-    steps = [1 << (3 * k) for k in range(SEGMENTS)]  # a count is at most 4, so it takes three bits
-    own = sum((c.cast("long") * F.lit(s) for c, s in zip(counts, steps)), F.lit(0).cast("long"))
-    up = [F.when(c < SEGMENT_BITS, own + F.lit(s)) for c, s in zip(counts, steps)]
-    down = [F.when(c > 0, own - F.lit(s)) for c, s in zip(counts, steps)]
+    counts = list(zip(_segment_counts(simhash), SEGMENTS, [1 << (2 * k) for k in range(len(SEGMENTS))]))
+    own = sum((c.cast("long") * F.lit(step) for c, _, step in counts), F.lit(0).cast("long"))
+    up = [F.when(c < most, own + F.lit(step)) for c, most, step in counts]
+    down = [F.when(c > 0, own - F.lit(step)) for c, _, step in counts]
     return F.array_compact(F.array(own, *up, *down))
 
 
