@@ -153,9 +153,8 @@ def extract_texts(pages: DataFrame, weights: dict[str, float]) -> DataFrame:
 
 
 def page_texts(spark: SparkSession, tables_dir: str, sample: int = 1000) -> DataFrame:
-    """The article of every page, with weights learned from at most ``sample`` pages that mark theirs."""
+    """The article of every page, with weights learned from about ``sample`` pages that mark theirs."""
     pages = read_table(spark, tables_dir, "pages")
-    marked = pages.where(F.col("html").rlike("(?i)<(article|main)[ >]")).select("page_id")
-    chosen = F.broadcast(bounded_sample(marked, "page_id", sample))  # ``sample`` ids
-    weights = learn_weights([r["html"] for r in pages.join(chosen, "page_id", "left_semi").select("html").collect()])
+    marked = pages.where(F.col("html").rlike("(?i)<(article|main)[ >]"))
+    weights = learn_weights([r["html"] for r in bounded_sample(marked, "page_id", sample).select("html").collect()])
     return extract_texts(pages, weights)

@@ -131,12 +131,12 @@ def label_words(scores: np.ndarray, lengths: np.ndarray, switch: float = SWITCH)
 
 
 def train(documents: DataFrame, per_language: int = 500) -> LanguageModel:
-    """Learn from at most ``per_language`` texts of each of the languages in ``lang``."""
-    known = documents.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "text", "lang")
+    """Learn from about ``per_language`` texts of each of the languages in ``lang``."""
+    known = documents.where(F.col("lang").isNotNull()).select("doc_id", "text", "lang")
     texts, languages = [], []
     for (language,) in known.select("lang").distinct().orderBy("lang").collect():
         for row in bounded_sample(known.where(F.col("lang") == language), "doc_id", per_language).collect():
-            texts.append(row["text"])
+            texts.append(row["text"] or "")
             languages.append(language)
     return LanguageModel(texts, languages)
 

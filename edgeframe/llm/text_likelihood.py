@@ -78,8 +78,17 @@ class _Scorer:
 
 
 def _prepare(training: DataFrame, counts: DataFrame) -> _Scorer:
-    ranked = counts.orderBy(F.col("word") != F.lit(bytearray(END)), F.desc("n"), "word").limit(HELD_WORDS)
-    held = [(bytes(r["word"]), r["n"]) for r in ranked.collect()] or [(END, 0)]
+    # A count's size class is the whole part of 8 times its base-2 logarithm: a few hundred classes at any size.
+    size_class = F.floor(8 * F.log2("n"))
+    is_end = F.col("word") == F.lit(bytearray(END))
+    least, held = 0, 0
+    for row in counts.groupBy(size_class.alias("size")).count().orderBy(F.desc("size")).collect():
+        held += row["count"]
+        if held > HELD_WORDS:
+            least = row["size"] + 1
+            break
+    held = [(bytes(r["word"]), r["n"]) for r in counts.where((size_class >= least) | is_end).collect()] or [(END, 0)]
+    held.sort(key=lambda w: (w[0] != END, -w[1], w[0]))
     scorer = _Scorer(held, np.ones(RARE_CLASSES))
     frequent = counts.sparkSession.createDataFrame([(bytearray(w),) for w, _ in held[:FREQUENT]], "word binary")
     rare = counts.join(F.broadcast(frequent), "word", "left_anti")  # FREQUENT rows
@@ -95,8 +104,8 @@ def _prepare(training: DataFrame, counts: DataFrame) -> _Scorer:
 def score_texts(documents: DataFrame, learns: Column) -> DataFrame:
     """(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score), one row per row of ``documents``.
 
-    Counts come from all rows that meet ``learns``, the recurrent weights from at
-    most SAMPLE_DOCUMENTS of them.  Both scores are base-10 logarithms.  A null or
+    Counts come from all rows that meet ``learns``, the recurrent weights from about
+    SAMPLE_DOCUMENTS of them.  Both scores are base-10 logarithms.  A null or
     empty text is the end sign alone.  Repeated rows are counted and scored each.
     Reads ``doc_id``, ``text`` and what ``learns`` reads.
     """

@@ -54,8 +54,14 @@ def with_columns(batch: pa.RecordBatch, keep: list[str], **columns) -> pa.Record
 
 
 def bounded_sample(rows: DataFrame, key: str, most: int) -> DataFrame:
-    """At most ``most`` rows, those whose key hashes lowest: the same rows in every run."""
-    return rows.orderBy(F.xxhash64(F.lit(0), key), key).limit(most)
+    """About ``most`` rows, or all if there are fewer, chosen by a hash of their key: the same rows in every run.
+
+    A filter on a share of all hash values, so nothing is sorted or gathered to choose them.
+    """
+    count, values = rows.count(), 1 << 40
+    if count <= most:
+        return rows
+    return rows.where(F.pmod(F.xxhash64(F.lit(0), key), F.lit(values)) < most * values // count)
 
 
 def stored(frame: DataFrame, name: str) -> DataFrame:

@@ -163,7 +163,7 @@ class ToxicityModel:
 def train(documents: DataFrame, labels: DataFrame, usable: Column, most_toxic: int = 2500, most_ordinary: int = 5000) -> ToxicityModel:
     """Learn from labelled documents whose label row meets ``usable``.
 
-    At most ``most_toxic`` toxic and ``most_ordinary`` ordinary texts are read,
+    About ``most_toxic`` toxic and ``most_ordinary`` ordinary texts are read,
     chosen by a hash of their ids; two thirds teach the word models, the rest
     the logistic weights.
     """
