@@ -59,7 +59,8 @@ def with_next_text(documents: DataFrame) -> DataFrame:
     upward = Window.orderBy("range")  # one row for each range
     lowest = F.min("range").over(Window.partitionBy())
     guests = firsts.select("first", F.coalesce(F.lead("range").over(upward), lowest).alias("guest_of"))
-    placed = rows.join(guests, F.col("doc_id").eqNullSafe(F.col("first")), "left").select(
+    # Broadcast: a row for each range, of which there are about as many as the square root of the documents.
+    placed = rows.join(F.broadcast(guests), F.col("doc_id").eqNullSafe(F.col("first")), "left").select(
         "doc_id",
         "text",
         F.explode(
