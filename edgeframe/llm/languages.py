@@ -130,7 +130,7 @@ def label_words(scores: np.ndarray, lengths: np.ndarray, switch: float = SWITCH)
     return labels
 
 
-def train(documents: DataFrame, per_language: int = 500) -> LanguageModel:
+def train(documents: DataFrame, per_language: int = 300) -> LanguageModel:
     """Learn from about ``per_language`` texts of each of the languages in ``lang``."""
     known = documents.where(F.col("lang").isNotNull()).select("doc_id", "text", "lang")
     texts, languages = [], []

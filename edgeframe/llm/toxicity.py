@@ -99,7 +99,7 @@ class ToxicityModel:
             grams, starts = _bytes_of(list(counts)) if counts else (np.zeros(0, np.int64), np.zeros(0, np.int64))
             lengths = np.diff(np.append(starts, len(grams)))
             self._top.append(_Level(grams, np.repeat(list(counts.values()), lengths) if counts else None))
-            seen.append(grams)
+            seen.append(self._top[-1].grams.keys)
         # Continuation counts: in how many longer contexts of either class a shorter one occurs.
         longer = np.unique(np.concatenate(seen))
         self._shared = []
@@ -147,8 +147,10 @@ class ToxicityModel:
 
     def calibrate(self, texts: list[str], toxic: list[int], steps: int = 30) -> "ToxicityModel":
         """Fit the logistic weights by Newton's method with a small penalty."""
-        x, y = self.features(texts), np.array(toxic, float)
-        if len(x):
+        parts = [self.features(texts[k : k + 100]) for k in range(0, len(texts), 100)]
+        self._remembered, self._scores = {}, self._scores[:0]  # tasks get the model without them
+        if parts:
+            x, y = np.concatenate(parts), np.array(toxic, float)
             for _ in range(steps):
                 p = 1 / (1 + np.exp(-np.clip(x @ self._weights, -30, 30)))
                 slope = x.T @ (p - y) + 0.1 * self._weights
@@ -160,7 +162,7 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(self.features(texts) @ self._weights, -30, 30)))
 
 
-def train(documents: DataFrame, labels: DataFrame, usable: Column, most_toxic: int = 2500, most_ordinary: int = 5000) -> ToxicityModel:
+def train(documents: DataFrame, labels: DataFrame, usable: Column, most_toxic: int = 1500, most_ordinary: int = 3000) -> ToxicityModel:
     """Learn from labelled documents whose label row meets ``usable``.
 
     About ``most_toxic`` toxic and ``most_ordinary`` ordinary texts are read,
