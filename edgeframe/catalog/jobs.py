@@ -7,6 +7,8 @@ given an output folder).  Beside each stands its definition in SQL.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from edgeframe.jobs import other_files, social_files
@@ -50,9 +52,11 @@ FROM v LEFT JOIN dg ON dg.id = v.id LEFT JOIN nb ON nb.id = v.id
 """
 
 
-def job_graph_basics(spark: SparkSession, tables_dir: str) -> DataFrame:
+def job_graph_basics(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Members and ties as a graph: degrees and neighbour ids of every vertex."""
-    return social_files.graph_basics(line_table(spark, tables_dir))
+    return social_files.graph_basics(line_table(spark, tables_dir), out_dir)
 
 
 JOB_FOLLOWER_AGES_SQL = PERSON_FILES_SQL + """
@@ -65,9 +69,11 @@ LEFT JOIN (SELECT te.dst AS id, max(s.age) AS a FROM te JOIN v s ON s.id = te.sr
 """
 
 
-def job_follower_ages(spark: SparkSession, tables_dir: str) -> DataFrame:
+def job_follower_ages(
+    spark: SparkSession, tables_dir: str, max_age: int = 40, out_dir: str | None = None
+) -> DataFrame:
     """Per vertex: out-degree, oldest in-neighbour age and oldest follower under 40."""
-    return social_files.follower_ages(line_table(spark, tables_dir))
+    return social_files.follower_ages(line_table(spark, tables_dir), max_age, out_dir)
 
 
 JOB_TRUST_TRANSFORM_SQL = PERSON_FILES_SQL + """
@@ -80,9 +86,11 @@ FROM te LEFT JOIN v s ON s.id = te.src LEFT JOIN v d ON d.id = te.dst
 """
 
 
-def job_trust_transform(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+def job_trust_transform(
+    spark: SparkSession, tables_dir: str, seed: int = 42, out_dir: str | None = None
+) -> DataFrame:
     """Per tie line: name lengths, long-name flags and a seeded trust label."""
-    return social_files.trust_transform(line_table(spark, tables_dir), seed)
+    return social_files.trust_transform(line_table(spark, tables_dir), seed, out_dir)
 
 
 JOB_LANDMARK_HOPS_SQL = PERSON_FILES_SQL + """,
@@ -98,9 +106,11 @@ SELECT id, landmark, CAST(hops AS INTEGER) AS hops FROM h
 """
 
 
-def job_landmark_hops(spark: SparkSession, tables_dir: str) -> DataFrame:
+def job_landmark_hops(
+    spark: SparkSession, tables_dir: str, landmarks: Sequence[int] = (1, 5), out_dir: str | None = None, state_dir: str | None = None
+) -> DataFrame:
     """Hops from every vertex of the members and ties graph to landmarks 1 and 5."""
-    return social_files.landmark_hops(line_table(spark, tables_dir))
+    return social_files.landmark_hops(line_table(spark, tables_dir), landmarks, out_dir, state_dir)
 
 
 JOB_COMPONENTS_SQL = PERSON_FILES_SQL + """,
@@ -114,9 +124,11 @@ SELECT comp AS component, list(id ORDER BY id) AS member_ids, count(*) AS size F
 """
 
 
-def job_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+def job_components(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, state_dir: str | None = None
+) -> DataFrame:
     """Weakly connected components of the members and ties graph with their member ids."""
-    return social_files.components_job(line_table(spark, tables_dir))
+    return social_files.components_job(line_table(spark, tables_dir), out_dir, state_dir)
 
 
 JOB_TRIANGLES_SQL = PERSON_FILES_SQL + """,
@@ -127,9 +139,11 @@ SELECT v.id, coalesce(k.n, 0) AS triangles FROM v LEFT JOIN k ON k.id = v.id
 """
 
 
-def job_triangles(spark: SparkSession, tables_dir: str) -> DataFrame:
+def job_triangles(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, state_dir: str | None = None
+) -> DataFrame:
     """Triangles through every vertex of the members and ties graph."""
-    return social_files.triangles_job(line_table(spark, tables_dir))
+    return social_files.triangles_job(line_table(spark, tables_dir), out_dir, state_dir)
 
 
 JOB_VIEWER_EXPORT_SQL = PERSON_FILES_SQL + """,
@@ -141,9 +155,11 @@ FROM r a
 """
 
 
-def job_viewer_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+def job_viewer_export(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Tie lines with a unique readable key and a return-edge flag."""
-    return social_files.viewer_export(line_table(spark, tables_dir))
+    return social_files.viewer_export(line_table(spark, tables_dir), out_dir)
 
 
 JOB_MAX_VALUE_SQL = f"""
@@ -163,9 +179,11 @@ SELECT id, value FROM r
 """
 
 
-def job_max_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+def job_max_value(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, state_dir: str | None = None
+) -> DataFrame:
     """The scores graph with each vertex's greatest value among itself and its ancestors."""
-    return other_files.max_value_job(line_table(spark, tables_dir))
+    return other_files.max_value_job(line_table(spark, tables_dir), out_dir=out_dir, state_dir=state_dir)
 
 
 JOB_WEIGHTED_ROUTES_SQL = f"""
@@ -195,9 +213,11 @@ FROM v LEFT JOIN d ON d.id = v.id LEFT JOIN txt ON txt.id = v.id
 """
 
 
-def job_weighted_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def job_weighted_routes(
+    spark: SparkSession, tables_dir: str, source: int = 1, out_dir: str | None = None, state_dir: str | None = None
+) -> DataFrame:
     """Shortest weighted routes from town 1 over the routes file, as rows with route text."""
-    return other_files.weighted_routes(line_table(spark, tables_dir))
+    return other_files.weighted_routes(line_table(spark, tables_dir), source, out_dir=out_dir, state_dir=state_dir)
 
 
 JOB_RANK_REPORT_SQL = f"""
@@ -227,6 +247,8 @@ FROM m JOIN r ON r.id = m.id AND r.it = 5 JOIN rt ON rt.id = m.id
 """
 
 
-def job_rank_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def job_rank_report(
+    spark: SparkSession, tables_dir: str, tol: float = 0.001, out_dir: str | None = None, state_dir: str | None = None
+) -> DataFrame:
     """Two PageRank variants over the cites edge list, joined to member lines by id."""
-    return other_files.rank_report(line_table(spark, tables_dir))
+    return other_files.rank_report(line_table(spark, tables_dir), tol=tol, out_dir=out_dir, state_dir=state_dir)

@@ -263,6 +263,33 @@ def follower_age_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return messages.follower_age_profile(social_graph(spark, tables_dir), hot_source=_raw_links(spark, tables_dir))
 
 
+FOLLOWER_AGE_BUCKETS_SQL = SOCIAL_GRAPH_SQL + """
+, f AS (SELECT DISTINCT e.dst AS id, e.src, s.age FROM e JOIN v s ON s.id = e.src
+        WHERE e.label = 'follows' AND s.age IS NOT NULL)
+SELECT id, count(*) FILTER (age < 20) AS under_20, count(*) FILTER (age BETWEEN 20 AND 39) AS from_20_to_39,
+       count(*) FILTER (age BETWEEN 40 AND 59) AS from_40_to_59, count(*) FILTER (age >= 60) AS from_60
+FROM f GROUP BY id
+"""
+
+
+def follower_age_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each person, how many different people of each age band follow them."""
+    return messages.follower_age_buckets(social_graph(spark, tables_dir))
+
+
+MERGE_PARALLEL_EDGES_SQL = """
+WITH e AS (SELECT DISTINCT link_id, src, dst, label, created_at FROM links)
+SELECT src, dst, count(*) AS weight, coalesce(list_sort(list(DISTINCT label) FILTER (label IS NOT NULL)), []) AS labels,
+       min(created_at) AS first_at, max(created_at) AS last_at
+FROM e GROUP BY src, dst
+"""
+
+
+def merge_parallel_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All links from one person to another as one weighted edge."""
+    return structure.merge_parallel_edges(social_edges(spark, tables_dir))
+
+
 SUBGRAPH_BY_EDGE_SQL = "SELECT DISTINCT link_id, src, dst, label FROM links WHERE label = 'follows'"
 
 

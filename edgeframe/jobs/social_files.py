@@ -142,7 +142,7 @@ def triangles_job(lines: DataFrame, out_dir: str | None = None, state_dir: str |
     if out_dir:
         sinks.write_table(result, _out(out_dir, "triangles"))
         written = result.sparkSession.read.parquet(_out(out_dir, "triangles"))
-        total = written.agg((F.sum("triangles") / 3).cast("long").alias("t"))
+        total = written.agg(F.expr("coalesce(sum(triangles), 0) div 3").alias("t"))
         total.select(F.format_string("triangles: %d", "t").alias("value")).write.mode("overwrite").text(
             _out(out_dir, "total")
         )
@@ -154,6 +154,8 @@ def viewer_export(lines: DataFrame, out_dir: str | None = None) -> DataFrame:
     """Drawable tables: per edge line a unique key and a return-edge flag; per vertex line a label."""
     people = readers.read_person_vertices(lines, VERTEX_FILE)
     edges = readers.read_labeled_edges(lines, EDGE_FILE)
+    for parsed in (people, edges):  # a malformed line of either file fails the job before it writes anything
+        parsed.write.format("noop").mode("overwrite").save()
     keyed = ordering.number_parallel_edges(edges, order="line_no")
     flagged = ordering.flag_return_edges(keyed, order="line_no")
     result = flagged.select("line_no", "src", "dst", "label", "edge_key", "return_edge")

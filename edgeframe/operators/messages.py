@@ -80,6 +80,26 @@ def oldest_young_follower(
     return found.select("id", F.col("msg").alias("max_age"))
 
 
+def follower_age_buckets(graph: Graph, label: str = "follows") -> DataFrame:
+    """Per target, its distinct sources of ``label`` edges with a known age, counted by age band."""
+    follows = graph.edges.where(F.col("label") == F.lit(label)).select("src", "dst").distinct()
+    age = F.col("msg")
+    bands = {
+        "under_20": age < 20,
+        "from_20_to_39": age.between(20, 39),
+        "from_40_to_59": age.between(40, 59),
+        "from_60": age >= 60,
+    }
+    found = aggregate_messages(
+        graph.with_edges(follows),
+        lambda m: F.struct(*[F.count_if(within).alias(name) for name, within in bands.items()]),
+        to_dst=F.col("src_age"),
+        sides=("src",),
+        attrs=["age"],
+    )
+    return found.select("id", "msg.*")
+
+
 def follower_age_profile(graph: Graph, label: str = "follows", hot_source: DataFrame | None = None) -> DataFrame:
     """Per target, over incoming ``label`` edges whose source age is known: edge count, min, max and mean age.
 

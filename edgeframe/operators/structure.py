@@ -75,3 +75,17 @@ def duplicate_vertex_ids(vertex_rows: DataFrame) -> DataFrame:
     return found.where(F.col("rows") >= 2).select(
         "id", "rows", "variants", *[F.col(f"_kept.{a}").alias(f"kept_{a}") for a in attrs]
     )
+
+
+def merge_parallel_edges(edges: DataFrame) -> DataFrame:
+    """One row per (src, dst): the number of edges as ``weight``, their labels, and their first and last time.
+
+    ``labels`` holds each different label once, in ascending order; there are few
+    of them, so a much-used pair stays one small row.
+    """
+    return edges.groupBy("src", "dst").agg(
+        F.count(F.lit(1)).alias("weight"),
+        F.array_sort(F.collect_set("label")).alias("labels"),
+        F.min("created_at").alias("first_at"),
+        F.max("created_at").alias("last_at"),
+    )

@@ -81,10 +81,10 @@ def _converged_violations(pairs: DataFrame) -> int:
     return per_id.where((F.col("c") > 1) | ((F.col("c") >= 1) & (F.col("p") == 1))).count()
 
 
-def connected_components(graph: Graph, state_dir: str | None = None, max_rounds: int = 10_000) -> RoundResult:
+def connected_components(graph: Graph, state_dir: str | None = None, max_rounds: int | None = None) -> RoundResult:
     """Frame ``components``: (id, component), component being the smallest id joined to id."""
     spark = graph.vertices.sparkSession
-    store = RoundStore.open(spark, "components", state_dir)
+    store = RoundStore.open(spark, "components", state_dir, inputs={"edges": graph.edges})
 
     def initial():
         return {"pairs": _pairs(graph.edges, "src", "dst")}

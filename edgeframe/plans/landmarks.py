@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from edgeframe.graph import Graph
 from edgeframe.operators.skew import hot_keys, salt_count, salt_keys, salt_rows
-from edgeframe.plans.propagate import BROADCAST_SENDERS
 from edgeframe.plans.rounds import RoundResult, RoundStore, run_rounds
 
 
@@ -26,11 +25,14 @@ def landmark_hops(
     graph: Graph,
     landmarks: Sequence[int] = (1, 5),
     state_dir: str | None = None,
-    max_rounds: int = 100_000,
+    max_rounds: int | None = None,
 ) -> RoundResult:
     """Frame ``hops``: (id, landmark, hops) for every vertex that can reach a landmark; 0 at the landmark."""
     spark = graph.vertices.sparkSession
-    store = RoundStore.open(spark, "landmark-hops", state_dir, keep_all=True)
+    settings = {"landmarks": sorted(map(int, landmarks))}
+    store = RoundStore.open(
+        spark, "landmark-hops", state_dir, keep_all=True, inputs={"vertices": graph.vertices, "edges": graph.edges}, settings=settings
+    )
     plain = store.static(
         "plain_pairs", lambda: graph.edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
     )
@@ -46,12 +48,9 @@ def landmark_hops(
 
     def step(r, frames, figures):
         frontier = frames["frontier"].select(F.col("id").alias("dst"), "landmark")
-        if figures["frontier"] <= BROADCAST_SENDERS:
-            reached = pairs.join(F.broadcast(frontier), "dst", "inner")
-        else:
-            marks_by_dst = frontier.groupBy("dst").agg(F.collect_set("landmark").alias("_ls"))
-            reached = pairs.join(salt_keys(marks_by_dst, "dst", hot, salts), ["dst", "_salt"], "inner")
-            reached = reached.select("src", F.explode("_ls").alias("landmark"))
+        marks_by_dst = frontier.groupBy("dst").agg(F.collect_set("landmark").alias("_ls"))
+        reached = pairs.join(salt_keys(marks_by_dst, "dst", hot, salts), ["dst", "_salt"], "inner")
+        reached = reached.select("src", F.explode("_ls").alias("landmark"))
         candidates = reached.select(F.col("src").alias("id"), "landmark").distinct()
         visited = spark.read.parquet(*store.paths(r - 1, "frontier"))
         return {"frontier": candidates.join(visited, ["id", "landmark"], "left_anti")}

@@ -15,7 +15,7 @@ from edgeframe.plans.propagate import VertexProgram, propagate
 from edgeframe.plans.rounds import RoundResult
 
 
-def propagate_max(graph: Graph, state_dir: str | None = None, max_rounds: int = 100_000) -> RoundResult:
+def propagate_max(graph: Graph, state_dir: str | None = None, max_rounds: int | None = None) -> RoundResult:
     """(id, value): the greatest starting ``value`` over the vertex and all vertices with a path to it."""
     pairs = graph.edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
     program = VertexProgram(

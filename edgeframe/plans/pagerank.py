@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from edgeframe.graph import Graph
 from edgeframe.operators.skew import hot_keys, salt_count, salt_keys, salt_rows
-from edgeframe.plans.propagate import BROADCAST_SENDERS, VertexProgram, propagate
+from edgeframe.plans.propagate import VertexProgram, propagate
 from edgeframe.plans.rounds import RoundResult, RoundStore, run_rounds
 
 RESET = 0.15
@@ -35,14 +35,18 @@ def edge_shares(edges: DataFrame) -> DataFrame:
 def _iterate(
     graph: Graph,
     initial_rank: float,
-    max_rounds: int,
+    max_rounds: int | None,
     tol: float | None,
     state_dir: str | None,
     name: str,
     on_limit: str,
 ) -> RoundResult:
     spark = graph.vertices.sparkSession
-    store = RoundStore.open(spark, name, state_dir, keys={"ranks": "id"})
+    store = RoundStore.open(
+        spark, name, state_dir, keys={"ranks": "id"}, inputs={"vertices": graph.vertices, "edges": graph.edges}, settings={"initial": initial_rank, "tol": tol}
+    )
+    if tol is None and (store.last_completed() or {"round": 0})["round"] > max_rounds:
+        raise ValueError(f"{store.root} already holds more than {max_rounds} rounds")
     plain = store.static("plain_shares", lambda: edge_shares(graph.edges))
     hot = store.static("hot_sources", lambda: hot_keys(plain, "src"))
     salts = salt_count(store.buckets)  # fixed for the store, so a resumed run salts alike
@@ -56,10 +60,7 @@ def _iterate(
     def step(r, frames, figures):
         ranks = frames["ranks"]
         senders = ranks.select(F.col("id").alias("src"), F.col("rank").alias("src_rank"))
-        if figures["vertices"] <= BROADCAST_SENDERS:
-            rows = shares.join(F.broadcast(senders), "src", "inner")
-        else:
-            rows = shares.join(salt_keys(senders, "src", hot, salts), ["src", "_salt"], "inner")
+        rows = shares.join(salt_keys(senders, "src", hot, salts), ["src", "_salt"], "inner")
         sums = rows.groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("src_rank") * F.col("share")).alias("_in"))
         joined = ranks.join(sums, "id", "left")
         new = F.lit(RESET) + F.lit(DAMPING) * F.coalesce(F.col("_in"), F.lit(0.0))
@@ -84,7 +85,7 @@ def pagerank_fixed(
 
 
 def pagerank_to_convergence(
-    graph: Graph, tol: float = 0.001, state_dir: str | None = None, max_rounds: int = 10_000
+    graph: Graph, tol: float = 0.001, state_dir: str | None = None, max_rounds: int | None = None
 ) -> RoundResult:
     """Repeat the fixed update until no rank changes by ``tol`` or more in a round.
 
@@ -94,7 +95,7 @@ def pagerank_to_convergence(
 
 
 def pagerank_tolerance(
-    graph: Graph, tol: float = 0.001, state_dir: str | None = None, max_rounds: int = 10_000
+    graph: Graph, tol: float = 0.001, state_dir: str | None = None, max_rounds: int | None = None
 ) -> RoundResult:
     """Delta PageRank: only vertices that just received rank and whose change exceeds ``tol`` forward it.
 

@@ -6,9 +6,8 @@ vertices that received a message (or whose state changed) are active next
 round.  The loop stops when no vertex is active or at the round limit.
 
 Plan per round: the active senders are joined to the edge table on ``src``
-(a broadcast join when their exact count, known from the previous round, is
-small; else a join on (src, _salt) against the edges, which were salted once
-and stored bucketed by those columns, so only the senders move), messages are
+and ``_salt``, by which the edges were salted once and stored bucketed, so only
+the senders move, messages are
 merged with a partial aggregation by receiver, and the merged messages meet
 the state in a one-to-one join on ``id``.  Round state is written to the
 round store, so lineage never grows and a stopped run resumes.
@@ -26,9 +25,6 @@ from edgeframe.graph import Graph
 from edgeframe.operators.skew import hot_keys, salt_count, salt_keys, salt_rows
 from edgeframe.plans.rounds import RoundResult, RoundStore, run_rounds
 
-# Senders are broadcast to the edge scan while they are at most this many rows.
-BROADCAST_SENDERS = 500_000
-
 
 @dataclass(frozen=True)
 class VertexProgram:
@@ -52,6 +48,11 @@ class VertexProgram:
     activate: str = "received"
     initially_active: Column | None = None
 
+    def describe(self) -> dict[str, str]:
+        """The program as text that is the same in every session; a merge function counts by its name."""
+        parts = {k: v for k, v in vars(self).items() if k != "merge"}
+        return {k: str(v) for k, v in parts.items()} | {"merge": getattr(self.merge, "__qualname__", "")}
+
 
 def _state_names(program: VertexProgram) -> list[str]:
     return list(program.initial)
@@ -60,7 +61,7 @@ def _state_names(program: VertexProgram) -> list[str]:
 def propagate(
     graph: Graph,
     program: VertexProgram,
-    max_rounds: int = 10_000,
+    max_rounds: int | None = None,
     state_dir: str | None = None,
     name: str = "propagate",
     on_limit: str = "raise",
@@ -68,7 +69,9 @@ def propagate(
 ) -> RoundResult:
     """Run ``program`` to a fixed point; the result frame ``state`` has id and the state columns."""
     spark = graph.vertices.sparkSession
-    store = RoundStore.open(spark, name, state_dir, keys={"state": "id"})
+    store = RoundStore.open(
+        spark, name, state_dir, keys={"state": "id"}, inputs={"vertices": graph.vertices, "edges": graph.edges}, settings=program.describe()
+    )
     names = _state_names(program)
     cols = edge_columns if edge_columns is not None else graph.edges.columns
     plain = store.static("plain_edges", lambda: graph.edges.select(*dict.fromkeys(["src", "dst", *cols])))
@@ -85,10 +88,7 @@ def propagate(
     def step(r: int, frames: dict[str, DataFrame], figures: dict) -> dict[str, DataFrame]:
         state = frames["state"]
         senders = state.where("_active").select(F.col("id").alias("src"), *[F.col(n).alias(f"src_{n}") for n in names])
-        if figures["active"] <= BROADCAST_SENDERS:
-            rows = edges.join(F.broadcast(senders), "src", "inner")
-        else:
-            rows = edges.join(salt_keys(senders, "src", hot, salts), ["src", "_salt"], "inner")
+        rows = edges.join(salt_keys(senders, "src", hot, salts), ["src", "_salt"], "inner")
         if program.send_if is not None:
             rows = rows.where(program.send_if)
         sent = rows.select(F.col("dst").alias("id"), program.message.alias("msg")).where(F.col("msg").isNotNull())

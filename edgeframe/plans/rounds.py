@@ -32,6 +32,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from edgeframe.session import checkpoint_root, shuffle_partitions
 
@@ -113,13 +114,27 @@ class RoundStore:
         state_dir: str | None = None,
         keep_all: bool = False,
         keys: dict[str, str] | None = None,
+        inputs: dict[str, DataFrame] | None = None,
+        settings: dict | None = None,
     ) -> "RoundStore":
         """The store at ``state_dir``, or a new folder for ``name`` in the checkpoint folder.
 
-        ``keys`` maps frame names to the column they are bucketed by.
+        ``keys`` maps frame names to the column they are bucketed by.  A folder
+        that the caller names may hold an earlier run; it is resumed only if that
+        run had the same name, ``settings`` and rows in ``inputs``.
         """
         root = state_dir.rstrip("/") if state_dir else f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
-        return cls(spark, root, keep_all, dict(keys or {}))
+        store = cls(spark, root, keep_all, dict(keys or {}))
+        if state_dir:
+            store._claim({"name": name, "settings": settings or {}, "inputs": {k: _digest(v) for k, v in (inputs or {}).items()}})
+        return store
+
+    def _claim(self, purpose: dict) -> None:
+        path, text = f"{self.root}/_purpose.json", json.dumps(purpose, sort_keys=True)
+        if not self._files.exists(path):
+            self._files.write_text(path, text)
+        elif self._files.read_text(path) != text:
+            raise ValueError(f"{self.root} holds the state of another computation: {self._files.read_text(path)}, not {text}")
 
     def _path(self, round_no: int, name: str) -> str:
         return f"{self.root}/round={round_no:06d}/{name}"
@@ -245,6 +260,13 @@ class RoundStore:
         return written, figures
 
 
+def _digest(frame: DataFrame) -> str:
+    """The number of rows and a sum of their hashes, which does not depend on their order."""
+    row = F.xxhash64(*[F.col(c) for c in frame.columns]).cast("decimal(20,0)")
+    n, total = frame.agg(F.count(F.lit(1)), F.sum(row)).first()
+    return f"{n}:{total or 0}"
+
+
 def _plain(value):
     if value is None or isinstance(value, (bool, int, float, str)):
         return value
@@ -256,7 +278,7 @@ def run_rounds(
     initial: Callable[[], dict[str, DataFrame]],
     step: Callable[[int, dict[str, DataFrame], dict], dict[str, DataFrame]],
     finished: Callable[[int, dict], bool],
-    max_rounds: int,
+    max_rounds: int | None,
     observe: dict[str, list[Column]] | None = None,
     measure: Callable[[dict[str, DataFrame]], dict] | None = None,
     on_limit: str = "raise",
@@ -264,7 +286,8 @@ def run_rounds(
     """Round 0 is ``initial()``; round r is ``step(r, frames of r-1, figures of r-1)``.
 
     Stops once ``finished(r, figures)`` holds.  ``on_limit`` says what happens
-    when ``max_rounds`` rounds ran without finishing: ``raise`` or ``return``.
+    when ``max_rounds`` rounds ran without finishing: ``raise`` or ``return``;
+    without ``max_rounds`` there is no limit.
     """
     last = store.last_completed()
     if last is None:
@@ -275,7 +298,7 @@ def run_rounds(
         frames = store.read(r, last["names"])
         figures = last["figures"]
     while not finished(r, figures):
-        if r >= max_rounds:
+        if max_rounds is not None and r >= max_rounds:
             if on_limit == "raise":
                 raise RoundLimitReached(f"no convergence after {r} rounds; state kept in {store.root}")
             break

@@ -33,7 +33,7 @@ def _lightest_edges(graph: Graph) -> Graph:
     return graph.with_edges(edges)
 
 
-def shortest_paths(graph: Graph, source: int = 1, state_dir: str | None = None, max_rounds: int = 100_000) -> RoundResult:
+def shortest_paths(graph: Graph, source: int = 1, state_dir: str | None = None, max_rounds: int | None = None) -> RoundResult:
     """State (id, distance, hops, route_ids) of every vertex: +inf and [] when unreachable."""
     at_source = F.col("id") == F.lit(source)
     best = F.struct(F.col("distance"), F.col("hops"), F.col("route_ids"))
@@ -61,7 +61,7 @@ def shortest_paths(graph: Graph, source: int = 1, state_dir: str | None = None,
 
 
 def shortest_distances(
-    graph: Graph, source: int = 1, state_dir: str | None = None, max_rounds: int = 100_000
+    graph: Graph, source: int = 1, state_dir: str | None = None, max_rounds: int | None = None
 ) -> RoundResult:
     """State (id, distance) without routes: messages are single doubles."""
     at_source = F.col("id") == F.lit(source)

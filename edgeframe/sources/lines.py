@@ -34,7 +34,10 @@ def drop_comment_lines(lines: DataFrame) -> DataFrame:
 
 
 def text_file_lines(spark: SparkSession, path: str) -> DataFrame:
-    """(file, line_no, line) for text files, numbering lines from 1 in file order.
+    """(file, line_no, line, path) for text files, numbering lines from 1 in file order.
+
+    ``file`` is the bare file name, by which readers and checks know a file's
+    format; ``path`` tells files of the same name in other folders apart.
 
     Files are read in parallel splits.  Within a split, rows keep file order and
     ``monotonically_increasing_id`` grows by one per row, so a line's place
@@ -44,15 +47,16 @@ def text_file_lines(spark: SparkSession, path: str) -> DataFrame:
     number, and joined back on (file, split start).
     """
     raw = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_name").alias("file"),
         F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_pos"),
         F.col("value").alias("line"),
     )
-    splits = raw.groupBy("file", "_split").agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy("file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = raw.groupBy("path", "_split").agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    numbered = raw.join(splits, ["file", "_split"], "inner")
+    numbered = raw.join(splits, ["path", "_split"], "inner")
     return numbered.select(
-        "file", (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("long").alias("line_no"), "line"
+        "file", (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("long").alias("line_no"), "line", "path"
     )

@@ -36,13 +36,17 @@ def checked_lines(lines: DataFrame, file_formats: dict[str, formats.LineFormat]
 
 
 def validate_graph_files(lines: DataFrame, file_formats: dict[str, formats.LineFormat] | None = None) -> DataFrame:
-    """Per file: lines, skipped (empty or comment), data and malformed line counts."""
+    """Per file: lines, skipped (empty or comment), data and malformed line counts.
+
+    A file without a known format is not checked: its ``malformed_lines`` is null.
+    """
     checked = checked_lines(lines, file_formats)
+    known = F.col("file").isin(*(formats.FILE_FORMATS if file_formats is None else file_formats))
     return checked.groupBy("file").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(~F.col("data"), F.lit(1))).alias("skipped_lines"),
         F.count(F.when(F.col("data"), F.lit(1))).alias("data_lines"),
-        F.count(F.col("problem")).alias("malformed_lines"),
+        F.when(known, F.count(F.col("problem"))).alias("malformed_lines"),
     )
 
 

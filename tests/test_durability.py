@@ -13,7 +13,7 @@ from edgeframe.functions.coin import trust_label
 from edgeframe.jobs import social_files
 from edgeframe.operators import ordering
 from edgeframe.operators.distinct_counts import distinct_neighbor_counts
-from edgeframe.plans import components, landmarks, max_value, pagerank, propagate, shortest_paths
+from edgeframe.plans import components, landmarks, max_value, pagerank, shortest_paths
 from edgeframe.plans.rounds import RoundLimitReached
 from edgeframe.streaming import degrees as stream_degrees
 from edgeframe.streaming import edge_keys
@@ -172,25 +172,21 @@ def _ranks(result):
     return {r.id: r.rank for r in result.frames["ranks"].collect()}
 
 
-def test_shipped_senders_match_broadcast_senders(spark, scratch, monkeypatch):
+def test_state_of_another_computation_is_refused(spark, scratch):
     g = social_graph(spark, tables("sf0.001"))
-    want = _ranks(pagerank.pagerank_fixed(g, 3))
-    monkeypatch.setattr(pagerank, "BROADCAST_SENDERS", -1)
-    got = _ranks(pagerank.pagerank_fixed(g, 3))
-    assert got.keys() == want.keys() and all(math.isclose(got[k], want[k], rel_tol=1e-12) for k in got)
-
-    v = value_graph(spark, tables("sf0.001"))
-    want_max = rows(max_value.propagate_max(v).frames["state"])
-    monkeypatch.setattr(propagate, "BROADCAST_SENDERS", -1)
-    assert rows(max_value.propagate_max(v).frames["state"]) == want_max
-
-    want_hops = rows(landmarks.landmark_hops(g, (1, 5)).frames["hops"])
-    monkeypatch.setattr(landmarks, "BROADCAST_SENDERS", -1)
-    assert rows(landmarks.landmark_hops(g, (1, 5)).frames["hops"]) == want_hops
+    state = os.path.join(scratch, "pr")
+    pagerank.pagerank_fixed(g, 2, state_dir=state)
+    for other in (
+        lambda: pagerank.pagerank_fixed(g, 1, state_dir=state),
+        lambda: pagerank.pagerank_fixed(g, 3, initial_rank=1.0, state_dir=state),
+        lambda: pagerank.pagerank_fixed(g.with_edges(g.edges.where("link_id % 2 = 0")), 3, state_dir=state),
+        lambda: landmarks.landmark_hops(g, (1, 5), state),
+    ):
+        with pytest.raises(ValueError):
+            other()
 
 
-def test_resume_under_other_shuffle_partitions(spark, scratch, monkeypatch):
-    monkeypatch.setattr(pagerank, "BROADCAST_SENDERS", -1)
+def test_resume_under_other_shuffle_partitions(spark, scratch):
     g = social_graph(spark, tables("sf0.001"))
     state = os.path.join(scratch, "pr")
     before = spark.conf.get("spark.sql.shuffle.partitions")

@@ -122,3 +122,13 @@ def test_text_file_lines_round_trip(spark, scratch):
         by_file.setdefault(os.path.basename(r.file), []).append((r.line_no, r.line))
     for name, rows in texts.items():
         assert sorted(by_file[name]) == [(i + 1, t) for i, t in enumerate(rows)]
+
+
+def test_text_files_are_checked_by_name(spark, scratch):
+    texts = {"scores_edges.txt": "1 2\n1 x\n3 4\r\n# c\n5\n", "other.txt": "anything\n"}
+    for name, text in texts.items():
+        with open(os.path.join(scratch, name), "w", newline="") as fh:
+            fh.write(text)
+    got = {r.file: r for r in validate.validate_graph_files(text_file_lines(spark, scratch)).collect()}
+    assert got["scores_edges.txt"].data_lines == 4 and got["scores_edges.txt"].malformed_lines >= 2
+    assert got["other.txt"].malformed_lines is None

@@ -28,6 +28,8 @@ CASES = [
     ("oldest_in_neighbor", social.OLDEST_IN_NEIGHBOR_SQL),
     ("oldest_young_follower", social.OLDEST_YOUNG_FOLLOWER_SQL),
     ("follower_age_profile", social.FOLLOWER_AGE_PROFILE_SQL),
+    ("follower_age_buckets", social.FOLLOWER_AGE_BUCKETS_SQL),
+    ("merge_parallel_edges", social.MERGE_PARALLEL_EDGES_SQL),
     ("subgraph_by_edge", social.SUBGRAPH_BY_EDGE_SQL),
     ("subgraph_by_endpoints", social.SUBGRAPH_BY_ENDPOINTS_SQL),
     ("number_parallel_edges", social.NUMBER_PARALLEL_EDGES_SQL),
