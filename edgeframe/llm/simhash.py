@@ -16,7 +16,7 @@ however many near copies it has.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import accumulate, repeat
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -27,12 +27,13 @@ from pyspark.sql import functions as F
 from edgeframe.graph import Graph
 from edgeframe.llm.texts import raw, slices, stored, with_columns
 from edgeframe.plans.components import connected_components
+from edgeframe.session import shuffle_partitions
 from edgeframe.tables import read_table
 
 SHINGLE_WORDS = 3
 SEED = 42
-#: Bits of each segment of a fingerprint; the last holds what is left.
-SEGMENTS = [3] * 21 + [1]
+#: The lowest bit of each segment of a fingerprint: 21 segments of three bits, then one of one bit.
+FIRST_BITS = sum(1 << k for k in range(0, 64, 3))
 LANES = np.uint64(0x0101010101010101)
 
 
@@ -84,22 +85,30 @@ def with_fingerprints(documents: DataFrame, keep: list[str], words: int = SHINGL
     return columns.mapInArrow(compute, f"{schema}, simhash long")
 
 
-def _segment_counts(simhash: Column) -> list[Column]:
-    """How many bits are set in every segment."""
-    ends = accumulate(SEGMENTS)
-    return [F.bit_count(F.shiftrightunsigned(simhash, e - n).bitwiseAND(F.lit((1 << n) - 1))) for n, e in zip(SEGMENTS, ends)]
+def _bits(value: int) -> Column:
+    """A pattern of 64 bits as a signed literal."""
+    return F.lit(value - (1 << 64) if value >> 63 else value).cast("long")
 
 
-def _grid_cells(simhash: Column) -> Column:
+def _segment_counts(simhash: Column) -> Column:
+    """The number of set bits of every segment, written in that segment's place.
+
+    A segment of bits a, b, c is worth 4a + 2b + c; taking away 2a + b and then a leaves a + b + c.
+    """
+    upper_two = F.shiftrightunsigned(simhash, 1).bitwiseAND(_bits(FIRST_BITS | (FIRST_BITS << 1) % (1 << 64)))
+    upper_one = F.shiftrightunsigned(simhash, 2).bitwiseAND(_bits(FIRST_BITS))
+    return simhash - upper_two - upper_one
+
+
+def _grid_cells(counts: Column) -> Column:
     """The cell of a fingerprint's bit counts and all cells one step away.
 
     Points within distance 2 have a cell in common: their own, or one between them.
     """
-    counts = list(zip(_segment_counts(simhash), SEGMENTS, [1 << (2 * k) for k in range(len(SEGMENTS))]))
-    own = sum((c.cast("long") * F.lit(step) for c, _, step in counts), F.lit(0).cast("long"))
-    up = [F.when(c < most, own + F.lit(step)) for c, most, step in counts]
-    down = [F.when(c > 0, own - F.lit(step)) for c, _, step in counts]
-    return F.array_compact(F.array(own, *up, *down))
+    steps = [1 << k for k in range(0, 63, 3)]
+    up = [F.when(counts.bitwiseAND(F.lit(3 * s)) != 3 * s, counts + F.lit(s)) for s in steps]
+    down = [F.when(counts.bitwiseAND(F.lit(3 * s)) != 0, counts - F.lit(s)) for s in steps]
+    return F.array_compact(F.array(counts, counts.bitwiseXOR(_bits(1 << 63)), *up, *down))
 
 
 def near_fingerprints(distinct: DataFrame) -> DataFrame:
@@ -108,11 +117,14 @@ def near_fingerprints(distinct: DataFrame) -> DataFrame:
     ``distinct`` holds each ``simhash`` once.  Every link is between fingerprints
     at most 2 bits apart.
     """
-    placed = distinct.select("simhash", F.explode(_grid_cells(F.col("simhash"))).alias("cell"))
+    # Each fingerprint becomes dozens of rows, so all tasks get some, however few bytes they are now.
+    tasks = shuffle_partitions(distinct.sparkSession)
+    counted = distinct.repartition(tasks, "simhash").select("simhash", _segment_counts(F.col("simhash")).alias("counts"))
+    placed = counted.select("simhash", F.explode(_grid_cells(F.col("counts"))).alias("cell"))
     shared = placed.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("cell")
-    candidates = placed.join(shared, "cell", "left_semi").select("simhash").distinct()
-    flips = F.array(F.lit(0).cast("long"), *[F.lit((1 << k) - (1 << 64 if k == 63 else 0)).cast("long") for k in range(64)])
-    near = candidates.select("simhash", F.explode(flips).alias("flip")).select(
+    candidates = stored(placed.join(shared, "cell", "left_semi").select("simhash").distinct(), "simhash-candidates")
+    flips = F.array(_bits(0), *[_bits(1 << k) for k in range(64)])
+    near = candidates.repartition(tasks, "simhash").select("simhash", F.explode(flips).alias("flip")).select(
         "simhash", F.col("simhash").bitwiseXOR(F.col("flip")).alias("between")
     )
     smallest = near.groupBy("between").agg(F.min("simhash").alias("b"), F.count(F.lit(1)).alias("n")).where("n > 1")
