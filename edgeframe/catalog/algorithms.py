@@ -151,13 +151,13 @@ def landmark_hops(
     spark: SparkSession, tables_dir: str, landmarks: tuple[int, ...] = (1, 5), state_dir: str | None = None
 ) -> DataFrame:
     """Fewest links on a directed path from every person to each landmark it can reach."""
-    return lm.landmark_hops(social_graph(spark, tables_dir), landmarks, state_dir).frames["hops"]
+    return lm.landmark_hops(social_graph(spark, tables_dir, []), landmarks, state_dir).frames["hops"]
 
 
 def landmark_hop_maps(
     spark: SparkSession, tables_dir: str, landmarks: tuple[int, ...] = (1, 5), state_dir: str | None = None
 ) -> DataFrame:
-    g = social_graph(spark, tables_dir)
+    g = social_graph(spark, tables_dir, [])
     return lm.hop_maps(g.vertices, lm.landmark_hops(g, landmarks, state_dir).frames["hops"])
 
 
@@ -178,7 +178,7 @@ CONNECTED_COMPONENTS_SQL = COMPONENTS_BASE_SQL + "SELECT id, comp AS component F
 
 
 def _components(spark: SparkSession, tables_dir: str, state_dir: str | None) -> DataFrame:
-    return cc.connected_components(social_graph(spark, tables_dir), state_dir).frames["components"]
+    return cc.connected_components(social_graph(spark, tables_dir, []), state_dir).frames["components"]
 
 
 def connected_components(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -232,14 +232,14 @@ PAGERANK_FIXED_SQL = _fixed_rank_sql(0.15)
 
 def pagerank_fixed(spark: SparkSession, tables_dir: str, rounds: int = 5, state_dir: str | None = None) -> DataFrame:
     """Five synchronous PageRank rounds from 0.15 over the distinct links."""
-    return pr.pagerank_fixed(social_graph(spark, tables_dir), rounds, pr.RESET, state_dir).frames["ranks"]
+    return pr.pagerank_fixed(social_graph(spark, tables_dir, []), rounds, pr.RESET, state_dir).frames["ranks"]
 
 
 PAGERANK_FROM_ONE_SQL = _fixed_rank_sql(1.0)
 
 
 def pagerank_from_one(spark: SparkSession, tables_dir: str, rounds: int = 5, state_dir: str | None = None) -> DataFrame:
-    return pr.pagerank_fixed(social_graph(spark, tables_dir), rounds, 1.0, state_dir).frames["ranks"]
+    return pr.pagerank_fixed(social_graph(spark, tables_dir, []), rounds, 1.0, state_dir).frames["ranks"]
 
 
 FOLLOWS_PAGERANK_SQL = _fixed_rank_sql(0.15, "WHERE label = 'follows'")
@@ -267,7 +267,7 @@ FROM v LEFT JOIN dl ON dl.id = v.id GROUP BY v.id
 
 def pagerank_tolerance(spark: SparkSession, tables_dir: str, tol: float = 0.001, state_dir: str | None = None) -> DataFrame:
     """Delta PageRank: rank changes above ``tol`` are forwarded until none is."""
-    return pr.pagerank_tolerance(social_graph(spark, tables_dir), tol, state_dir).frames["state"]
+    return pr.pagerank_tolerance(social_graph(spark, tables_dir, []), tol, state_dir).frames["state"]
 
 
 PAGERANK_TO_CONVERGENCE_SQL = SOCIAL_GRAPH_SQL.replace("WITH e AS", "WITH RECURSIVE e AS") + """,
@@ -288,7 +288,7 @@ SELECT r.id, r.rank FROM r JOIN stop ON r.it = stop.it
 
 def pagerank_to_convergence(spark: SparkSession, tables_dir: str, tol: float = 0.001, state_dir: str | None = None) -> DataFrame:
     """Fixed-update PageRank repeated until no rank moves by ``tol`` or more in a round."""
-    return pr.pagerank_to_convergence(social_graph(spark, tables_dir), tol, state_dir).frames["ranks"]
+    return pr.pagerank_to_convergence(social_graph(spark, tables_dir, []), tol, state_dir).frames["ranks"]
 
 
 RANKS_WITH_USERS_SQL = _fixed_rank_sql(
@@ -391,14 +391,14 @@ TRIANGLE_COUNTS_SQL = _triangles_sql() + "SELECT v.id, coalesce(k.n, 0) AS trian
 
 def triangle_counts(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Triangles through every person, direction ignored, 0 included."""
-    return tri.triangle_counts(social_graph(spark, tables_dir), state_dir)
+    return tri.triangle_counts(social_graph(spark, tables_dir, []), state_dir)
 
 
 TOTAL_TRIANGLES_SQL = _triangles_sql() + "SELECT count(*) AS triangles FROM t"
 
 
 def total_triangles(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
-    return tri.total_triangles(social_edges(spark, tables_dir), state_dir)
+    return tri.total_triangles(social_edges(spark, tables_dir, []), state_dir)
 
 
 FOLLOWS_TRIANGLE_COUNTS_SQL = _triangles_sql("AND label = 'follows'") + (
@@ -413,7 +413,7 @@ def follows_triangle_counts(spark: SparkSession, tables_dir: str, state_dir: str
 
 def approx_total_triangles(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """An estimate of the triangle count from a bounded sample of adjacent pairs."""
-    return tri.approx_total_triangles(social_edges(spark, tables_dir), state_dir=state_dir)
+    return tri.approx_total_triangles(social_edges(spark, tables_dir, []), state_dir=state_dir)
 
 
 def approx_distinct_neighbor_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -422,7 +422,7 @@ def approx_distinct_neighbor_counts(spark: SparkSession, tables_dir: str) -> Dat
     Counted exactly: the two-stage count is skew-safe and shuffles less than a
     per-vertex sketch, and it meets any error bound an estimate would promise.
     """
-    return distinct_neighbor_counts(social_edges(spark, tables_dir).select("src", "dst"))
+    return distinct_neighbor_counts(social_edges(spark, tables_dir, []).select("src", "dst"))
 
 
 # --- profile -----------------------------------------------------------------

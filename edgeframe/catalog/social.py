@@ -124,14 +124,14 @@ IN_DEGREES_SQL = "SELECT dst AS id, count(*) AS in_degree FROM (SELECT DISTINCT
 
 
 def in_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return deg.in_degrees(social_edges(spark, tables_dir))
+    return deg.in_degrees(social_edges(spark, tables_dir, []))
 
 
 OUT_DEGREES_SQL = "SELECT src AS id, count(*) AS out_degree FROM (SELECT DISTINCT link_id, src, dst FROM links) GROUP BY src"
 
 
 def out_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return deg.out_degrees(social_edges(spark, tables_dir))
+    return deg.out_degrees(social_edges(spark, tables_dir, []))
 
 
 DEGREES_SQL = """
@@ -141,14 +141,14 @@ SELECT id, count(*) AS degree FROM (SELECT src AS id FROM e UNION ALL SELECT dst
 
 
 def degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return deg.degrees(social_edges(spark, tables_dir))
+    return deg.degrees(social_edges(spark, tables_dir, []))
 
 
 OUT_DEGREES_BY_MESSAGES_SQL = OUT_DEGREES_SQL
 
 
 def out_degrees_by_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return messages.out_degrees_by_messages(social_graph(spark, tables_dir))
+    return messages.out_degrees_by_messages(social_graph(spark, tables_dir, []))
 
 
 DEGREE_DISTRIBUTION_SQL = SOCIAL_GRAPH_SQL + """
@@ -159,7 +159,7 @@ SELECT degree, count(*) AS vertices FROM d GROUP BY degree
 
 
 def degree_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return deg.degree_distribution(social_graph(spark, tables_dir))
+    return deg.degree_distribution(social_graph(spark, tables_dir, []))
 
 
 COLLECT_NEIGHBORS_SQL = SOCIAL_GRAPH_SQL + """
@@ -174,7 +174,7 @@ SELECT v.id, coalesce(l.neighbors, []) AS neighbors FROM v LEFT JOIN l ON l.id =
 
 def collect_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per vertex, the (id, name, age) at the other end of every incident link, repeats kept."""
-    return neighbors.collect_neighbors(social_graph(spark, tables_dir), hot_source=_raw_links(spark, tables_dir))
+    return neighbors.collect_neighbors(social_graph(spark, tables_dir, []), hot_source=_raw_links(spark, tables_dir))
 
 
 DISTINCT_NEIGHBORS_SQL = SOCIAL_GRAPH_SQL + """
@@ -188,7 +188,7 @@ SELECT v.id, coalesce(l.neighbors, []) AS neighbors FROM v LEFT JOIN l ON l.id =
 
 def distinct_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per vertex, each distinct neighbour once, sorted by id."""
-    return neighbors.distinct_neighbors(social_graph(spark, tables_dir), hot_source=_raw_links(spark, tables_dir))
+    return neighbors.distinct_neighbors(social_graph(spark, tables_dir, []), hot_source=_raw_links(spark, tables_dir))
 
 
 NEIGHBOR_MULTIPLICITY_SQL = """
@@ -200,7 +200,7 @@ GROUP BY id, neighbor_id
 
 
 def neighbor_multiplicity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return neighbors.neighbor_multiplicity(social_edges(spark, tables_dir))
+    return neighbors.neighbor_multiplicity(social_edges(spark, tables_dir, []))
 
 
 MUTUAL_LINK_PAIRS_SQL = """
@@ -213,7 +213,7 @@ HAVING count(*) FILTER (WHERE src < dst) > 0 AND count(*) FILTER (WHERE src > ds
 
 
 def mutual_link_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return neighbors.mutual_link_pairs(social_edges(spark, tables_dir))
+    return neighbors.mutual_link_pairs(social_edges(spark, tables_dir, []))
 
 
 OLDEST_IN_NEIGHBOR_SQL = SOCIAL_GRAPH_SQL + """
@@ -223,7 +223,7 @@ FROM e JOIN v s ON s.id = e.src WHERE s.age IS NOT NULL GROUP BY e.dst
 
 
 def oldest_in_neighbor(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return messages.oldest_in_neighbor(social_graph(spark, tables_dir), hot_source=_raw_links(spark, tables_dir))
+    return messages.oldest_in_neighbor(social_graph(spark, tables_dir, []), hot_source=_raw_links(spark, tables_dir))
 
 
 OLDEST_YOUNG_FOLLOWER_SQL = SOCIAL_GRAPH_SQL + """
@@ -306,7 +306,7 @@ WHERE length(s.name) > 3 AND length(d.name) > 3
 
 
 def subgraph_by_endpoints(spark: SparkSession, tables_dir: str, min_length: int = 3) -> DataFrame:
-    g = transform.subgraph_by_endpoints(social_graph(spark, tables_dir), min_length, hot_source=_raw_links(spark, tables_dir))
+    g = transform.subgraph_by_endpoints(social_graph(spark, tables_dir, []), min_length, hot_source=_raw_links(spark, tables_dir))
     return g.edges.select("link_id", "src", "dst", "label")
 
 
@@ -336,7 +336,7 @@ FROM r
 
 
 def number_parallel_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ordering.number_parallel_edges(social_edges(spark, tables_dir).select("link_id", "src", "dst")).select(
+    return ordering.number_parallel_edges(social_edges(spark, tables_dir, []).select("link_id", "src", "dst")).select(
         "link_id", "edge_key"
     )
 
@@ -350,7 +350,7 @@ FROM e a
 
 
 def flag_return_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    e = social_edges(spark, tables_dir).select("link_id", "src", "dst")
+    e = social_edges(spark, tables_dir, []).select("link_id", "src", "dst")
     return ordering.flag_return_edges(e, hot_source=_raw_links(spark, tables_dir)).select("link_id", "return_edge")
 
 
@@ -363,7 +363,7 @@ WHERE id NOT IN (SELECT id FROM people) GROUP BY id
 
 
 def dangling_endpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return structure.dangling_endpoints(people_rows(spark, tables_dir), social_edges(spark, tables_dir))
+    return structure.dangling_endpoints(people_rows(spark, tables_dir), social_edges(spark, tables_dir, []))
 
 
 DUPLICATE_VERTEX_IDS_SQL = """

@@ -44,19 +44,16 @@ def build_graph(
     The vertex table gets exactly one row per id: a repeated id keeps its
     smallest attribute tuple (nulls lowest, strings by code point), and edge
     endpoints with no vertex row are added with ``defaults`` (null when not
-    given).  All of this is one aggregation: endpoint ids are unioned with the
-    vertex rows and grouped by id, so the partial aggregate collapses hot ids
-    before the shuffle.
+    given).  Endpoints shrink to their distinct ids before they cross the
+    network, so only these meet the vertex rows, however many edges there are.
     """
     attrs = [c for c in vertex_rows.columns if c != "id"]
     defaults = defaults or {}
     if not attrs:
         ids = vertex_rows.select("id").unionByName(_endpoint_ids(edges)).distinct()
         return Graph(ids, edges)
-    attr_type = vertex_rows.select(F.struct(*attrs).alias("a")).schema["a"].dataType
-    tagged = vertex_rows.select("id", F.struct(*attrs).alias("_attrs"))
-    ends = _endpoint_ids(edges).select("id", F.lit(None).cast(attr_type).alias("_attrs"))
-    merged = tagged.unionByName(ends).groupBy("id").agg(F.min("_attrs").alias("_attrs"))
+    kept = vertex_rows.groupBy("id").agg(F.min(F.struct(*attrs)).alias("_attrs"))
+    merged = kept.join(_endpoint_ids(edges).distinct(), "id", "full_outer")
     cols = []
     for a in attrs:
         value = F.col(f"_attrs.{a}")

@@ -7,7 +7,9 @@ of qualifying vertex ids, so no attribute is carried past the filter.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeframe.functions.coin import trust_label
@@ -17,6 +19,25 @@ from edgeframe.operators.skew import salted_join
 from edgeframe.operators.structure import attach, triplets
 
 
+def transform_graph(
+    graph: Graph,
+    vertex_columns: Mapping[str, Column],
+    edge_columns: Mapping[str, Column],
+    condition: Column,
+    hot_source: DataFrame | None = None,
+) -> Graph:
+    """The graph with new columns, and of its edges those that meet ``condition``.
+
+    ``vertex_columns`` are computed from a vertex; ``edge_columns`` from an edge
+    and the attributes of both its ends, named ``src_<attribute>`` and
+    ``dst_<attribute>``; ``condition`` may use all of these.  Where it is null
+    the edge goes.  All vertices stay.
+    """
+    vertices = graph.vertices.withColumns(dict(vertex_columns))
+    edges = triplets(graph.with_vertices(vertices), hot_source=hot_source)
+    return Graph(vertices, edges.withColumns(dict(edge_columns)).where(condition))
+
+
 def map_vertices(graph: Graph) -> DataFrame:
     """Vertices with ``name_length``, the code points in the stored name."""
     return graph.vertices.withColumn("name_length", name_length(F.col("name")))

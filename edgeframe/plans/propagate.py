@@ -22,12 +22,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeframe.graph import Graph
-from edgeframe.operators.skew import hot_keys, salt_count, salt_keys, salt_rows
+from edgeframe.operators.skew import hot_keys, salt_count, salt_keys, salt_rows, salted_join
 from edgeframe.plans.rounds import RoundResult, RoundStore, run_rounds
 
 
+class _Program:
+    def describe(self) -> dict[str, str]:
+        """The program as text that is the same in every session; a merge function counts by its name."""
+        parts = {k: v for k, v in vars(self).items() if k != "merge"}
+        return {k: str(v) for k, v in parts.items()} | {"merge": getattr(self.merge, "__qualname__", "")}
+
+
 @dataclass(frozen=True)
-class VertexProgram:
+class VertexProgram(_Program):
     """What a vertex holds, sends, merges and becomes.
 
     ``initial``: state columns from vertex columns.  ``message``: the value an
@@ -48,10 +55,21 @@ class VertexProgram:
     activate: str = "received"
     initially_active: Column | None = None
 
-    def describe(self) -> dict[str, str]:
-        """The program as text that is the same in every session; a merge function counts by its name."""
-        parts = {k: v for k, v in vars(self).items() if k != "merge"}
-        return {k: str(v) for k, v in parts.items()} | {"merge": getattr(self.merge, "__qualname__", "")}
+
+@dataclass(frozen=True)
+class EdgeProgram(_Program):
+    """Messages that an edge sends to either end after reading the state of both.
+
+    ``initial``, ``merge`` and ``apply`` are as in ``VertexProgram``.  ``to_src``
+    and ``to_dst`` are messages over edge columns and the state of both ends
+    (``src_<name>``, ``dst_<name>``); a null message is not sent.
+    """
+
+    initial: dict[str, Column]
+    merge: Callable[[Column], Column]
+    apply: dict[str, Column]
+    to_src: Column | None = None
+    to_dst: Column | None = None
 
 
 def _state_names(program: VertexProgram) -> list[str]:
@@ -109,3 +127,42 @@ def propagate(
     result = run_rounds(store, initial, step, lambda r, f: f["active"] == 0, max_rounds, observe, on_limit=on_limit)
     result.frames["state"] = result.frames["state"].drop("_active")
     return result
+
+
+def propagate_either_way(
+    graph: Graph, program: EdgeProgram, max_rounds: int | None = None, state_dir: str | None = None, name: str = "propagate-either-way"
+) -> RoundResult:
+    """Run ``program`` until no edge sends a message; the result frame ``state`` has id and the state columns."""
+    store = RoundStore.open(
+        graph.vertices.sparkSession,
+        name,
+        state_dir,
+        keys={"state": "id"},
+        inputs={"vertices": graph.vertices, "edges": graph.edges},
+        settings=program.describe(),
+    )
+    edges = store.static("edges", lambda: graph.edges)
+    hot = {role: store.static(f"hot_{role}", lambda role=role: hot_keys(edges, role)) for role in ("src", "dst")}
+    messages = {role: m for role, m in (("src", program.to_src), ("dst", program.to_dst)) if m is not None}
+
+    def initial() -> dict[str, DataFrame]:
+        values = [e.alias(n) for n, e in program.initial.items()]
+        return {"state": graph.vertices.select("id", *values, F.lit(True).alias("_received"))}
+
+    def step(r: int, frames: dict[str, DataFrame], figures: dict) -> dict[str, DataFrame]:
+        state = frames["state"].drop("_received")
+        rows = edges
+        for role in hot:
+            end = state.select(F.col("id").alias(role), *[F.col(n).alias(f"{role}_{n}") for n in program.initial])
+            rows = salted_join(rows, end, role, hot=hot[role])
+        either = F.array(*[F.struct(F.col(role).alias("id"), m.alias("msg")) for role, m in messages.items()])
+        sent = rows.select(F.explode(either).alias("m")).select("m.*").where(F.col("msg").isNotNull())
+        joined = state.join(sent.groupBy("id").agg(program.merge(F.col("msg")).alias("msg")), "id", "left")
+        received = F.col("msg").isNotNull()
+        updated = [F.when(received, program.apply[n]).otherwise(F.col(n)).alias(n) if n in program.apply else F.col(n) for n in program.initial]
+        return {"state": joined.select("id", *updated, received.alias("_received"))}
+
+    observe = {"state": [F.count(F.when(F.col("_received"), F.lit(1))).alias("received")]}
+    result = run_rounds(store, initial, step, lambda r, f: f["received"] == 0, max_rounds, observe)
+    result.frames["state"] = result.frames["state"].drop("_received")
+    return result

@@ -12,6 +12,8 @@ self-loops (which never shorten a path) are dropped before the loop.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -76,6 +78,29 @@ def shortest_distances(
     return propagate(_lightest_edges(graph), program, max_rounds, state_dir, name="shortest-distances")
 
 
+def nearest_centres(
+    graph: Graph, centres: Sequence[int], state_dir: str | None = None, max_rounds: int | None = None
+) -> RoundResult:
+    """State (id, distance, centre): the centre with the least distance to each vertex, the smaller id on a tie.
+
+    A vertex that no centre reaches has distance +inf and no centre.
+    """
+    is_centre = F.col("id").isin(*map(int, centres))
+    closer = F.col("msg") < F.struct("distance", "centre")
+    program = VertexProgram(
+        initial={
+            "distance": F.when(is_centre, F.lit(0.0)).otherwise(F.lit(INFINITY)),
+            "centre": F.when(is_centre, F.col("id")),
+        },
+        message=F.struct((F.col("src_distance") + F.col("weight")).alias("distance"), F.col("src_centre").alias("centre")),
+        merge=F.min,
+        apply={n: F.when(closer, F.col(f"msg.{n}")).otherwise(F.col(n)) for n in ("distance", "centre")},
+        activate="changed",
+        initially_active=is_centre,
+    )
+    return propagate(_lightest_edges(graph), program, max_rounds, state_dir, name="nearest-centres")
+
+
 def with_names(state: DataFrame, vertices: DataFrame) -> DataFrame:
     return state.join(vertices.select("id", "name"), "id", "inner")
 

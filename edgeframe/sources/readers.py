@@ -9,7 +9,7 @@ several edge files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgeframe.graph import Graph, build_graph
@@ -81,3 +81,25 @@ def load_value_graph(
     """Integer-valued vertices; an endpoint without a vertex line starts at 0."""
     values = read_value_vertices(lines, vertex_file).select("id", "value")
     return build_graph(values, read_plain_edges(lines, edge_file), defaults={"value": F.lit(0)})
+
+
+#: Formats of the vertex and the edge file of each kind of graph, and the attributes of missing endpoints.
+GRAPH_KINDS = {
+    "person": (formats.PERSON_VERTICES, formats.LABELED_EDGES, {}),
+    "town": (formats.NAMED_VERTICES, formats.WEIGHTED_EDGES, {}),
+    "value": (formats.VALUE_VERTICES, formats.PLAIN_EDGES, {"value": 0}),
+}
+
+
+def load_graph_files(spark: SparkSession, vertex_path: str, edge_path: str, kind: str = "person") -> Graph:
+    """A graph from the paths of two text files (or folders of such) of any name.
+
+    ``kind`` is ``person``, ``town`` or ``value``.  A malformed line fails whatever reads the graph.
+    """
+    vertex_format, edge_format, defaults = GRAPH_KINDS[kind]
+
+    def read(path: str, fmt: formats.LineFormat) -> DataFrame:
+        lines = drop_comment_lines(spark.read.text(path).select(F.col("value").alias("line")))
+        return formats.fail_on_problem(formats.parse(lines, fmt), path).drop("line")
+
+    return build_graph(read(vertex_path, vertex_format), read(edge_path, edge_format), {k: F.lit(v) for k, v in defaults.items()})

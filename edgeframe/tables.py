@@ -13,6 +13,8 @@ Three graphs come from Parquet tables kept side by side in one folder:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,26 +26,27 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def distinct_links(links: DataFrame) -> DataFrame:
-    """One row per link_id.  Copies share a link_id and are equal in every column."""
-    return links.dropDuplicates(["link_id"])
+LINK_ATTRIBUTES = ("label", "created_at")
+
 
+def social_edges(spark: SparkSession, tables_dir: str, attributes: Sequence[str] = LINK_ATTRIBUTES) -> DataFrame:
+    """One row per link: its id, ends and ``attributes``.
 
-def social_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return distinct_links(read_table(spark, tables_dir, "links")).select(
-        "link_id", "src", "dst", "label", "created_at"
-    )
+    Copies share a link_id and are equal in every column, so they go by hashing
+    the columns asked for; no others are read.
+    """
+    return read_table(spark, tables_dir, "links").select("link_id", "src", "dst", *attributes).distinct()
 
 
 def people_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "people").select("id", "name", "age")
 
 
-def social_graph(spark: SparkSession, tables_dir: str) -> Graph:
+def social_graph(spark: SparkSession, tables_dir: str, attributes: Sequence[str] = LINK_ATTRIBUTES) -> Graph:
     """People plus link endpoints missing from people, one row per id; distinct links as edges."""
     links = read_table(spark, tables_dir, "links")
     graph = build_graph(people_rows(spark, tables_dir), links.select("src", "dst"))
-    return Graph(graph.vertices, social_edges(spark, tables_dir))
+    return Graph(graph.vertices, social_edges(spark, tables_dir, attributes))
 
 
 def road_graph(spark: SparkSession, tables_dir: str) -> Graph:
@@ -57,7 +60,7 @@ def road_graph(spark: SparkSession, tables_dir: str) -> Graph:
 def value_graph(spark: SparkSession, tables_dir: str) -> Graph:
     """node_values over the distinct links; a vertex without a value starts at 0."""
     values = read_table(spark, tables_dir, "node_values").select("id", "value")
-    edges = social_edges(spark, tables_dir).select("link_id", "src", "dst")
+    edges = social_edges(spark, tables_dir, [])
     links = read_table(spark, tables_dir, "links").select("src", "dst")
     graph = build_graph(values, links)
     vertices = graph.vertices.select("id", F.coalesce("value", F.lit(0)).alias("value"))
