@@ -306,7 +306,7 @@ WHERE length(s.name) > 3 AND length(d.name) > 3
 
 
 def subgraph_by_endpoints(spark: SparkSession, tables_dir: str, min_length: int = 3) -> DataFrame:
-    g = transform.subgraph_by_endpoints(social_graph(spark, tables_dir, []), min_length, hot_source=_raw_links(spark, tables_dir))
+    g = transform.subgraph_by_endpoints(social_graph(spark, tables_dir, ["label"]), min_length, hot_source=_raw_links(spark, tables_dir))
     return g.edges.select("link_id", "src", "dst", "label")
 
 
