@@ -102,9 +102,14 @@ SELECT line_no, CAST(f[1] AS BIGINT) AS src, CAST(f[2] AS BIGINT) AS dst, 1 AS a
 """
 
 
-def load_edge_list(spark: SparkSession, tables_dir: str, file: str = "cites_edges.txt") -> DataFrame:
-    """The edge table of a graph loaded from an edge list alone."""
-    return readers.load_edge_list(line_table(spark, tables_dir), file).edges
+def load_edge_list(
+    spark: SparkSession, tables_dir: str, file: str = "cites_edges.txt", vertices_dir: str | None = None
+) -> DataFrame:
+    """The edge table of a graph loaded from an edge list alone; with ``vertices_dir``, its vertex table is written there."""
+    graph = readers.load_edge_list(line_table(spark, tables_dir), file)
+    if vertices_dir:
+        sinks.write_table(graph.vertices, vertices_dir)
+    return graph.edges
 
 
 # A field is a plain decimal number of its type: the pattern, then a cast that must succeed.
@@ -153,13 +158,10 @@ def quarantine_malformed_lines(spark: SparkSession, tables_dir: str) -> DataFram
     return validate.quarantine_malformed_lines(line_table(spark, tables_dir))
 
 
-def write_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The report lines of the file check: one formatted line per graph file.
-
-    ``edgeframe.sources.sinks.write_report`` writes such lines to a folder of text files.
-    """
+def write_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The report lines of the file check, one per graph file; with ``out_dir``, written there as text files."""
     summary = validate.validate_graph_files(line_table(spark, tables_dir))
-    return sinks.report_lines(
+    lines = sinks.report_lines(
         summary,
         "%s: %d lines, %d skipped, %d data, %d malformed",
         "file",
@@ -168,3 +170,6 @@ def write_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         "data_lines",
         "malformed_lines",
     )
+    if out_dir:
+        lines.write.mode("overwrite").text(out_dir)
+    return lines

@@ -132,3 +132,12 @@ def test_text_files_are_checked_by_name(spark, scratch):
     got = {r.file: r for r in validate.validate_graph_files(text_file_lines(spark, scratch)).collect()}
     assert got["scores_edges.txt"].data_lines == 4 and got["scores_edges.txt"].malformed_lines >= 2
     assert got["other.txt"].malformed_lines is None
+
+
+def test_report_and_vertices_are_written(spark, scratch):
+    d = tables("sf0.001")
+    lines = files.write_report(spark, d, f"{scratch}/report")
+    assert sorted(spark.read.text(f"{scratch}/report").collect()) == sorted(lines.collect())
+    edges = files.load_edge_list(spark, d, vertices_dir=f"{scratch}/vertices")
+    ends = {i for r in edges.collect() for i in (r["src"], r["dst"])}
+    assert sorted(map(tuple, spark.read.parquet(f"{scratch}/vertices").collect())) == [(i, 1) for i in sorted(ends)]
