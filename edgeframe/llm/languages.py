@@ -12,14 +12,13 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgeframe.llm.texts import bounded_sample, in_fold, slices, strings, with_columns
+from edgeframe.llm.texts import WordScores, beside_text, bounded_sample, in_fold, slices, strings, with_columns
 from edgeframe.tables import read_table
 
 UNDETERMINED = "und"
@@ -50,7 +49,6 @@ BUCKETS = 1 << 16
 LEAST_SHARE = 0.01
 #: What a switch of language costs on a path, in units of log-likelihood.
 SWITCH = 12.0
-REMEMBERED = 500_000
 
 
 def _grams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -96,6 +94,11 @@ class LanguageModel:
         letters = np.array([LETTER.search(w) is not None for w in words])
         return np.where(letters[:, None], sums + self._barred[_scripts(words)], 0.0).astype(np.float32)
 
+    def scores_and_lengths(self, words: list[str]) -> np.ndarray:
+        """``word_scores`` with one more column: the word's length, 0 without letters."""
+        lengths = [len(w) if LETTER.search(w) else 0 for w in words]
+        return np.column_stack([self.word_scores(words), np.array(lengths, np.float32)])
+
 
 def label_words(scores: np.ndarray, lengths: np.ndarray, switch: float = SWITCH) -> np.ndarray:
     """The best path's label of every word; ``scores`` holds the documents' words one after the other.
@@ -104,12 +107,12 @@ def label_words(scores: np.ndarray, lengths: np.ndarray, switch: float = SWITCH)
     are always the first rows.
     """
     n_labels = scores.shape[1]
-    labels = np.zeros(len(scores), np.int64)
+    labels = np.zeros(len(scores), np.int16)
     order = np.argsort(-lengths, kind="stable")
     starts = (np.cumsum(lengths) - lengths)[order]
     running = np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)), side="left")
     moved = np.zeros((len(scores), n_labels), bool)
-    best_before = np.zeros(len(scores), np.int64)
+    best_before = np.zeros(len(scores), np.int16)
     state = np.zeros((len(lengths), n_labels), np.float32)
     for t, n in enumerate(running):
         at = starts[:n] + t
@@ -150,40 +153,33 @@ def identify(documents: DataFrame, model: LanguageModel, keep: list[str] | None
     Repeated rows get equal results; only ``text`` and ``keep`` are read.
     """
     keep = keep or ["doc_id"]
-    spark = documents.sparkSession
-    shared = spark.sparkContext.broadcast(model)  # a fixed number of buckets for each language
+    return _identify(documents.select(*keep, F.col("text").alias("_text")), model, keep)
+
+
+def _identify(columns: DataFrame, model: LanguageModel, keep: list[str]) -> DataFrame:
+    """``identify`` for columns ``keep`` and ``_text``; without the latter, the text is in the struct ``keep[0]``."""
+    shared = columns.sparkSession.sparkContext.broadcast(model)  # a fixed number of buckets for each language
+    whole_rows = "_text" not in columns.columns
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        rows: dict[str, int] = {}
-        table = np.zeros((0, len(model.languages)), np.float32)
-        sizes = np.zeros(0, np.int64)
-        for batch in slices(batches, "_text"):
-            texts = [t.lower().split() if LETTER.search(t) else [] for t in strings(batch, "_text")]
-            if not model.languages:
-                texts = [[] for _ in texts]
-            if len(rows) > REMEMBERED:
-                rows, table, sizes = {}, table[:0], sizes[:0]
-            new = list(set().union(*texts).difference(rows))
-            if new:
-                rows.update(zip(new, range(len(rows), len(rows) + len(new))))
-                table = np.vstack([table, model.word_scores(new)])
-                sizes = np.append(sizes, [len(w) if LETTER.search(w) else 0 for w in new])
-            words = np.fromiter(map(rows.__getitem__, chain.from_iterable(texts)), np.int64)
-            lengths = np.array([len(t) for t in texts], np.int64)
+        n = len(model.languages)
+        words = WordScores(model.scores_and_lengths)
+        for batch in slices(beside_text(batches, keep[0]) if whole_rows else batches, "_text"):
+            texts = strings(batch, "_text")
+            places, lengths = words.number(t.lower().split() if n and LETTER.search(t) else [] for t in texts)
             predicted, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
-            if len(words):
-                labels = label_words(table[words], lengths)
-                n = len(model.languages)
+            if len(places):
+                found = words.rows[places]
+                labels = label_words(found[:, :n], lengths)
                 owner = np.repeat(np.arange(len(texts)), lengths)
-                letters = np.bincount(owner * n + labels, sizes[words], len(texts) * n).reshape(-1, n)
+                letters = np.bincount(owner * n + labels, found[:, n], len(texts) * n).reshape(-1, n)
                 total = letters.sum(1)
                 scores = np.where(total > 0, letters.max(1) / np.maximum(total, 1), 0.0)
                 best = letters.argmax(1)
                 predicted = [model.languages[b] if t else UNDETERMINED for b, t in zip(best, total)]
             yield with_columns(batch, keep, lang_pred=pa.array(predicted, pa.string()), score=scores)
 
-    columns = documents.select(*keep, F.col("text").alias("_text"))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in columns.schema if f.name != "_text")
     return columns.mapInArrow(predict, f"{schema}, lang_pred string, score double")
 
@@ -201,5 +197,5 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keep_identified(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """The documents whose language can be told, unchanged; texts without letters go."""
-    rows = documents.select(F.struct(*documents.columns).alias("_row"), "text")
-    return identify(rows, model, ["_row"]).where(F.col("lang_pred") != UNDETERMINED).select("_row.*")
+    rows = documents.select(F.struct(*documents.columns).alias("_row"))
+    return _identify(rows, model, ["_row"]).where(F.col("lang_pred") != UNDETERMINED).select("_row.*")

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +47,49 @@ def raw(batch: pa.RecordBatch, column: str) -> list[bytes]:
     return [t or b"" for t in batch.column(column).cast(pa.binary()).to_pylist()]
 
 
+class _Numbers(dict):
+    """A number for every word asked for, counting up from 0."""
+
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self)
+        return number
+
+
+class WordScores:
+    """A row of scores for every different word, computed once by ``score`` and kept for later texts.
+
+    Texts turn into numbers one at a time, so only one text's words exist as
+    strings.  Beyond ``remembered`` words, all are forgotten before the next texts.
+    """
+
+    def __init__(self, score: Callable[[list[str]], np.ndarray], remembered: int = 200_000):
+        self._score, self._remembered = score, remembered
+        self._numbers, self.rows = _Numbers(), None
+
+    def number(self, texts: Iterable[list[str]]) -> tuple[np.ndarray, np.ndarray]:
+        """The row in ``rows`` of every word, one text after the other, and how many words each text has."""
+        if len(self._numbers) > self._remembered:
+            self._numbers, self.rows = _Numbers(), None
+        known = len(self._numbers)
+        parts = [np.fromiter(map(self._numbers.__getitem__, words), np.int32, len(words)) for words in texts]
+        new = list(islice(self._numbers, known, None))
+        if new:
+            scores = self._score(new)
+            self.rows = scores if self.rows is None else np.vstack([self.rows, scores])
+        lengths = np.array([len(p) for p in parts], np.int64)
+        return np.concatenate([np.zeros(0, np.int32), *parts]), lengths
+
+
+def beside_text(batches: Iterable[pa.RecordBatch], row: str) -> Iterator[pa.RecordBatch]:
+    """Batches of whole rows in the struct ``row``, with its field ``text`` also as the column ``_text``.
+
+    The texts cross to Python once and are not copied.
+    """
+    for batch in batches:
+        rows = batch.column(row)
+        yield pa.RecordBatch.from_arrays([rows, pc.struct_field(rows, "text")], names=[row, "_text"])
+
+
 def with_columns(batch: pa.RecordBatch, keep: list[str], **columns) -> pa.RecordBatch:
     """``keep`` of the batch, then the given columns."""
     arrays = [batch.column(c) for c in keep]

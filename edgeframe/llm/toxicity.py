@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgeframe.llm.texts import bounded_sample, in_fold, slices, strings, with_columns
+from edgeframe.llm.texts import WordScores, beside_text, bounded_sample, in_fold, slices, strings, with_columns
 from edgeframe.tables import read_table
 
 ORDER = 7
@@ -30,7 +30,6 @@ ORDER = 7
 DISCOUNT = 0.9
 #: Signs around a word that are no part of it.
 AROUND = ".,;:!?\"'()[]{}<>*#$%&|-_/\\"
-REMEMBERED = 500_000
 THRESHOLD = 0.3
 
 
@@ -107,8 +106,6 @@ class ToxicityModel:
             self._shared.append(_Level(_tail(longer, order)))
             longer = np.unique(_tail(longer, order))
         self._weights = np.zeros(6)
-        self._remembered: dict[str, int] = {}
-        self._scores = np.zeros((0, 2))
 
     def word_scores(self, words: list[str]) -> np.ndarray:
         """Toxic minus ordinary log-likelihood per word, in total and per byte."""
@@ -121,25 +118,18 @@ class ToxicityModel:
         total = np.add.reduceat(ratio[place], starts)
         return np.stack([total, total / np.diff(np.append(starts, len(each)))], axis=1)
 
-    def features(self, texts: list[str]) -> np.ndarray:
+    def features(self, texts: list[str], words: WordScores) -> np.ndarray:
         """Per text: 1, its three highest word scores, the highest per byte, and the mean per word."""
-        words = [tokens(t) for t in texts]
-        if len(self._remembered) > REMEMBERED:
-            self._remembered, self._scores = {}, self._scores[:0]
-        new = list(set().union(*words).difference(self._remembered))
-        if new:
-            self._remembered.update(zip(new, range(len(self._scores), len(self._scores) + len(new))))
-            self._scores = np.vstack([self._scores, self.word_scores(new)])
-        places = np.fromiter(map(self._remembered.__getitem__, chain.from_iterable(words)), np.int64)
-        total, per_byte = self._scores[places].T if len(places) else np.zeros((2, 0))
+        places, lengths = words.number(map(tokens, texts))
+        total, per_byte = words.rows[places].T if len(places) else np.zeros((2, 0))
         found = np.zeros((len(texts), 6))
         found[:, 0] = 1
         end = 0
-        for row, own in zip(found, words):
-            at, end = end, end + len(own)
+        for row, own in zip(found, lengths):
+            at, end = end, end + own
             if own:
                 part = total[at:end]
-                best = np.sort(np.partition(part, -3)[-3:] if len(own) > 3 else part)[::-1]
+                best = np.sort(np.partition(part, -3)[-3:] if own > 3 else part)[::-1]
                 row[1 : 1 + len(best)] = np.maximum(best, 0)
                 row[4] = max(per_byte[at:end].max(), 0)
                 row[5] = part.mean()
@@ -147,8 +137,8 @@ class ToxicityModel:
 
     def calibrate(self, texts: list[str], toxic: list[int], steps: int = 30) -> "ToxicityModel":
         """Fit the logistic weights by Newton's method with a small penalty."""
-        parts = [self.features(texts[k : k + 100]) for k in range(0, len(texts), 100)]
-        self._remembered, self._scores = {}, self._scores[:0]  # tasks get the model without them
+        words = WordScores(self.word_scores)
+        parts = [self.features(texts[k : k + 100], words) for k in range(0, len(texts), 100)]
         if parts:
             x, y = np.concatenate(parts), np.array(toxic, float)
             for _ in range(steps):
@@ -158,8 +148,8 @@ class ToxicityModel:
                 self._weights = self._weights - np.linalg.solve(curve, slope)
         return self
 
-    def score(self, texts: list[str]) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.features(texts) @ self._weights, -30, 30)))
+    def score(self, texts: list[str], words: WordScores) -> np.ndarray:
+        return 1 / (1 + np.exp(-np.clip(self.features(texts, words) @ self._weights, -30, 30)))
 
 
 def train(documents: DataFrame, labels: DataFrame, usable: Column, most_toxic: int = 1500, most_ordinary: int = 3000) -> ToxicityModel:
@@ -193,15 +183,21 @@ def score_documents(documents: DataFrame, model: ToxicityModel, keep: list[str],
     gets the score of a text without any toxic word.  Repeated rows score
     alike; a score equal to the threshold counts as toxic.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)  # bounded by the training sample
+    return _score(documents.select(*keep, F.col("text").alias("_text")), model, keep, threshold)
+
+
+def _score(columns: DataFrame, model: ToxicityModel, keep: list[str], threshold: float) -> DataFrame:
+    """``score_documents`` for columns ``keep`` and ``_text``; without the latter, the text is in the struct ``keep[0]``."""
+    shared = columns.sparkSession.sparkContext.broadcast(model)  # bounded by the training sample
+    whole_rows = "_text" not in columns.columns
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        for batch in slices(batches, "_text"):
-            scores = model.score(strings(batch, "_text"))
+        words = WordScores(model.word_scores)
+        for batch in slices(beside_text(batches, keep[0]) if whole_rows else batches, "_text"):
+            scores = model.score(strings(batch, "_text"), words)
             yield with_columns(batch, keep, score=scores, predicted=(scores >= threshold).astype(np.int32))
 
-    columns = documents.select(*keep, F.col("text").alias("_text"))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in columns.schema if f.name != "_text")
     return columns.mapInArrow(score, f"{schema}, score double, predicted int")
 
@@ -216,6 +212,5 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keep_ordinary(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """The documents not predicted to be toxic, unchanged."""
-    names = documents.columns
-    aliased = documents.select(F.struct(*names).alias("_row"), "text")
-    return score_documents(aliased, model, ["_row"]).where(F.col("predicted") == 0).select("_row.*")
+    rows = documents.select(F.struct(*documents.columns).alias("_row"))
+    return _score(rows, model, ["_row"], THRESHOLD).where(F.col("predicted") == 0).select("_row.*")
