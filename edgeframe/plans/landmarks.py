@@ -1,12 +1,12 @@
 """Hop counts from every vertex to each landmark (breadth-first search against edge direction).
 
 All landmarks are searched at once on (vertex, landmark) rows.  Round r
-writes only the pairs first reached in that round (the frontier); everything
-reached so far is the union of the stored frontiers, so no round rewrites the
-growing visited set.  The frontier meets the edges on ``dst`` (landmarks are
-often the most linked-to vertices): broadcast while its exact size is small,
-else a join against the pairs, which were salted once for hot targets and
-stored bucketed by (dst, _salt), so only the frontier moves.
+writes only the pairs first reached in that round (the frontier) with their hop
+count; everything reached so far is one scan of the stored frontiers, so no
+round rewrites the growing visited set and the result's plan does not grow with
+the rounds.  The frontier meets the edges on ``dst`` (landmarks are often the
+most linked-to vertices) in a join against the pairs, which were salted once for
+hot targets and stored bucketed by (dst, _salt), so only the frontier moves.
 """
 
 from __future__ import annotations
@@ -44,7 +44,7 @@ def landmark_hops(
 
     def initial():
         start = graph.vertices.where(F.col("id").isin(*marks)) if marks else graph.vertices.limit(0)
-        return {"frontier": start.select("id", F.col("id").alias("landmark"))}
+        return {"frontier": start.select("id", F.col("id").alias("landmark"), F.lit(0).alias("hops"))}
 
     def step(r, frames, figures):
         frontier = frames["frontier"].select(F.col("id").alias("dst"), "landmark")
@@ -53,16 +53,12 @@ def landmark_hops(
         reached = reached.select("src", F.explode("_ls").alias("landmark"))
         candidates = reached.select(F.col("src").alias("id"), "landmark").distinct()
         visited = spark.read.parquet(*store.paths(r - 1, "frontier"))
-        return {"frontier": candidates.join(visited, ["id", "landmark"], "left_anti")}
+        new = candidates.join(visited, ["id", "landmark"], "left_anti")
+        return {"frontier": new.withColumn("hops", F.lit(r))}
 
     observe = {"frontier": [F.count(F.lit(1)).alias("frontier")]}
     result = run_rounds(store, initial, step, lambda r, f: f["frontier"] == 0, max_rounds, observe)
-    frontiers = [
-        spark.read.parquet(p).withColumn("hops", F.lit(i).cast("int")) for i, p in enumerate(store.paths(result.rounds, "frontier"))
-    ]
-    hops = frontiers[0]
-    for f in frontiers[1:]:
-        hops = hops.unionByName(f)
+    hops = spark.read.parquet(*store.paths(result.rounds, "frontier")).select("id", "landmark", "hops")
     return RoundResult({"hops": hops}, result.rounds, result.figures)
 
 

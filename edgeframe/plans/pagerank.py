@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeframe.graph import Graph
-from edgeframe.operators.skew import hot_keys, salt_count, salt_keys, salt_rows
+from edgeframe.operators.skew import hot_keys, salt_count, salt_keys, salt_rows, salted_join
 from edgeframe.plans.propagate import VertexProgram, propagate
 from edgeframe.plans.rounds import RoundResult, RoundStore, run_rounds
 
@@ -29,7 +29,7 @@ def edge_shares(edges: DataFrame) -> DataFrame:
     """(src, dst, share): each distinct pair once, weighted by its share of the source's edges."""
     pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("_m"))
     out = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_out"))
-    return pairs.join(out, "src", "inner").select("src", "dst", (F.col("_m") / F.col("_out")).alias("share"))
+    return salted_join(pairs, out, "src").select("src", "dst", (F.col("_m") / F.col("_out")).alias("share"))
 
 
 def _iterate(
