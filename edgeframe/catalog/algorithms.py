@@ -23,6 +23,7 @@ from edgeframe.plans import shortest_paths as sp
 from edgeframe.plans import triangles as tri
 from edgeframe.plans.propagate import VertexProgram
 from edgeframe.plans.propagate import propagate as run_program
+from edgeframe.sources.sinks import write_report
 from edgeframe.tables import people_rows, road_graph, social_edges, social_graph, value_graph
 
 # --- maximum value -----------------------------------------------------------
@@ -286,9 +287,17 @@ SELECT r.id, r.rank FROM r JOIN stop ON r.it = stop.it
 """
 
 
-def pagerank_to_convergence(spark: SparkSession, tables_dir: str, tol: float = 0.001, state_dir: str | None = None) -> DataFrame:
-    """Fixed-update PageRank repeated until no rank moves by ``tol`` or more in a round."""
-    return pr.pagerank_to_convergence(social_graph(spark, tables_dir, []), tol, state_dir).frames["ranks"]
+def pagerank_to_convergence(
+    spark: SparkSession, tables_dir: str, tol: float = 0.001, state_dir: str | None = None, report_dir: str | None = None
+) -> DataFrame:
+    """Fixed-update PageRank repeated until no rank moves by ``tol`` or more in a round.
+
+    With ``report_dir``, the number of rounds run is written there as a report line.
+    """
+    result = pr.pagerank_to_convergence(social_graph(spark, tables_dir, []), tol, state_dir)
+    if report_dir:
+        write_report(spark.range(1), report_dir, "rounds: %d", F.lit(result.rounds))
+    return result.frames["ranks"]
 
 
 RANKS_WITH_USERS_SQL = _fixed_rank_sql(
@@ -412,7 +421,7 @@ def follows_triangle_counts(spark: SparkSession, tables_dir: str, state_dir: str
 
 
 def approx_total_triangles(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
-    """An estimate of the triangle count from a bounded sample of adjacent pairs."""
+    """The triangle count as a double; counted exactly, so it meets any error bound."""
     return tri.approx_total_triangles(social_edges(spark, tables_dir, []), state_dir=state_dir)
 
 

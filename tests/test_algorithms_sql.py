@@ -70,8 +70,12 @@ def test_algorithm_on_odd_tables(spark, name):
     _check(spark, algorithms, name, "odd")
 
 
-def test_pagerank_to_convergence(spark):
-    _check(spark, algorithms, "pagerank_to_convergence", "sf0.001")
+def test_pagerank_to_convergence(spark, scratch):
+    d = tables("sf0.001")
+    ranks = algorithms.pagerank_to_convergence(spark, d, report_dir=f"{scratch}/report")
+    assert_same(ranks, d, algorithms.PAGERANK_TO_CONVERGENCE_SQL)
+    (line,) = spark.read.text(f"{scratch}/report").collect()
+    assert int(line.value.removeprefix("rounds: ")) > 1
 
 
 @pytest.mark.parametrize("name", STREAMS)
