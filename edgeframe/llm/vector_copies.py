@@ -2,8 +2,10 @@
 
 Each pass gives every vector the signs of many random projections as one long
 hash and sorts all vectors by it.  Similar vectors share long beginnings, so they
-stand close together in most passes; each vector is compared with a bounded
+stand close together in some passes; each vector is compared with a bounded
 window of those before it.  Pairs that reach the cosine are united across passes.
+The more vectors there are, the more stand between two similar ones, so the number
+of passes grows with the table and a pair is found as surely at every size.
 
 Windows find the groups but not every pair in a large one.  The links inside each
 group are therefore counted exactly afterwards, block against block, so no task
@@ -13,6 +15,7 @@ as one vector with a number of copies.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,11 +31,14 @@ from edgeframe.session import shuffle_partitions
 from edgeframe.tables import read_table
 
 COSINE = 0.9
-PASSES = 12
+#: Of the pairs that just reach the cosine and stand alone among evenly spread vectors, the share to be found.
+RECALL = 0.99
 WINDOW = 32
 HASH_BITS = 63
 BLOCK = 1000
 SEED = 23
+SORTED = ["size", "pass", "code", "node", "vector"]
+SORTED_SCHEMA = "size long, pass long, code long, node long, vector array<double>"
 
 
 def _unit(vectors: list) -> np.ndarray:
@@ -41,28 +47,50 @@ def _unit(vectors: list) -> np.ndarray:
     return values / np.linalg.norm(values, axis=1, keepdims=True)
 
 
-def _hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each vector once per pass with its hash."""
-    for batch in batches:
-        sizes = np.array([len(v) for v in batch.column("vector").to_pylist()])
-        for size in np.unique(sizes):
-            part = batch.take(pa.array(np.flatnonzero(sizes == size)))
-            unit = _unit(part.column("vector").to_pylist())
-            for number in range(PASSES):
-                planes = np.random.default_rng((SEED, number, int(size))).normal(size=(int(size), HASH_BITS))
-                code = (unit @ planes > 0) @ (1 << np.arange(HASH_BITS, dtype=np.int64))
-                n = len(part)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(n, size)), pa.array(np.full(n, number)), pa.array(code), *part.columns],
-                    ["size", "pass", "code", "node", "vector"],
-                )
+def passes_for(vectors: int, cosine: float) -> int:
+    """Passes that find a pair at ``cosine`` among so many vectors with a chance of RECALL.
+
+    A window spans the vectors that share their first log2(vectors / WINDOW) signs.
+    Two vectors share a sign with a chance of 1 less their angle's share of a half turn.
+    """
+    same = 1 - math.acos(max(-1.0, min(1.0, cosine))) / math.pi
+    together = same ** max(0.0, math.log2(max(1, vectors) / WINDOW))
+    if together >= RECALL:
+        return 1
+    return math.ceil(math.log(1 - RECALL) / math.log1p(-together)) if together > 0 else vectors
+
+
+def _hashes(passes: int):
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each vector once per pass with its hash."""
+        for batch in batches:
+            sizes = np.array([len(v) for v in batch.column("vector").to_pylist()])
+            for size in np.unique(sizes):
+                part = batch.take(pa.array(np.flatnonzero(sizes == size)))
+                unit = _unit(part.column("vector").to_pylist())
+                for number in range(passes):
+                    planes = np.random.default_rng((SEED, number, int(size))).normal(size=(int(size), HASH_BITS))
+                    code = (unit @ planes > 0) @ (1 << np.arange(HASH_BITS, dtype=np.int64))
+                    n = len(part)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(n, size)), pa.array(np.full(n, number)), pa.array(code), *part.columns], SORTED
+                    )
+
+    return hashed
 
 
 def _united(cosine: float):
     def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """(src, dst) that join what reaches ``cosine`` within the window; rows come sorted."""
-        before = None
+        """(src, dst) that join what reaches ``cosine`` within the window; rows come sorted.
+
+        The first and last WINDOW rows follow as they came, without src and dst:
+        their neighbours may be in the ranges before and after.
+        """
+        before, first, seen = None, [], 0
         for batch in batches:
+            if seen < WINDOW:
+                first.append(batch.slice(0, WINDOW - seen))
+            seen += len(batch)
             rows = batch if before is None else pa.concat_batches([before, batch])
             before = rows.slice(max(0, len(rows) - WINDOW))
             nodes = rows.column("node").to_numpy()
@@ -82,7 +110,11 @@ def _united(cosine: float):
                     for a, b in zip(nodes[own[near + back]].tolist(), nodes[own[near]].tolist()):
                         root[find(a)] = find(b)
             found = [(v, find(v)) for v in root if find(v) != v]
-            yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], ["src", "dst"])
+            ends = [pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)]
+            yield pa.RecordBatch.from_arrays([*ends, *(pa.nulls(len(found), t) for t in batch.schema.types)], ["src", "dst", *SORTED])
+        last = [before.slice(max(0, len(before) - (seen - WINDOW)))] if seen > WINDOW else []
+        for rows in [*first, *last]:
+            yield pa.RecordBatch.from_arrays([*[pa.nulls(len(rows), pa.int64())] * 2, *rows.columns], ["src", "dst", *SORTED])
 
     return unite
 
@@ -118,11 +150,16 @@ def group_vectors(rows: DataFrame, cosine: float = COSINE) -> DataFrame:
     kinds = rows.where(sound).groupBy("vector").agg(F.min("vec_id").alias("first"), F.count(F.lit(1)).alias("copies"))
     kinds = stored(kinds.withColumn("node", F.monotonically_increasing_id()), "vectors")
 
-    schema = "size long, pass long, code long, node long, vector array<double>"
-    order = ["size", "pass", "code", "node"]
+    order = SORTED[:-1]
     ranges = shuffle_partitions(rows.sparkSession)
-    passes = kinds.select("node", "vector").mapInArrow(_hashes, schema).repartitionByRange(ranges, *order)
-    pairs = passes.sortWithinPartitions(*order).mapInArrow(_united(cosine), "src long, dst long")
+    hashed = kinds.select("node", "vector").mapInArrow(_hashes(passes_for(kinds.count(), cosine)), SORTED_SCHEMA)
+    united = f"src long, dst long, {SORTED_SCHEMA}"
+    within = hashed.repartitionByRange(ranges, *order).sortWithinPartitions(*order).mapInArrow(_united(cosine), united)
+    within = stored(within, "vector-windows")
+    # In one task: 2 * WINDOW rows for each range, however many vectors there are.
+    borders = within.where(F.col("src").isNull()).select(*SORTED).repartition(1).sortWithinPartitions(*order)
+    across = borders.mapInArrow(_united(cosine), united)
+    pairs = within.unionByName(across).where(F.col("src").isNotNull()).select("src", "dst")
     pairs = stored(pairs.distinct(), "vector-pairs")
     ends = pairs.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
     groups = connected_components(Graph(ends, pairs)).frames["components"].withColumnRenamed("id", "node")

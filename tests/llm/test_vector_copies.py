@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 
 from edgeframe.llm import vector_copies
 
@@ -45,6 +46,31 @@ def test_groups_equal_brute_force(spark, monkeypatch):
     assert all(got[i][0] <= expected[i][0] for i in got)
 
 
+def lone_pairs(n, rng):
+    """``n`` vectors in random directions, and for each of the first 200 one at a cosine just above 0.9."""
+    base = rng.normal(size=(n, 32))
+    base /= np.linalg.norm(base, axis=1, keepdims=True)
+    aside = rng.normal(size=(200, 32))
+    aside -= (aside * base[:200]).sum(1, keepdims=True) * base[:200]
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    return np.concatenate([base, 0.901 * base[:200] + (1 - 0.901**2) ** 0.5 * aside])
+
+
+def test_lone_pairs_are_found_in_a_large_table(spark):
+    vectors = lone_pairs(60_000, np.random.default_rng(8))
+    frame = spark.createDataFrame(pa.table({"vec_id": np.arange(len(vectors)), "embedding": vectors.tolist()}))
+    got = {r.vec_id: r.component_id for r in vector_copies.group_vectors(frame).where("vec_id >= 60000").collect()}
+    assert np.mean([got[60_000 + k] == k for k in range(200)]) >= 0.97
+
+
+def test_neighbours_in_different_ranges_are_compared(spark, monkeypatch):
+    monkeypatch.setattr(vector_copies, "passes_for", lambda vectors, cosine: 1)
+    # A single pass over few vectors, all in one chain: every range has fewer rows than a window.
+    angles = np.arange(24) * 0.2
+    frame = spark.createDataFrame([(k, [float(np.cos(a)), float(np.sin(a))]) for k, a in enumerate(angles)], "vec_id long, embedding array<double>")
+    assert {r.component_id for r in vector_copies.group_vectors(frame).collect()} == {0}
+
+
 def test_odd_rows(spark):
     assert vector_copies.group_vectors(spark.createDataFrame([], SCHEMA)).collect() == []
     rows = [(None, [1.0, 2.0], "", ""), (5, [1.0, 2.0], "", ""), (5, [1.0, 2.0], "", ""), (6, [2.0, 1.0], "", "")]
