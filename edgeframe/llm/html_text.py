@@ -4,7 +4,8 @@ A page is read as a sequence of words and tags.  Tags score negative.  Words
 score by the containers they stand in: positive in those that hold articles,
 negative in menus, adverts and the like.  One linear scan finds the contiguous
 run with the highest sum; its text, without any containers of the negative kind,
-is the article.
+is the article.  An advert or other box inside a container that holds an article
+counts nothing, however long: its text goes, and the article goes on after it.
 
 The weights are learned from pages that mark their article themselves (with
 ``article`` or ``main``): a tag or container weighs the logarithm of how much
@@ -53,8 +54,10 @@ NEVER_NAMED = re.compile(
     r"newsletter|notices?|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar)(?:$|[-_])",
     re.I,
 )
-#: Of a word outside articles; one advert inside an article does not end it.
+#: Of a word outside articles.
 OUTSIDE = -1.0
+#: From this weight on, about 20 words of articles to one other, a container holds articles.
+HOLDS_ARTICLE = 3.0
 #: Of a tag.
 TAG = -0.2
 
@@ -99,12 +102,16 @@ def learn_weights(pages: list[str]) -> dict[str, float]:
 
 
 def _word_weight(keys: list[str], weights: dict[str, float]) -> float:
-    """1 where articles stand; below 0 if any container speaks against it."""
-    for key in keys:
+    """1 where articles stand; below 0 if any container speaks against it, or 0 if that one is inside an article's."""
+    inside = around = False
+    for key in keys:  # from the outermost container in
         name = key.partition(".")[2]
-        if key in NEVER or (name and NEVER_NAMED.search(name)):
-            return OUTSIDE
-    return OUTSIDE if any(weights.get(k, 0.0) < -1 for k in keys) else 1.0
+        if not name:
+            around = inside
+        if key in NEVER or (name and NEVER_NAMED.search(name)) or weights.get(key, 0.0) < -1:
+            return 0.0 if around else OUTSIDE
+        inside = inside or key in ARTICLE or weights.get(key, 0.0) >= HOLDS_ARTICLE
+    return 1.0
 
 
 def main_text(page: str, weights: dict[str, float]) -> str:
@@ -122,7 +129,8 @@ def main_text(page: str, weights: dict[str, float]) -> str:
             parts.append(" ")
         elif tag and tag not in INLINE:
             joined = " ".join(html.unescape("".join(parts)).split())
-            blocks.append((joined if weight > 0 else "", weight * (joined.count(" ") + 1 if joined else 0) + TAG * tags))
+            score = weight * (joined.count(" ") + 1 if joined else 0) + TAG * tags if weight else 0.0
+            blocks.append((joined if weight > 0 else "", score))
             parts, tags = [], 0
     best, best_range, total, begin = 0.0, (0, 0), 0.0, 0
     for k, (_, score) in enumerate(blocks):

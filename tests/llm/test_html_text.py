@@ -25,6 +25,15 @@ def test_weights_from_marked_pages():
     assert main_text(page.replace("article", "div"), weights) == "text of it"
 
 
+def test_long_boxes_inside_an_article_do_not_cut_it():
+    links = "<ul>" + "<li><a href='#x'>a part of it</a></li>" * 80 + "</ul>"
+    body = f"<p>A short lead</p><nav>{links}</nav><p>{'text ' * 300}</p><aside>{'aside ' * 60}</aside><p>A short end</p>"
+    text = "\n".join(["A short lead", ("text " * 300).strip(), "A short end"])
+    assert main_text(f"<body><article>{body}</article><aside>{'more ' * 50}</aside><p>Imprint</p></body>", {}) == text
+    weights = learn_weights(["<article><div class='story'>some text of it</div></article>"] * 50)
+    assert main_text(f"<body><div class='story'>{body}</div></body>", weights) == text
+
+
 def test_stored_pages_equal_their_marked_articles(spark):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     got = {r.page_id: r for r in page_texts(spark, tables).collect()}
