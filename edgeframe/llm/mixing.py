@@ -4,7 +4,8 @@ The words of each source, document after document, form one stream that is cut
 into blocks of a fixed number of words.  The mix is a list of output shards.
 How many slots of a shard each source gets is drawn from a multinomial
 distribution around its target share; only the fractional parts are left to
-chance, so the totals stay near the targets.  The k-th slot of a source takes
+chance.  What a source then has too few or too many over all shards is evened out
+in pseudorandom shards, so its total is exact however small it is.  The k-th slot of a source takes
 the k-th block of a pseudorandom permutation of its blocks, a new permutation
 for every pass over the source.  Slots and blocks meet in a join on (source,
 block), which is even however large a source is.
@@ -118,7 +119,35 @@ def draw_slots(spark: SparkSession, slots: list[int], blocks: list[int], shard_s
                         ["shard", "k", "block"],
                     )
 
-    drawn = spark.range(shards).mapInArrow(draw, "shard long, k long, n long")
+    schema = "shard long, k long, n long"
+    drawn = spark.range(shards).mapInArrow(draw, schema)
+    totals = np.zeros(len(slots), np.int64)
+    for row in drawn.groupBy("k").agg(F.sum("n").alias("n")).collect():  # one number for each source
+        totals[row["k"]] = row["n"]
+    missing = np.array(slots, np.int64) - totals
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shard = batch.column("id").to_numpy()
+            for k in np.flatnonzero(missing > 0).tolist():
+                each, more = divmod(int(missing[k]), shards)
+                n = each + (permuted(shard, shards, (SEED, k, MOST_PASSES)) < more)
+                at = np.flatnonzero(n)
+                yield pa.RecordBatch.from_arrays([pa.array(shard[at]), pa.array(np.full(len(at), k)), pa.array(n[at])], ["shard", "k", "n"])
+
+    def trim(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Take a source's surplus from its slots at even distances, ``upto`` being their running number."""
+        for batch in batches:
+            k, n, upto = (batch.column(c).to_numpy() for c in ("k", "n", "upto"))
+            surplus, total = np.maximum(-missing[k], 0), np.maximum(totals[k], 1)
+            n = n - (upto * surplus // total - (upto - n) * surplus // total)
+            yield pa.RecordBatch.from_arrays([batch.column("shard"), batch.column("k"), pa.array(n)], ["shard", "k", "n"])
+
+    if (missing > 0).any():
+        drawn = drawn.unionByName(spark.range(shards).mapInArrow(fill, schema)).groupBy("shard", "k").agg(F.sum("n").alias("n"))
+    if (missing < 0).any():
+        mixed = Window.partitionBy("k").orderBy(F.xxhash64("k", "shard"), "shard").rowsBetween(Window.unboundedPreceding, 0)
+        drawn = drawn.withColumn("upto", F.sum("n").over(mixed)).mapInArrow(trim, schema).where("n > 0")
     earlier = Window.partitionBy("k").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     numbered = drawn.withColumn("first", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
     return numbered.mapInArrow(permute, "shard long, k long, block long")

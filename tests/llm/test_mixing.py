@@ -50,6 +50,16 @@ def test_mix_meets_targets_word_for_word(spark):
     assert sorted(map(str, mixed.collect())) == sorted(map(str, mixing.mix_documents(documents, block_words=32).collect()))
 
 
+def test_every_source_gets_its_slots_over_many_shards(spark):
+    for slots in ([12_000, 48], [12_060, 48], [11_990, 30, 3, 0, 1]):
+        drawn = mixing.draw_slots(spark, slots, [max(1, n) for n in slots], shard_slots=100)
+        got = {r.k: (r.n, r.kinds, r.shards) for r in drawn.groupBy("k").agg(
+            F.count("*").alias("n"), F.countDistinct("block").alias("kinds"), F.countDistinct("shard").alias("shards")
+        ).collect()}
+        assert {k: v[:2] for k, v in got.items()} == {k: (n, n) for k, n in enumerate(slots) if n}
+        assert got[1][2] > slots[1] / 2  # spread over the shards
+
+
 def test_stored_documents(spark, tmp_path):
     corpus(spark, {"a": 50, "b": 50, "c": 50}).write.parquet(f"{tmp_path}/documents.parquet")
     rows = mixing.document_mix(spark, str(tmp_path)).collect()
