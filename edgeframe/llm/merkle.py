@@ -1,7 +1,9 @@
 """Document fingerprints as Merkle trees over paragraphs and sections.
 
 A text is cut into paragraphs at line ends and, so that a long line is no single
-leaf, after every punctuation mark.  A paragraph whose hash falls into
+leaf, after every punctuation mark.  What is still long is cut after words that
+their hash chooses, or after such characters where no white space parts words, so an
+edit moves no cut but those beside it.  A paragraph whose hash falls into
 one eighth of all values ends a section; an edit therefore moves no section
 border but its own.  Sections are hashed from their paragraphs, the root from
 its sections, so equal roots mean equal texts.  A fingerprint is the root and
@@ -19,13 +21,31 @@ from pyspark.sql.window import Window
 
 from edgeframe.tables import read_table
 
-#: After a line end, or after white space that follows a punctuation mark or another sign.
-BORDER = r"(?<=\n)|(?<=[^\p{L}\p{M}\p{N}\s][ \t])"
+#: After a line end, after white space that follows a punctuation mark or another sign, or after a full-width mark.
+BORDER = r"(?<=\n)|(?<=[^\p{L}\p{M}\p{N}\s][ \t])|(?<=[\u3001\u3002\uff01\uff0c\uff0e\uff1a\uff1b\uff1f\uff61])"
+#: Longer pieces, in characters, are cut further.
+LONG = 100
+#: After white space, and after every character that 23 others precede without any.
+WORD_BORDER = r"(?<=\s)|(?<=\S{24})"
+#: Of the words in a long piece, one in so many ends a paragraph.
+WORDS = 8
+CUT = "\0"
+
+
+def _pieces(text: Column) -> Column:
+    """A text's paragraphs.  In long ones a CUT stands after each chosen word, and two for each that was there."""
+
+    def cut(piece: Column) -> Column:
+        words = F.split(F.replace(piece, F.lit(CUT), F.lit(CUT * 2)), WORD_BORDER)
+        marked = F.transform(words, lambda w: F.when(F.pmod(F.xxhash64(w), F.lit(WORDS)) == 0, F.concat(w, F.lit(CUT))).otherwise(w))
+        return F.split(F.array_join(marked, ""), r"(?<=\x00)")
+
+    return F.flatten(F.transform(F.split(text, BORDER), lambda p: F.when(F.length(p) > LONG, cut(p)).otherwise(F.array(p))))
 
 
 def paragraph_hashes(text: Column) -> Column:
     """64-bit hashes of a text's paragraphs as 16 hex digits; those that end a section have a slash after them."""
-    digits = F.transform(F.split(text, BORDER), lambda p: F.lower(F.lpad(F.hex(F.xxhash64(p)), 16, "0")))
+    digits = F.transform(_pieces(text), lambda p: F.lower(F.lpad(F.hex(F.xxhash64(p)), 16, "0")))
     return F.transform(digits, lambda d: F.when(F.right(d, F.lit(1)).isin("0", "8"), F.concat(d, F.lit("/"))).otherwise(d))
 
 

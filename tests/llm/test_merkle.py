@@ -1,5 +1,6 @@
 import hashlib
 import os
+import random
 
 from edgeframe.llm.merkle import compare_with_edits
 
@@ -48,6 +49,20 @@ def test_an_edit_changes_only_its_branches(spark):
     assert len(set(one[1].split("/")) ^ set(other[1].split("/"))) <= 4
 
 
+def test_texts_without_punctuation_have_several_leaves(spark):
+    rng = random.Random(6)
+
+    def made(letters, length, between):
+        return between.join("".join(rng.choices(letters, k=rng.randint(3, 9))) for _ in range(length))
+
+    latin, cyrillic, han = "abcdefghijklmnopqrstuvwxyz", [chr(c) for c in range(0x430, 0x450)], [chr(c) for c in range(0x4E00, 0x5200)]
+    for letters, between in ((latin, " "), (cyrillic, " "), (han, ""), (han, "\u3002"), (latin, "")):
+        rows = [(k, made(letters, 400, between), "") for k in range(4)]
+        for r in compare_with_edits(spark.createDataFrame(rows, SCHEMA)).collect():
+            assert 0.5 < r.near_edited < 0.8
+            assert r.near_next < 0.2
+
+
 def test_odd_rows(spark):
     texts = [(10**12, "é漢\U0001f600 one, two. three"), (7, ""), (5, "x" * 100_000), (-3, "a b c"), (None, "last one")]
     rows = [(i, t or None, "clash") for i, t in texts]
