@@ -38,6 +38,25 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
 
+class _Adam:
+    """Running means of gradients and of their squares, which set the size of each parameter's steps."""
+
+    def __init__(self, parameters: dict[str, np.ndarray]):
+        self.mean = {k: np.zeros_like(v) for k, v in parameters.items()}
+        self.square = {k: np.zeros_like(v) for k, v in parameters.items()}
+        self.n = 0
+
+    def step(self, parameters: dict[str, np.ndarray], g: dict[str, np.ndarray], streams: int, rate: float) -> None:
+        self.n += 1
+        size = np.sqrt(sum(float((v**2).sum()) for v in g.values())) / streams
+        for k, v in g.items():
+            v /= streams * max(1.0, size)
+            self.mean[k] += 0.1 * (v - self.mean[k])
+            self.square[k] += 0.001 * (v**2 - self.square[k])
+            pace = rate / (1 - 0.9**self.n)
+            parameters[k] -= pace * self.mean[k] / (np.sqrt(self.square[k] / (1 - 0.999**self.n)) + 1e-8)
+
+
 class RecurrentModel:
     """Token numbers: frequent words from 0 on in order of frequency, then one number for each class of rare words."""
 
@@ -130,26 +149,37 @@ class RecurrentModel:
         counts = np.bincount(self.class_of(tokens), minlength=CLASSES) + 1
         self.p["class_bias"][:] = np.log(counts / counts.sum())
         self.p["class_bias"][self._empty] = -1e9
+        adam, total = _Adam(self.p), epochs * -(-steps // window)
+        for _ in range(epochs):
+            self._read(tokens, end, streams, window, adam, lambda n: rate * (1 - 0.9 * n / total))
+        return self
+
+    def refine(self, tokens: np.ndarray, end: int, adam: _Adam, rate: float, window: int = 16) -> None:
+        """Learn on from more documents, each read once; ``adam`` goes from call to call."""
+        streams = min(256, max(1, len(tokens) // 256))  # many at a time cost less, but each needs some length
+        self._read(tokens, end, streams, window, adam, lambda n: rate)
+
+    def _read(self, tokens: np.ndarray, end: int, streams: int, window: int, adam: _Adam, rate) -> None:
+        steps = len(tokens) // streams
         text = np.concatenate([[end], tokens[: steps * streams]])
         inputs = text[:-1].reshape(streams, steps).T
         targets = text[1:].reshape(streams, steps).T
-        mean = {k: np.zeros_like(v) for k, v in self.p.items()}
-        square = {k: np.zeros_like(v) for k, v in self.p.items()}
-        n, total = 0, epochs * -(-steps // window)
-        for _ in range(epochs):
-            state = np.zeros((streams, HIDDEN), np.float32)
-            for t in range(0, steps, window):
-                state = np.where((inputs[t] == end)[:, None], 0, state).astype(np.float32)
-                g, state = self._gradient(inputs[t : t + window], targets[t : t + window], state)
-                n += 1
-                size = np.sqrt(sum(float((v**2).sum()) for v in g.values())) / streams
-                for k, v in g.items():
-                    v /= streams * max(1.0, size)
-                    mean[k] += 0.1 * (v - mean[k])
-                    square[k] += 0.001 * (v**2 - square[k])
-                    pace = rate * (1 - 0.9 * n / total) / (1 - 0.9**n)
-                    self.p[k] -= pace * mean[k] / (np.sqrt(square[k] / (1 - 0.999**n)) + 1e-8)
-        return self
+        state = np.zeros((streams, HIDDEN), np.float32)
+        for t in range(0, steps, window):
+            state = np.where((inputs[t] == end)[:, None], 0, state).astype(np.float32)
+            g, state = self._gradient(inputs[t : t + window], targets[t : t + window], state)
+            adam.step(self.p, g, streams, rate(adam.n + 1))
+
+    def optimizer(self) -> _Adam:
+        return _Adam(self.p)
+
+    def weights(self) -> np.ndarray:
+        """All parameters in one row."""
+        return np.concatenate([v.reshape(-1) for v in self.p.values()])
+
+    def set_weights(self, row: np.ndarray) -> None:
+        ends = np.cumsum([v.size for v in self.p.values()])[:-1]
+        self.p = {k: part.reshape(v.shape).astype(np.float32) for (k, v), part in zip(self.p.items(), np.split(row, ends))}
 
     def score(self, documents: list[np.ndarray], end: int, most: int = 100_000) -> np.ndarray:
         """Log-likelihood of each document, every one starting after an ``end``.

@@ -5,14 +5,20 @@ bounded table that each task holds; all others are counted by a join, so the
 vocabulary may grow with the corpus.  The recurrent model predicts each word's
 class, and frequent words within their class; a rare word's share of its class is
 its share of the counts, with one count left for words never seen.
+
+The recurrent weights start from a small sample and then learn from every training
+document where it is: each task reads its own documents, and the tasks' weights are
+averaged by their numbers of documents, a few times over the corpus.
 """
 
 from __future__ import annotations
 
+import copy
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +29,13 @@ from edgeframe.tables import read_table
 
 #: Words whose counts every task holds; the counts of others are joined.
 HELD_WORDS = 100_000
+#: Documents that the recurrent weights start from; averaging needs a common start.
 SAMPLE_DOCUMENTS = 1500
+#: Weights are averaged so many times, each time after another part of the training documents.
+ROUNDS = 3
+RATE = 0.01
+#: Pieces that the weights are averaged in.
+PIECES = 64
 #: Long documents run on alone after short ones have ended, so a task takes many at a time.
 SLICE_BYTES = 32 << 20
 
@@ -98,14 +110,50 @@ def _prepare(training: DataFrame, counts: DataFrame) -> _Scorer:
     texts = [(r["text"] or "").encode() for r in bounded_sample(training, "doc_id", SAMPLE_DOCUMENTS).select("text").collect()]
     if texts:
         scorer.model.fit(np.concatenate(scorer.read(texts)[0]), end=0)
+        _learn_from_all(training, scorer)
     return scorer
 
 
+def _average(rows: pd.DataFrame) -> pd.DataFrame:
+    """One piece of the weights of all tasks, averaged by documents."""
+    total = sum(n * np.frombuffer(w, np.float32).astype(np.float64) for n, w in zip(rows["documents"], rows["weights"]))
+    mean = (total / rows["documents"].sum()).astype(np.float32)
+    return pd.DataFrame({"piece": rows["piece"].iloc[:1], "documents": [rows["documents"].sum()], "weights": [mean.tobytes()]})
+
+
+def _learn_from_all(training: DataFrame, scorer: _Scorer) -> None:
+    """Refine the recurrent weights on every training document, each read once."""
+    schema = "piece int, documents long, weights binary"
+    for number in range(ROUNDS):
+        shared = training.sparkSession.sparkContext.broadcast(scorer)
+        rate = RATE * (1 - number / ROUNDS)
+
+        def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            scorer, documents = shared.value, 0
+            model = copy.deepcopy(scorer.model)  # tasks of one worker share the broadcast value
+            adam = model.optimizer()
+            for batch in slices(batches, "text"):
+                if len(batch):
+                    model.refine(np.concatenate(scorer.read(raw(batch, "text"))[0]), 0, adam, rate)
+                    documents += len(batch)
+            if documents:
+                pieces = [w.tobytes() for w in np.array_split(model.weights(), PIECES)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(range(PIECES), pa.int32()), pa.array([documents] * PIECES, pa.int64()), pa.array(pieces, pa.binary())],
+                    ["piece", "documents", "weights"],
+                )
+
+        part = training.where(F.pmod(F.xxhash64(F.lit(2), "doc_id"), F.lit(ROUNDS)) == number).select("text")
+        pieces = part.mapInArrow(learn, schema).groupBy("piece").applyInPandas(_average, schema).collect()  # one model
+        if pieces:
+            pieces.sort(key=lambda r: r["piece"])
+            scorer.model.set_weights(np.concatenate([np.frombuffer(r["weights"], np.float32) for r in pieces]))
+
+
 def score_texts(documents: DataFrame, learns: Column) -> DataFrame:
     """(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score), one row per row of ``documents``.
 
-    Counts come from all rows that meet ``learns``, the recurrent weights from about
-    SAMPLE_DOCUMENTS of them.  Both scores are base-10 logarithms.  A null or
+    Counts and recurrent weights come from all rows that meet ``learns``.  Both scores are base-10 logarithms.  A null or
     empty text is the end sign alone.  Repeated rows are counted and scored each.
     Reads ``doc_id``, ``text`` and what ``learns`` reads.
     """

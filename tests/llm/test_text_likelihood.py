@@ -77,6 +77,15 @@ def test_long_documents_are_scored_whole():
     assert once[1] == pytest.approx(model.score(documents[1:2], 0)[0], rel=1e-4)
 
 
+def test_model_learns_from_all_training_documents(spark, monkeypatch):
+    monkeypatch.setattr(text_likelihood, "SAMPLE_DOCUMENTS", 10)
+    # Made-up texts in which each word tells the next.
+    rows = [(k, " ".join(f"w{(k + j) % 40}" for j in range(100)), "x", "x") for k in range(4000)]
+    scored = score_texts(spark.createDataFrame(rows, SCHEMA), F.col("doc_id") % 10 != 0).where("held_out")
+    gain = scored.agg(F.avg((F.col("score") - F.col("base_score")) / F.col("n_tokens"))).first()[0]
+    assert gain > 0.5  # a word costs log10(40) = 1.6 by counts alone
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, "a B a " * 20_000), (4, "new"), (4, "new"), (None, "a")]
     frame = spark.createDataFrame([(*r, "x", "x") for r in rows], SCHEMA)
