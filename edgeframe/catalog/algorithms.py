@@ -16,10 +16,12 @@ from edgeframe.catalog.social import SOCIAL_GRAPH_SQL
 from edgeframe.graph import Graph
 from edgeframe.operators.distinct_counts import distinct_neighbor_counts
 from edgeframe.plans import components as cc
+from edgeframe.plans import cores
 from edgeframe.plans import landmarks as lm
 from edgeframe.plans import max_value as mv
 from edgeframe.plans import pagerank as pr
 from edgeframe.plans import shortest_paths as sp
+from edgeframe.plans import strong_components as sc
 from edgeframe.plans import triangles as tri
 from edgeframe.plans.propagate import VertexProgram
 from edgeframe.plans.propagate import propagate as run_program
@@ -187,6 +189,16 @@ def connected_components(spark: SparkSession, tables_dir: str, state_dir: str |
     return _components(spark, tables_dir, state_dir)
 
 
+def strong_components(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Every person labelled with the smallest id among those who reach it and whom it reaches along directed links."""
+    return sc.strong_components(social_graph(spark, tables_dir, []), state_dir).frames["components"]
+
+
+def core_numbers(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """How deep every person sits in the densely linked core of the network: the greatest k of its k-cores."""
+    return cores.core_numbers(social_graph(spark, tables_dir, []), state_dir).frames["cores"]
+
+
 COMPONENT_MEMBERS_SQL = COMPONENTS_BASE_SQL + (
     "SELECT comp AS component, list(id ORDER BY id) AS member_ids FROM c GROUP BY comp"
 )
