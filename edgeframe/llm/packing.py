@@ -17,7 +17,7 @@ from __future__ import annotations
 import json
 import zlib
 from bisect import bisect_left, insort
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -54,15 +54,35 @@ def read_tokenizer(path: str):
     return tiktoken.Encoding("packing", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+def read_encoder(path: str) -> Callable[[str], np.ndarray]:
+    """Token ids of any text: by the fast encoder, or by the tokenizer's own library where the fast one gives up.
+
+    It gives up on white space of some hundred thousand characters in a row.
+    """
+    from tokenizers import Tokenizer
+
+    fast, own = read_tokenizer(path), []
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            if not own:
+                own.append(Tokenizer.from_file(path))
+            return np.array(own[0].encode(text, add_special_tokens=False).ids, np.uint32)
+
+    return encode
+
+
 def cut_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end: int = END) -> DataFrame:
     """(doc_id, piece, start, length, ids_crc32): documents as token ids with an end id, cut where longer than a sequence."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = read_tokenizer(tokenizer_path)
+        encode = read_encoder(tokenizer_path)
         for batch in slices(batches, "text"):
             rows = []
             for k, text in enumerate(strings(batch, "text")):
-                ids = np.append(encoder.encode_to_numpy(text, allowed_special="all"), end).astype("<u4")
+                ids = np.append(encode(text), end).astype("<u4")
                 first = (len(ids) - 1) % capacity + 1
                 bounds = [0, *range(first, len(ids) + 1, capacity)]
                 rows += [(k, i, a, b - a, zlib.crc32(ids[a:b])) for i, (a, b) in enumerate(zip(bounds, bounds[1:]))]

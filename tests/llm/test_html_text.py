@@ -1,7 +1,11 @@
 import os
 import re
 
-from edgeframe.llm.html_text import extract_texts, learn_weights, main_text, page_texts
+import pytest
+from hypothesis import given
+from hypothesis import strategies as st
+
+from edgeframe.llm.html_text import best_run, extract_texts, learn_weights, main_text, page_texts
 
 #: A made-up page with every kind of text around its article.
 PAGE = """<!DOCTYPE html><html><head><title>No</title><style>p{}</style><script>var t="</p>";</script></head><body>
@@ -34,6 +38,38 @@ def test_long_boxes_inside_an_article_do_not_cut_it():
     assert main_text(f"<body><div class='story'>{body}</div></body>", weights) == text
 
 
+@given(st.lists(st.integers(-5, 5), max_size=12))
+def test_best_run_is_the_best_of_all(scores):
+    a, b = best_run(scores)
+    assert sum(scores[a:b]) == max(sum(scores[i:j]) for i in range(len(scores) + 1) for j in range(i, len(scores) + 1))
+
+
+@pytest.mark.parametrize(
+    "opening, closing",
+    [
+        ('<body class="no-sidebar">', "</body>"),
+        ('<body class="has-header comments-open">', "</body>"),
+        ('<body><div class="content with-sidebar">', "</div></body>"),
+        ('<body><form action="/page"><div>', "</div></form></body>"),
+        ("<body><svg/>", "</body>"),
+        ('<body><svg width="1" /><script>var a = "</title>", b = "not text";</script>', "</body>"),
+    ],
+)
+def test_pages_whose_frame_names_other_boxes(opening, closing):
+    some = "Some text here and some more of it, long enough for an article"
+    inner = f"<h1>The title of this very page</h1><ul class='menu'><li>Home</ul><p>{some}<p class='advert'>Buy now<p>More text"
+    page = f"<html>{opening}{inner}<ul><li>an item<li>another</ul><aside>see also</aside>{closing}</html>"
+    for weights in ({}, learn_weights([PAGE.replace('<div class="content">', "<article>")] * 20)):
+        assert main_text(page, weights) == f"The title of this very page\n{some}\nMore text\nan item\nanother"
+
+
+def test_reader_comments_marked_as_articles():
+    # Made-up comments.
+    comments = "<section id='comments'>" + "<article class='comment'><p>I say so too</p></article>" * 50 + "</section>"
+    assert main_text(f"<body><main><p>Short text</p>{comments}</main></body>", {}) == "Short text"
+    assert main_text(f"<body><div><p>Short text</p></div>{comments}</body>", {}) == "Short text"
+
+
 def test_stored_pages_equal_their_marked_articles(spark):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     got = {r.page_id: r for r in page_texts(spark, tables).collect()}
@@ -46,9 +82,9 @@ def test_stored_pages_equal_their_marked_articles(spark):
 
 
 def test_odd_rows(spark):
-    rows = [(1, None), (2, ""), (3, "plain words"), (4, "<p>" * 30_000 + "x"), (5, "<a b='"), (5, "<a b='"), (None, "<nav>x</nav>")]
+    rows = [(1, None), (2, ""), (3, "plain words"), (4, "<p>" * 30_000 + "x"), (5, "<a b='"), (5, "<a b='"), (6, "<div>" * 100_000 + "y"), (None, "<nav>x</nav>")]
     frame = spark.createDataFrame([(i, None, h, "clash") for i, h in rows], "page_id long, url string, html string, text string")
     got = extract_texts(frame, {}).collect()
-    assert len(got) == 7
-    assert {r.page_id: r.text for r in got if r.page_id != 5} == {1: "", 2: "", 3: "plain words", 4: "x", None: ""}
+    assert len(got) == 8
+    assert {r.page_id: r.text for r in got if r.page_id != 5} == {1: "", 2: "", 3: "plain words", 4: "x", 6: "y", None: ""}
     assert extract_texts(frame.where("false"), {}).collect() == []

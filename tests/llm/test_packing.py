@@ -18,6 +18,18 @@ def test_ids_equal_the_tokenizers_own():
         assert fast.encode(text, allowed_special="all") == own.encode(text, add_special_tokens=False).ids
 
 
+def test_texts_of_one_sign_repeated(spark):
+    texts = [" " * 999_999 + "x", "\n" * 2_000_000, " " * 2_000_000, "a" * 2_000_000]
+    own = tokenizers.Tokenizer.from_file(packing.default_tokenizer())
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    pieces = packing.cut_pieces(frame, packing.default_tokenizer()).collect()
+    for k, text in enumerate(texts):
+        ids = np.array([*own.encode(text, add_special_tokens=False).ids, 2], "<u4")
+        parts = [(r.start, r.length, r.ids_crc32) for r in pieces if r.doc_id == k]
+        assert parts and sum(n for _, n, _ in parts) == len(ids)
+        assert all(crc == zlib.crc32(ids[a : a + n]) for a, n, crc in parts)
+
+
 def check(rows, capacity=1024):
     """Pieces make up their documents, and sequences are gapless; returns the number of sequences."""
     sequences = defaultdict(list)
