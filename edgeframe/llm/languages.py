@@ -11,14 +11,14 @@ document's language is the one whose spans hold the most letters.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgeframe.llm.texts import WordScores, beside_text, bounded_sample, in_fold, slices, strings, with_columns
+from edgeframe.llm.texts import WordScores, beside_text, in_fold, slices, strings, with_columns
 from edgeframe.tables import read_table
 
 UNDETERMINED = "und"
@@ -61,25 +61,47 @@ def _grams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.where(data[1:-1] == 10, BUCKETS, codes), breaks[:-1]
 
 
+def _highest_letter(word: str) -> int:
+    """Quotes and dashes beyond ASCII stand between scripts, so only letters count."""
+    return 97 if word.isascii() else ord(max((c for c in word if c.isalpha()), default="a"))
+
+
 def _scripts(words: list[str]) -> np.ndarray:
-    found = np.searchsorted(SCRIPT_STARTS, [ord(max(w)) for w in words], side="right") - 1
+    found = np.searchsorted(SCRIPT_STARTS, list(map(_highest_letter, words)), side="right") - 1
     return np.where(found == LATIN_WITH_MARKS, 0, found)
 
 
+def count_words(texts: Iterable[str]) -> np.ndarray:
+    """How often each bucket of trigrams occurs in words with a letter, followed by the number of such words in each script."""
+    counts = np.zeros(BUCKETS + len(SCRIPT_STARTS), np.int64)
+    for text in texts:
+        words = [w for w in text.lower().split() if LETTER.search(w)]
+        if words:
+            counts[:BUCKETS] += np.bincount(_grams(words)[0], minlength=BUCKETS + 1)[:BUCKETS]
+            counts[BUCKETS:] += np.bincount(_scripts(words), minlength=len(SCRIPT_STARTS))
+    return counts
+
+
 class LanguageModel:
     """Trigram scores and scripts of the languages seen in training texts."""
 
     def __init__(self, texts: list[str], languages: list[str]):
-        self.languages = sorted(set(languages))
-        counts = np.full((BUCKETS, len(self.languages)), 0.5)
-        scripts = np.zeros((len(SCRIPT_STARTS), len(self.languages)))
+        self._learn({k: count_words(t for t, own in zip(texts, languages) if own == k) for k in set(languages)})
+
+    @classmethod
+    def from_counts(cls, counts: dict[str, np.ndarray]) -> "LanguageModel":
+        """From each language's ``count_words``."""
+        model = cls.__new__(cls)
+        model._learn(counts)
+        return model
+
+    def _learn(self, by_language: dict[str, np.ndarray]) -> None:
+        self.languages = sorted(by_language)
+        found = np.zeros((BUCKETS + len(SCRIPT_STARTS), len(self.languages)))
         for k, language in enumerate(self.languages):
-            words = [w for t, x in zip(texts, languages) if x == language for w in t.lower().split()]
-            words = [w for w in words if LETTER.search(w)]
-            if words:
-                codes, _ = _grams(words)
-                counts[:, k] += np.bincount(codes, minlength=BUCKETS + 1)[:BUCKETS]
-                scripts[:, k] = np.bincount(_scripts(words), minlength=len(SCRIPT_STARTS)) / len(words)
+            found[:, k] = by_language[language]
+        counts, scripts = found[:BUCKETS] + 0.5, found[BUCKETS:]
+        scripts = scripts / np.maximum(scripts.sum(0), 1)
         scores = np.log(counts / counts.sum(0))
         scores -= scores.sum(1, keepdims=True) / max(1, len(self.languages))
         self._scores = np.vstack([scores, np.zeros(len(self.languages))]).astype(np.float32)
@@ -133,15 +155,35 @@ def label_words(scores: np.ndarray, lengths: np.ndarray, switch: float = SWITCH)
     return labels
 
 
-def train(documents: DataFrame, per_language: int = 300) -> LanguageModel:
-    """Learn from about ``per_language`` texts of each of the languages in ``lang``."""
+def train(documents: DataFrame, per_language: int = 500) -> LanguageModel:
+    """Learn from about ``per_language`` texts of each of the languages in ``lang``, chosen by a hash of their ids.
+
+    Tasks count the words of whole texts; the driver gets one number per language and bucket.
+    """
     known = documents.where(F.col("lang").isNotNull()).select("doc_id", "text", "lang")
-    texts, languages = [], []
-    for (language,) in known.select("lang").distinct().orderBy("lang").collect():
-        for row in bounded_sample(known.where(F.col("lang") == language), "doc_id", per_language).collect():
-            texts.append(row["text"] or "")
-            languages.append(language)
-    return LanguageModel(texts, languages)
+    hashes = 1 << 40
+    share = F.floor(F.lit(float(hashes * per_language)) / F.count(F.lit(1)))
+    shares = known.groupBy("lang").agg(share.alias("_share"))  # a row per language
+    chosen = known.join(F.broadcast(shares), "lang").where(F.pmod(F.xxhash64(F.lit(0), "doc_id"), F.lit(hashes)) < F.col("_share"))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: dict[str, np.ndarray] = {}
+        for batch in slices(batches, "text"):
+            for language, text in zip(batch.column("lang").to_pylist(), strings(batch, "text")):
+                counts[language] = counts.get(language, 0) + count_words([text])
+        for language, found in counts.items():
+            used = np.flatnonzero(found)
+            # A language without words in the sample is known all the same.
+            used = used if len(used) else np.zeros(1, np.int64)
+            names = pa.array([language] * len(used), pa.string())
+            yield pa.RecordBatch.from_arrays([names, pa.array(used), pa.array(found[used])], ["lang", "bucket", "n"])
+
+    counted = chosen.select("lang", "text").mapInArrow(count, "lang string, bucket long, n long")
+    sums = counted.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
+    counts = {}
+    for language, own in sums.groupby("lang"):
+        counts[language] = np.bincount(own["bucket"], own["n"], BUCKETS + len(SCRIPT_STARTS))
+    return LanguageModel.from_counts(counts)
 
 
 def identify(documents: DataFrame, model: LanguageModel, keep: list[str] | None = None) -> DataFrame:
@@ -196,6 +238,10 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_identified(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """The documents whose language can be told, unchanged; texts without letters go."""
+    """The documents whose language can be told, with that language in ``lang`` if they have this column.
+
+    Texts without letters go; all other columns stay as they are.
+    """
     rows = documents.select(F.struct(*documents.columns).alias("_row"))
-    return _identify(rows, model, ["_row"]).where(F.col("lang_pred") != UNDETERMINED).select("_row.*")
+    found = _identify(rows, model, ["_row"]).where(F.col("lang_pred") != UNDETERMINED)
+    return found.select(*[F.col("lang_pred" if c == "lang" else f"_row.{c}").alias(c) for c in documents.columns])

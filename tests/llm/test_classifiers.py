@@ -48,13 +48,23 @@ def test_mixed_text_and_scripts():
     assert [model.languages[k] for k in labels] == ["en"] * 6 + ["de"] * 6 + ["ru"]
 
 
+def test_quotes_do_not_change_the_script():
+    french = "l\u2019ami de l\u2019hôtel et la dame de l\u2019île"
+    model = languages.LanguageModel([french, "the cat and the dog of the house"], ["fr", "en"])
+    words = "\u201cthe cat\u201d and \u2018the dog\u2019 \u2014the house\u2026".split()
+    labels = languages.label_words(model.word_scores(words), np.array([len(words)]))
+    assert {model.languages[k] for k in labels} == {"en"}
+
+
 def test_odd_rows_of_languages(spark):
     model = languages.LanguageModel(["the cat and the dog", "der hund und die katze"], ["en", "de"])
     frame = spark.createDataFrame(ODD, SCHEMA)
     got = sorted((r.doc_id, r.lang_pred) for r in languages.identify(frame, model).collect())
     assert got == [(1, "und"), (2, "und"), (3, "und"), (4, "en"), (4, "en")]
     assert languages.identify(frame.where("false"), model).collect() == []
-    assert languages.keep_identified(frame, model).columns == frame.columns
+    kept = languages.keep_identified(frame, model)
+    assert kept.columns == frame.columns
+    assert [tuple(r) for r in kept.collect()] == [(4, "the", "en", "x")] * 2
     untaught = languages.train(frame.where("false"))
     assert {r.lang_pred for r in languages.identify(frame, untaught).collect()} == {"und"}
 
