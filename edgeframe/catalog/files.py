@@ -6,8 +6,12 @@ returns a DataFrame.  Beside each query stands its definition in SQL.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from edgeframe.operators.structure import triplets
+from edgeframe.session import checkpoint_root
 from edgeframe.sources import readers, sinks, validate
 from edgeframe.sources.lines import drop_comment_lines as _drop_comment_lines
 from edgeframe.sources.lines import line_table
@@ -33,6 +37,13 @@ def drop_comment_lines(spark: SparkSession, tables_dir: str, file: str = DEFAULT
     return _drop_comment_lines(_read_lines(line_table(spark, tables_dir), file))
 
 
+def _also_written(table: DataFrame, out_dir: str | None) -> DataFrame:
+    """The table, also written to ``out_dir`` if given; a malformed line fails the write and leaves no table."""
+    if out_dir:
+        sinks.write_table(table, out_dir)
+    return table
+
+
 def _fields_sql(file: str) -> str:
     return (
         "WITH d AS (SELECT line_no, string_split(rtrim(line, ' '), ' ') AS f FROM graph_lines "
@@ -45,8 +56,10 @@ READ_PERSON_VERTICES_SQL = _fields_sql("members_vertices.txt") + (
 )
 
 
-def read_person_vertices(spark: SparkSession, tables_dir: str, file: str = "members_vertices.txt") -> DataFrame:
-    return readers.read_person_vertices(line_table(spark, tables_dir), file)
+def read_person_vertices(
+    spark: SparkSession, tables_dir: str, file: str = "members_vertices.txt", out_dir: str | None = None
+) -> DataFrame:
+    return _also_written(readers.read_person_vertices(line_table(spark, tables_dir), file), out_dir)
 
 
 READ_LABELED_EDGES_SQL = _fields_sql("ties_edges.txt") + (
@@ -54,8 +67,10 @@ READ_LABELED_EDGES_SQL = _fields_sql("ties_edges.txt") + (
 )
 
 
-def read_labeled_edges(spark: SparkSession, tables_dir: str, file: str = "ties_edges.txt") -> DataFrame:
-    return readers.read_labeled_edges(line_table(spark, tables_dir), file)
+def read_labeled_edges(
+    spark: SparkSession, tables_dir: str, file: str = "ties_edges.txt", out_dir: str | None = None
+) -> DataFrame:
+    return _also_written(readers.read_labeled_edges(line_table(spark, tables_dir), file), out_dir)
 
 
 READ_NAMED_VERTICES_SQL = _fields_sql("towns_vertices.txt") + (
@@ -63,8 +78,10 @@ READ_NAMED_VERTICES_SQL = _fields_sql("towns_vertices.txt") + (
 )
 
 
-def read_named_vertices(spark: SparkSession, tables_dir: str, file: str = "towns_vertices.txt") -> DataFrame:
-    return readers.read_named_vertices(line_table(spark, tables_dir), file)
+def read_named_vertices(
+    spark: SparkSession, tables_dir: str, file: str = "towns_vertices.txt", out_dir: str | None = None
+) -> DataFrame:
+    return _also_written(readers.read_named_vertices(line_table(spark, tables_dir), file), out_dir)
 
 
 READ_WEIGHTED_EDGES_SQL = _fields_sql("routes_edges.txt") + (
@@ -72,8 +89,10 @@ READ_WEIGHTED_EDGES_SQL = _fields_sql("routes_edges.txt") + (
 )
 
 
-def read_weighted_edges(spark: SparkSession, tables_dir: str, file: str = "routes_edges.txt") -> DataFrame:
-    return readers.read_weighted_edges(line_table(spark, tables_dir), file)
+def read_weighted_edges(
+    spark: SparkSession, tables_dir: str, file: str = "routes_edges.txt", out_dir: str | None = None
+) -> DataFrame:
+    return _also_written(readers.read_weighted_edges(line_table(spark, tables_dir), file), out_dir)
 
 
 READ_VALUE_VERTICES_SQL = _fields_sql("scores_vertices.txt") + (
@@ -81,8 +100,10 @@ READ_VALUE_VERTICES_SQL = _fields_sql("scores_vertices.txt") + (
 )
 
 
-def read_value_vertices(spark: SparkSession, tables_dir: str, file: str = "scores_vertices.txt") -> DataFrame:
-    return readers.read_value_vertices(line_table(spark, tables_dir), file)
+def read_value_vertices(
+    spark: SparkSession, tables_dir: str, file: str = "scores_vertices.txt", out_dir: str | None = None
+) -> DataFrame:
+    return _also_written(readers.read_value_vertices(line_table(spark, tables_dir), file), out_dir)
 
 
 READ_PLAIN_EDGES_SQL = _fields_sql("scores_edges.txt") + (
@@ -90,8 +111,10 @@ READ_PLAIN_EDGES_SQL = _fields_sql("scores_edges.txt") + (
 )
 
 
-def read_plain_edges(spark: SparkSession, tables_dir: str, file: str = "scores_edges.txt") -> DataFrame:
-    return readers.read_plain_edges(line_table(spark, tables_dir), file)
+def read_plain_edges(
+    spark: SparkSession, tables_dir: str, file: str = "scores_edges.txt", out_dir: str | None = None
+) -> DataFrame:
+    return _also_written(readers.read_plain_edges(line_table(spark, tables_dir), file), out_dir)
 
 
 LOAD_EDGE_LIST_SQL = """
@@ -103,13 +126,36 @@ SELECT line_no, CAST(f[1] AS BIGINT) AS src, CAST(f[2] AS BIGINT) AS dst, 1 AS a
 
 
 def load_edge_list(
-    spark: SparkSession, tables_dir: str, file: str = "cites_edges.txt", vertices_dir: str | None = None
+    spark: SparkSession, tables_dir: str, file: str = "cites_edges.txt", vertices_dir: str | None = None, edges_dir: str | None = None
 ) -> DataFrame:
-    """The edge table of a graph loaded from an edge list alone; with ``vertices_dir``, its vertex table is written there."""
+    """The edge table of a graph loaded from an edge list alone.
+
+    With ``vertices_dir`` and ``edges_dir``, the vertex table and the edge table are written there.
+    """
     graph = readers.load_edge_list(line_table(spark, tables_dir), file)
-    if vertices_dir:
-        sinks.write_table(graph.vertices, vertices_dir)
-    return graph.edges
+    _also_written(graph.vertices, vertices_dir)
+    return _also_written(graph.edges, edges_dir)
+
+
+def load_graph_from_paths(
+    spark: SparkSession, tables_dir: str, vertex_path: str | None = None, edge_path: str | None = None, kind: str = "person", vertices_dir: str | None = None
+) -> DataFrame:
+    """The edges of a graph loaded from two text files, with the attributes of both ends.
+
+    Without paths, the lines of the members and ties files are first put into text files in the checkpoint
+    folder.  ``kind`` is ``person``, ``town`` or ``value``.  With ``vertices_dir``, the vertex table, which
+    also has the vertices on no edge, is written there.
+    """
+    root = f"{checkpoint_root(spark)}/graph-files-{uuid.uuid4().hex}"
+
+    def exported(file: str) -> str:
+        _read_lines(line_table(spark, tables_dir), file).select("line").write.text(f"{root}/{file}")
+        return f"{root}/{file}"
+
+    graph = readers.load_graph_files(spark, vertex_path or exported("members_vertices.txt"), edge_path or exported("ties_edges.txt"), kind)
+    _also_written(graph.vertices, vertices_dir)
+    ends = [f"{end}_{a}" for end in ("src", "dst") for a in graph.vertex_attributes]
+    return triplets(graph).select("src", "dst", *graph.edge_attributes, *ends)
 
 
 # A field is a plain decimal number of its type: the pattern, then a cast that must succeed.
@@ -154,8 +200,9 @@ def validate_graph_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validate.validate_graph_files(line_table(spark, tables_dir))
 
 
-def quarantine_malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return validate.quarantine_malformed_lines(line_table(spark, tables_dir))
+def quarantine_malformed_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every malformed line with where it came from and why; with ``out_dir``, written there as a table."""
+    return _also_written(validate.quarantine_malformed_lines(line_table(spark, tables_dir)), out_dir)
 
 
 def write_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

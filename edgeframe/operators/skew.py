@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeframe.session import shuffle_partitions
@@ -103,3 +103,19 @@ def salt_keys(small: DataFrame, key: str | Sequence[str], hot: DataFrame, salts:
         .withColumn("_salt", F.explode(F.when(F.col("_hot"), every).otherwise(F.array(F.lit(0)))))
         .drop("_hot")
     )
+
+
+def with_hot_flag(rows: DataFrame, hot: DataFrame, key: str, column: str = "id") -> DataFrame:
+    """``rows`` with ``_hot``: whether ``column`` is one of the hot values of ``key``.
+
+    State that carries the flag is salted by ``flagged_salts`` in every round without a join.
+    """
+    flags = F.broadcast(hot.select(F.col(key).alias(column), F.lit(True).alias("_hot")))
+    joined = rows.join(flags, column, "left")
+    return joined.withColumn("_hot", F.coalesce("_hot", F.lit(False)))
+
+
+def flagged_salts(salts: int) -> Column:
+    """``_salt`` of ``salt_keys`` for rows that carry ``_hot``: every salt for hot keys, 0 for others."""
+    every = F.sequence(F.lit(0), F.lit(salts - 1))
+    return F.explode(F.when(F.col("_hot"), every).otherwise(F.array(F.lit(0)))).alias("_salt")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeframe.graph import Graph
-from edgeframe.operators.skew import hot_keys, salt_count, salt_keys, salt_rows, salted_join
+from edgeframe.operators.skew import flagged_salts, hot_keys, salt_count, salt_rows, salted_join, with_hot_flag
 from edgeframe.plans.propagate import VertexProgram, propagate
 from edgeframe.plans.rounds import RoundResult, RoundStore, run_rounds
 
@@ -55,16 +55,17 @@ def _iterate(
     vertices = store.static("vertices", lambda: graph.vertices.select("id"))
 
     def initial():
-        return {"ranks": vertices.select("id", F.lit(float(initial_rank)).alias("rank"), F.lit(0.0).alias("change"))}
+        ranks = vertices.select("id", F.lit(float(initial_rank)).alias("rank"), F.lit(0.0).alias("change"))
+        return {"ranks": with_hot_flag(ranks, hot, "src")}
 
     def step(r, frames, figures):
         ranks = frames["ranks"]
-        senders = ranks.select(F.col("id").alias("src"), F.col("rank").alias("src_rank"))
-        rows = shares.join(salt_keys(senders, "src", hot, salts), ["src", "_salt"], "inner")
+        senders = ranks.select(F.col("id").alias("src"), F.col("rank").alias("src_rank"), flagged_salts(salts))
+        rows = shares.join(senders, ["src", "_salt"], "inner")
         sums = rows.groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("src_rank") * F.col("share")).alias("_in"))
         joined = ranks.join(sums, "id", "left")
         new = F.lit(RESET) + F.lit(DAMPING) * F.coalesce(F.col("_in"), F.lit(0.0))
-        return {"ranks": joined.select("id", new.alias("rank"), F.abs(new - F.col("rank")).alias("change"))}
+        return {"ranks": joined.select("id", new.alias("rank"), F.abs(new - F.col("rank")).alias("change"), "_hot")}
 
     def finished(r, figures):
         if tol is None:

@@ -22,15 +22,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeframe.graph import Graph
-from edgeframe.operators.skew import hot_keys, salt_count, salt_keys, salt_rows, salted_join
+from edgeframe.operators.skew import flagged_salts, hot_keys, salt_count, salt_rows, salted_join, with_hot_flag
 from edgeframe.plans.rounds import RoundResult, RoundStore, run_rounds
 
 
 class _Program:
     def describe(self) -> dict[str, str]:
-        """The program as text that is the same in every session; a merge function counts by its name."""
+        """The program as text that is the same in every session; a merge function counts by the expression it builds."""
         parts = {k: v for k, v in vars(self).items() if k != "merge"}
-        return {k: str(v) for k, v in parts.items()} | {"merge": getattr(self.merge, "__qualname__", "")}
+        return {k: str(v) for k, v in parts.items()} | {"merge": str(self.merge(F.col("msg")))}
 
 
 @dataclass(frozen=True)
@@ -101,12 +101,12 @@ def propagate(
     def initial() -> dict[str, DataFrame]:
         active = program.initially_active if program.initially_active is not None else F.lit(True)
         state = graph.vertices.select("id", *[e.alias(n) for n, e in program.initial.items()], active.alias("_active"))
-        return {"state": state}
+        return {"state": with_hot_flag(state, hot, "src")}
 
     def step(r: int, frames: dict[str, DataFrame], figures: dict) -> dict[str, DataFrame]:
         state = frames["state"]
-        senders = state.where("_active").select(F.col("id").alias("src"), *[F.col(n).alias(f"src_{n}") for n in names])
-        rows = edges.join(salt_keys(senders, "src", hot, salts), ["src", "_salt"], "inner")
+        senders = state.where("_active").select(F.col("id").alias("src"), *[F.col(n).alias(f"src_{n}") for n in names], flagged_salts(salts))
+        rows = edges.join(senders, ["src", "_salt"], "inner")
         if program.send_if is not None:
             rows = rows.where(program.send_if)
         sent = rows.select(F.col("dst").alias("id"), program.message.alias("msg")).where(F.col("msg").isNotNull())
@@ -121,11 +121,11 @@ def propagate(
             active = received & changed
         else:
             active = received
-        return {"state": joined.select("id", *[updated[n].alias(n) for n in names], active.alias("_active"))}
+        return {"state": joined.select("id", *[updated[n].alias(n) for n in names], active.alias("_active"), "_hot")}
 
     observe = {"state": [F.count(F.when(F.col("_active"), F.lit(1))).alias("active")]}
     result = run_rounds(store, initial, step, lambda r, f: f["active"] == 0, max_rounds, observe, on_limit=on_limit)
-    result.frames["state"] = result.frames["state"].drop("_active")
+    result.frames["state"] = result.frames["state"].drop("_active", "_hot")
     return result
 
 

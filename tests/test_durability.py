@@ -1,5 +1,6 @@
 """Resuming iterative jobs, restarting streams, failing without output, the trust coin and neighbour counts."""
 
+import hashlib
 import math
 import os
 
@@ -9,11 +10,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from conftest import tables
+from edgeframe.catalog import social
 from edgeframe.functions.coin import trust_label
+from edgeframe.graph import Graph
 from edgeframe.jobs import social_files
 from edgeframe.operators import ordering
 from edgeframe.operators.distinct_counts import distinct_neighbor_counts
-from edgeframe.plans import components, landmarks, max_value, pagerank, shortest_paths
+from edgeframe.plans import components, landmarks, max_value, pagerank, shortest_paths, triangles
+from edgeframe.plans.propagate import VertexProgram, propagate
 from edgeframe.plans.rounds import RoundLimitReached
 from edgeframe.streaming import degrees as stream_degrees
 from edgeframe.streaming import edge_keys
@@ -186,6 +190,37 @@ def test_state_of_another_computation_is_refused(spark, scratch):
             other()
 
 
+def test_triangles_and_programs_refuse_other_state(spark, scratch):
+    ring = spark.createDataFrame([(1, 2), (2, 3), (3, 1)], "src bigint, dst bigint")
+    path = ring.where("src < 3")
+    assert triangles.total_triangles(ring, f"{scratch}/t").first().triangles == 1
+    assert triangles.total_triangles(ring, f"{scratch}/t").first().triangles == 1
+    with pytest.raises(ValueError):
+        triangles.total_triangles(path, f"{scratch}/t")
+    g = Graph(ring.select(F.col("src").alias("id")), path)
+
+    def total(merge):
+        program = VertexProgram(initial={"n": F.lit(1)}, message=F.col("src_n"), merge=merge, apply={"n": F.col("msg").cast("int")})
+        return propagate(g, program, state_dir=f"{scratch}/p")
+
+    total(lambda c: F.sum(c))
+    with pytest.raises(ValueError):
+        total(lambda c: F.max(c))
+
+
+def test_mapped_triplets_and_trusted_links(spark):
+    d = tables("sf0.001")
+    names = {r.id: r.name for r in social_graph(spark, d).vertices.collect()}
+    rows = social.map_triplets(spark, d).collect()
+
+    def trusts(link_id):
+        return hashlib.sha256(f"{social.DEFAULT_SEED}:{link_id}".encode()).hexdigest()[0] < "8"
+
+    assert all(r.trust == ("trusts" if trusts(r.link_id) else "distrusts") for r in rows)
+    assert all(r.long_source_name == (len(names[r.src] or "") > 4) for r in rows)
+    assert {r.link_id for r in social.trusted_subgraph(spark, d).collect()} == {r.link_id for r in rows if trusts(r.link_id)}
+
+
 def test_resume_under_other_shuffle_partitions(spark, scratch):
     g = social_graph(spark, tables("sf0.001"))
     state = os.path.join(scratch, "pr")

@@ -141,3 +141,34 @@ def test_report_and_vertices_are_written(spark, scratch):
     edges = files.load_edge_list(spark, d, vertices_dir=f"{scratch}/vertices")
     ends = {i for r in edges.collect() for i in (r["src"], r["dst"])}
     assert sorted(map(tuple, spark.read.parquet(f"{scratch}/vertices").collect())) == [(i, 1) for i in sorted(ends)]
+
+
+READERS = ["read_person_vertices", "read_labeled_edges", "read_named_vertices", "read_weighted_edges", "read_value_vertices", "read_plain_edges"]
+
+
+def test_readers_write_their_tables(spark, scratch):
+    d = tables("sf0.001")
+    for name in [*READERS, "quarantine_malformed_lines"]:
+        got = getattr(files, name)(spark, d, out_dir=f"{scratch}/{name}")
+        written = spark.read.parquet(f"{scratch}/{name}")
+        assert written.columns == got.columns and written.exceptAll(got).count() == 0 and written.count() == got.count() > 0
+    edges = files.load_edge_list(spark, d, vertices_dir=f"{scratch}/v", edges_dir=f"{scratch}/e")
+    assert spark.read.parquet(f"{scratch}/e").count() == edges.count()
+    ends = edges.select(F.explode(F.array("src", "dst"))).distinct().count()
+    assert spark.read.parquet(f"{scratch}/v").count() == ends
+    with pytest.raises(PySparkException):
+        files.read_person_vertices(spark, d, "imports_vertices.txt", f"{scratch}/bad")
+    assert not os.path.exists(f"{scratch}/bad/_SUCCESS") and not any(f.endswith(".parquet") for _, _, fs in os.walk(f"{scratch}/bad") for f in fs)
+
+
+def test_graphs_from_paths(spark, scratch):
+    d = tables("sf0.001")
+    got = files.load_graph_from_paths(spark, d, vertices_dir=f"{scratch}/people")
+    assert got.columns == ["src", "dst", "label", "src_name", "src_age", "dst_name", "dst_age"]
+    assert got.count() == files.read_labeled_edges(spark, d).count()
+    ids = {r.id for r in spark.read.parquet(f"{scratch}/people").collect()}
+    assert ids >= {r.id for r in files.read_person_vertices(spark, d).collect()} | {r.src for r in got.collect()}
+    for name, lines in (("v", ["# towns", "1 Old_Town", "2 Port"]), ("e", ["1 2 3.5", "2 9 1"])):
+        spark.createDataFrame([(t,) for t in lines], "line string").coalesce(1).write.text(f"{scratch}/{name}")
+    towns = files.load_graph_from_paths(spark, d, f"{scratch}/v", f"{scratch}/e", "town")
+    assert sorted(map(tuple, towns.collect())) == [(1, 2, 3.5, "Old_Town", "Port"), (2, 9, 1.0, "Port", None)]
