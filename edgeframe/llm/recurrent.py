@@ -20,6 +20,12 @@ FREQUENT_CLASSES = FREQUENT // CLASS_WORDS
 RARE_CLASSES = 64
 CLASSES = FREQUENT_CLASSES + RARE_CLASSES
 HIDDEN = 24
+#: Most streams that are read side by side when learning on.
+STREAMS = 512
+#: States whose outputs are computed at a time.
+ROWS = 2048
+#: No chance counts less, so that its logarithm is finite.
+LEAST = 1e-30
 #: The end of a document; no word is empty.
 END = b""
 
@@ -29,9 +35,17 @@ def rare_class(word: bytes) -> int:
     return zlib.crc32(word[:3]) % RARE_CLASSES
 
 
-def _softmax(logits: np.ndarray) -> np.ndarray:
-    logits = np.exp(logits - logits.max(axis=1, keepdims=True))
-    return logits / logits.sum(axis=1, keepdims=True)
+def _chances(states: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    """Softmax of the outputs of a few thousand states, in one array that fits a processor's cache.
+
+    States lie between -1 and 1, so only outputs of huge weights meet the limit that keeps sums finite.
+    """
+    out = states @ weights
+    out += bias
+    np.minimum(out, 80, out=out)
+    np.exp(out, out=out)
+    out /= (out @ np.ones(out.shape[1], out.dtype))[:, None]
+    return out
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -94,48 +108,68 @@ class RecurrentModel:
 
     def log_likelihood(self, states: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """Natural logarithm of the probability of each token after its state; of a rare word, that of its class."""
-        rows, own = np.arange(len(tokens)), self.class_of(tokens)
-        logits = states @ self.p["classes"] + self.p["class_bias"]
-        logits -= logits.max(axis=1, keepdims=True)
-        result = logits[rows, own] - np.log(np.exp(logits).sum(axis=1))
+        own = self.class_of(tokens)
+        chances = np.empty(len(tokens), np.result_type(states, self.p["classes"]))
+        for at in range(0, len(tokens), ROWS):
+            part = _chances(states[at : at + ROWS], self.p["classes"], self.p["class_bias"])
+            chances[at : at + ROWS] = part[np.arange(len(part)), own[at : at + ROWS]]
+        result = np.log(np.maximum(chances, LEAST))
         for k, at in _by_class(tokens, own):
-            inner = states[at] @ self.p["words"][k] + self.p["word_bias"][k]
-            inner -= inner.max(axis=1, keepdims=True)
-            result[at] += inner[np.arange(len(at)), tokens[at] % CLASS_WORDS] - np.log(np.exp(inner).sum(axis=1))
+            part = _chances(states[at], self.p["words"][k], self.p["word_bias"][k])
+            result[at] += np.log(np.maximum(part[np.arange(len(at)), tokens[at] % CLASS_WORDS], LEAST))
         return result
 
     def _gradient(self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray) -> tuple[dict, np.ndarray]:
-        """Gradients over one window (steps x streams), and the state after it."""
-        p, g = self.p, {k: np.zeros_like(v) for k, v in self.p.items()}
-        trace, states = [], [state]
-        for tokens in inputs:
-            state, *parts = self.step(tokens, state)
-            trace.append(parts)
-            states.append(state)
-        flat, goal = np.concatenate(states[1:]), targets.reshape(-1)
+        """Gradients over one window (steps x streams), and the state after it.
+
+        Only what passes from step to step is computed step by step, all else for the whole window.
+        """
+        p, g = self.p, {}
+        steps, streams = inputs.shape
+        kind = np.result_type(state, p["carry"])
+        states = np.empty((steps + 1, streams, HIDDEN), kind)
+        gates = np.empty((steps, streams, 2 * HIDDEN), kind)
+        new, inner = np.empty((2, steps, streams, HIDDEN), kind)
+        states[0] = state
+        for t, tokens in enumerate(inputs):
+            states[t + 1], gates[t, :, :HIDDEN], gates[t, :, HIDDEN:], new[t], inner[t] = self.step(tokens, states[t])
+        flat, goal = states[1:].reshape(-1, HIDDEN), targets.reshape(-1)
         own = self.class_of(goal)
-        error = _softmax(flat @ p["classes"] + p["class_bias"])
-        error[np.arange(len(goal)), own] -= 1
-        g["classes"], g["class_bias"] = flat.T @ error, error.sum(0)
-        back = error @ p["classes"].T
+        g |= {k: np.zeros_like(p[k]) for k in ("classes", "class_bias", "words", "word_bias", "enter")}
+        back = np.empty_like(flat)
+        for at in range(0, len(flat), ROWS):
+            part = slice(at, at + ROWS)
+            error = _chances(flat[part], p["classes"], p["class_bias"])
+            error[np.arange(len(error)), own[part]] -= 1
+            g["classes"] += flat[part].T @ error
+            g["class_bias"] += error.sum(0)
+            np.matmul(error, p["classes"].T, out=back[part])
         for k, at in _by_class(goal, own):
-            error = _softmax(flat[at] @ p["words"][k] + p["word_bias"][k])
+            held = flat[at]
+            error = _chances(held, p["words"][k], p["word_bias"][k])
             error[np.arange(len(at)), goal[at] % CLASS_WORDS] -= 1
-            g["words"][k], g["word_bias"][k] = flat[at].T @ error, error.sum(0)
+            g["words"][k], g["word_bias"][k] = held.T @ error, error.sum(0)
             back[at] += error @ p["words"][k].T
-        back = back.reshape(*inputs.shape, HIDDEN)
-        later = np.zeros_like(state)
-        for t in range(len(inputs) - 1, -1, -1):
-            keep, reset, new, inner = trace[t]
-            d = back[t] + later
-            d_new = d * (1 - keep) * (1 - new**2)
-            d_gates = np.concatenate([d * (states[t] - new) * keep * (1 - keep), d_new * inner * reset * (1 - reset)], axis=1)
-            np.add.at(g["enter"], inputs[t], np.concatenate([d_gates, d_new], axis=1))
-            d_carried = np.concatenate([d_gates, d_new * reset], axis=1)
-            g["carry"] += states[t].T @ d_carried
-            g["carry_bias"] += d_carried.sum(0)
-            later = d * keep + d_carried @ p["carry"].T
-        return g, state
+
+        # What each part of a step's input gets of the error that reaches the state after it.
+        keep, reset = gates[:, :, :HIDDEN], gates[:, :, HIDDEN:]
+        to_new = (1 - keep) * (1 - new * new)
+        parts = np.empty((steps, streams, 3, HIDDEN), kind)
+        np.multiply((states[:-1] - new) * keep, 1 - keep, out=parts[:, :, 0])
+        np.multiply(to_new, reset, out=parts[:, :, 2])
+        np.multiply(parts[:, :, 2] * inner, 1 - reset, out=parts[:, :, 1])
+        back = back.reshape(steps, streams, HIDDEN)
+        for t in range(steps - 1, -1, -1):
+            parts[t] *= back[t][:, None]
+            if t:
+                back[t - 1] += back[t] * keep[t] + parts[t].reshape(streams, -1) @ p["carry"].T
+        carried = parts.reshape(-1, 3 * HIDDEN)
+        g["carry"], g["carry_bias"] = states[:-1].reshape(-1, HIDDEN).T @ carried, carried.sum(0)
+        parts[:, :, 2] = back * to_new
+        tokens = inputs.reshape(-1)
+        for k, column in enumerate(np.ascontiguousarray(carried.T)):
+            g["enter"][:, k] = np.bincount(tokens, column, len(g["enter"]))
+        return g, states[-1]
 
     def fit(self, tokens: np.ndarray, end: int, epochs: int = 3, streams: int = 64, window: int = 16, rate: float = 0.01) -> "RecurrentModel":
         """Truncated backpropagation through time with Adam; ``tokens`` are documents that each close with ``end``.
@@ -156,7 +190,7 @@ class RecurrentModel:
 
     def refine(self, tokens: np.ndarray, end: int, adam: _Adam, rate: float, window: int = 16) -> None:
         """Learn on from more documents, each read once; ``adam`` goes from call to call."""
-        streams = min(256, max(1, len(tokens) // 256))  # many at a time cost less, but each needs some length
+        streams = min(STREAMS, max(1, len(tokens) // 256))  # many at a time cost less, but each needs some length
         self._read(tokens, end, streams, window, adam, lambda n: rate)
 
     def _read(self, tokens: np.ndarray, end: int, streams: int, window: int, adam: _Adam, rate) -> None:
