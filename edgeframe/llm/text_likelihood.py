@@ -16,6 +16,7 @@ from __future__ import annotations
 import copy
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -71,21 +72,19 @@ class _Scorer:
         self.tokens = np.array([k if k < FREQUENT else FREQUENT + rare_class(w) for k, (w, _) in enumerate(held)], np.int64)
         self.model = RecurrentModel(min(len(held), FREQUENT))
 
-    def tokens_of(self, words: list[bytes], places: np.ndarray) -> np.ndarray:
-        tokens = self.tokens[places]
-        for k in np.flatnonzero(places < 0).tolist():
-            tokens[k] = FREQUENT + rare_class(words[k])
-        return tokens
-
     def read(self, texts: list[bytes]) -> tuple[list[np.ndarray], list[np.ndarray], list[list[bytes]]]:
         """Per text: model tokens, places in the held table (-1: not in it), and the words not in it."""
         tokens, places, others = [], [], []
         for text in texts:
             words = words_of(text)
-            place = np.array([self.place.get(w, -1) for w in words], np.int64)
+            place = np.fromiter(map(self.place.get, words, repeat(-1)), np.int64, len(words))
+            new = np.flatnonzero(place < 0).tolist()
+            token, other = self.tokens[place], [words[k] for k in new]
+            if new:
+                token[new] = [FREQUENT + rare_class(w) for w in other]
             places.append(place)
-            tokens.append(self.tokens_of(words, place))
-            others.append([words[k] for k in np.flatnonzero(place < 0).tolist()])
+            tokens.append(token)
+            others.append(other)
         return tokens, places, others
 
 
