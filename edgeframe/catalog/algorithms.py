@@ -491,6 +491,6 @@ def graph_profile(spark: SparkSession, tables_dir: str, state_dir: str | None =
         count(mutual).alias("reciprocal_pairs"),
         count(g.vertices.select("id").join(ends, "id", "left_anti")).alias("isolated_vertices"),
         count(comps.select("component").distinct()).alias("components"),
-        count(tri.triangles(e)).alias("triangles"),
+        tri.total_triangles(e).scalar().alias("triangles"),
     ]
     return spark.range(1).select(*figures)
