@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeframe.graph import Graph
+from edgeframe.operators.skew import frequent_keys
 from edgeframe.operators.structure import attach
 
 
@@ -37,8 +38,9 @@ def aggregate_messages(
     if to_src is None and to_dst is None:
         raise ValueError("send at least one of to_src, to_dst")
     rows = graph.edges
+    hot = frequent_keys(rows if hot_source is None else hot_source, sides) if sides else {}
     for role in sides:
-        rows = attach(rows, graph.vertices, role, attrs, hot_source=hot_source)
+        rows = attach(rows, graph.vertices, role, attrs, hot=hot[role])
     if where is not None:
         rows = rows.where(where)
     outgoing = []

@@ -8,6 +8,9 @@ them), spreads their rows over ``salts`` buckets with a deterministic hash,
 and replicates only the matching rows of the small side into every bucket.
 The large side is read once and shuffled once; the extra rows on the small
 side are bounded by ``max_hot_keys * salts``, whatever the data size.
+
+Where several joins meet the same edges, ``frequent_keys`` finds the hot keys of all
+their columns in one scan, from summaries of fixed size that tasks merge.
 """
 
 from __future__ import annotations
@@ -21,6 +24,8 @@ from edgeframe.session import shuffle_partitions
 
 MAX_HOT_KEYS = 1000
 MAX_SALTS = 4096
+#: Keys that a summary of frequent keys follows; it misses none on more than about 1/5000 of the rows.
+SUMMARY_KEYS = 20_000
 
 
 def _keys(key: str | Sequence[str]) -> list[str]:
@@ -42,6 +47,27 @@ def hot_keys(df: DataFrame, key: str | Sequence[str], max_hot_keys: int = MAX_HO
     return counts.where(F.col("_n") * F.lit(max_hot_keys) > total).select(*keys)
 
 
+def frequent_keys(df: DataFrame, columns: Sequence[str], max_hot_keys: int = MAX_HOT_KEYS) -> dict[str, list]:
+    """For each column, the values on more than 1/max_hot_keys of the rows: at most max_hot_keys each.
+
+    Runs one job at once.  Each task sends a summary of fixed size per column, so no
+    key is shuffled and the time does not depend on how many different keys there are.
+    The values are plain constants, so every join salts by the same ones.
+    """
+    tops = [F.expr(f"approx_top_k(`{c}`, {max_hot_keys}, {SUMMARY_KEYS})").alias(c) for c in columns]
+    total, *found = df.agg(F.count(F.lit(1)), *tops).first()
+    return {
+        c: [k["item"] for k in top or [] if k["item"] is not None and k["count"] * max_hot_keys > total] for c, top in zip(columns, found)
+    }
+
+
+def _flagged(df: DataFrame, keys: list[str], hot: DataFrame | list) -> DataFrame:
+    """``df`` with ``_hot``: true for hot keys, false or null for others."""
+    if isinstance(hot, list):
+        return df.withColumn("_hot", F.col(keys[0]).isin(hot))
+    return df.join(F.broadcast(hot.select(*keys, F.lit(True).alias("_hot"))), keys, "left")
+
+
 def salted_join(
     large: DataFrame,
     small: DataFrame,
@@ -50,7 +76,7 @@ def salted_join(
     salts: int | None = None,
     hot_source: DataFrame | None = None,
     max_hot_keys: int = MAX_HOT_KEYS,
-    hot: DataFrame | None = None,
+    hot: DataFrame | list | None = None,
 ) -> DataFrame:
     """Join ``large`` to ``small`` on ``key``, where ``small`` has one row per key.
 
@@ -59,7 +85,7 @@ def salted_join(
     frame here, such as the raw table behind a deduplicated one, avoids
     computing ``large`` twice.  ``hot`` gives the hot keys directly (at most
     ``max_hot_keys`` rows, for example from ``hot_keys``), so loops can find
-    them once.
+    them once; for a single key column it may be a list from ``frequent_keys``.
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
@@ -77,29 +103,25 @@ def salt_count(partitions: int) -> int:
     return max(1, min(partitions, MAX_SALTS))
 
 
-def salt_rows(large: DataFrame, key: str | Sequence[str], hot: DataFrame, salts: int) -> DataFrame:
+def salt_rows(large: DataFrame, key: str | Sequence[str], hot: DataFrame | list, salts: int) -> DataFrame:
     """``large`` with ``_salt``: a hash of the whole row for hot keys, 0 for all others.
 
     Salting is deterministic, so a table salted once (and stored bucketed by
     key and ``_salt``) can be joined round after round without reshuffling.
     """
-    keys = _keys(key)
-    flags = F.broadcast(hot.select(*keys, F.lit(True).alias("_hot")))
     row_hash = F.xxhash64(*[F.col(c) for c in large.columns])
     return (
-        large.join(flags, keys, "left")
+        _flagged(large, _keys(key), hot)
         .withColumn("_salt", F.when(F.col("_hot"), F.pmod(row_hash, F.lit(salts)).cast("int")).otherwise(F.lit(0)))
         .drop("_hot")
     )
 
 
-def salt_keys(small: DataFrame, key: str | Sequence[str], hot: DataFrame, salts: int) -> DataFrame:
+def salt_keys(small: DataFrame, key: str | Sequence[str], hot: DataFrame | list, salts: int) -> DataFrame:
     """``small`` (one row per key) with ``_salt``: hot keys repeated once per salt, others at 0."""
-    keys = _keys(key)
-    flags = F.broadcast(hot.select(*keys, F.lit(True).alias("_hot")))
     every = F.sequence(F.lit(0), F.lit(salts - 1))
     return (
-        small.join(flags, keys, "left")
+        _flagged(small, _keys(key), hot)
         .withColumn("_salt", F.explode(F.when(F.col("_hot"), every).otherwise(F.array(F.lit(0)))))
         .drop("_hot")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeframe.graph import Graph
-from edgeframe.operators.skew import salted_join
+from edgeframe.operators.skew import frequent_keys, salted_join
 
 
 def num_vertices(graph: Graph) -> DataFrame:
@@ -29,20 +29,25 @@ def attach(
     role: str,
     attrs: list[str] | None = None,
     how: str = "left",
-    hot_source: DataFrame | None = None,
+    hot: list | None = None,
 ) -> DataFrame:
     """Edges with the attributes of their ``role`` endpoint, as ``<role>_<attr>`` columns.
 
     The vertex table has one row per id, so each edge gets at most one match;
-    hot endpoints are salted so no task receives all of their edges.
+    hot endpoints are salted so no task receives all of their edges.  ``hot`` names
+    them where they are known, from ``frequent_keys``.
     """
-    return salted_join(edges, side(vertices, role, attrs), role, how, hot_source=hot_source)
+    return salted_join(edges, side(vertices, role, attrs), role, how, hot=hot)
 
 
 def triplets(graph: Graph, attrs: list[str] | None = None, hot_source: DataFrame | None = None) -> DataFrame:
-    """Every edge with both endpoints' attributes: exactly one row per edge."""
-    with_src = attach(graph.edges, graph.vertices, "src", attrs, hot_source=hot_source)
-    return attach(with_src, graph.vertices, "dst", attrs, hot_source=hot_source)
+    """Every edge with both endpoints' attributes: exactly one row per edge.
+
+    One scan of ``hot_source`` (by default the edges) finds the hot vertices of both ends.
+    """
+    hot = frequent_keys(graph.edges if hot_source is None else hot_source, ["src", "dst"])
+    with_src = attach(graph.edges, graph.vertices, "src", attrs, hot=hot["src"])
+    return attach(with_src, graph.vertices, "dst", attrs, hot=hot["dst"])
 
 
 def dangling_endpoints(vertex_ids: DataFrame, edges: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from edgeframe.functions.coin import trust_label
 from edgeframe.functions.text import name_length, relationship_sentence, vertex_label
 from edgeframe.graph import Graph
-from edgeframe.operators.skew import salted_join
+from edgeframe.operators.skew import frequent_keys, salted_join
 from edgeframe.operators.structure import attach, triplets
 
 
@@ -66,8 +66,9 @@ def subgraph_by_edge(graph: Graph, label: str = "follows") -> Graph:
 def subgraph_by_endpoints(graph: Graph, min_length: int = 3, hot_source: DataFrame | None = None) -> Graph:
     """Edges whose source and target names both have more than ``min_length`` code points."""
     long_ids = graph.vertices.where(name_length(F.col("name")) > F.lit(min_length)).select("id")
-    kept = salted_join(graph.edges, long_ids.select(F.col("id").alias("src")), "src", "inner", hot_source=hot_source)
-    kept = salted_join(kept, long_ids.select(F.col("id").alias("dst")), "dst", "inner", hot_source=hot_source)
+    kept = graph.edges
+    for end, hot in frequent_keys(kept if hot_source is None else hot_source, ["src", "dst"]).items():
+        kept = salted_join(kept, long_ids.select(F.col("id").alias(end)), end, "inner", hot=hot)
     return graph.with_edges(kept)
 
 
@@ -83,7 +84,8 @@ def trusted_subgraph(graph: Graph, seed: int, key: str = "link_id") -> Graph:
 
 def map_triplets(graph: Graph, seed: int, key: str = "link_id", hot_source: DataFrame | None = None) -> DataFrame:
     """Each edge's attribute replaced by a seeded trust label and a long-source-name flag."""
-    with_src = attach(graph.edges, graph.vertices, "src", ["name"], hot_source=hot_source)
+    hot = frequent_keys(graph.edges if hot_source is None else hot_source, ["src"])["src"]
+    with_src = attach(graph.edges, graph.vertices, "src", ["name"], hot=hot)
     return with_src.select(
         key,
         "src",
