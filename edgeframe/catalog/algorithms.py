@@ -208,6 +208,11 @@ def component_members(spark: SparkSession, tables_dir: str, state_dir: str | Non
     return cc.component_members(_components(spark, tables_dir, state_dir)).select("component", "member_ids")
 
 
+def member_parts(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """The people of every component, a giant component's list in several parts."""
+    return cc.member_parts(_components(spark, tables_dir, state_dir))
+
+
 COMPONENT_SIZES_SQL = COMPONENTS_BASE_SQL + "SELECT comp AS component, count(*) AS size FROM c GROUP BY comp"
 
 

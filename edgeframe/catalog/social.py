@@ -177,6 +177,11 @@ def collect_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return neighbors.collect_neighbors(social_graph(spark, tables_dir, []), hot_source=_raw_links(spark, tables_dir))
 
 
+def neighbor_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every person's neighbours with name, age and number of links, a hub's list in several parts."""
+    return neighbors.neighbor_parts(social_graph(spark, tables_dir, []))
+
+
 DISTINCT_NEIGHBORS_SQL = SOCIAL_GRAPH_SQL + """
 , ends AS (SELECT DISTINCT src AS id, dst AS nid FROM e UNION SELECT dst, src FROM e),
 l AS (

@@ -6,6 +6,7 @@ The row forms (``neighbor_pairs``, ``neighbor_multiplicity``,
 vertex into one array, so a vertex on many edges yields one large row; they
 first reduce edges to (vertex, neighbour, multiplicity) pairs so that parallel
 edges cost nothing extra, and attach neighbour attributes with a salted join.
+``neighbor_parts`` gives the same lists in parts of bounded size, for graphs with hubs.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeframe.graph import Graph
+from edgeframe.operators.parts import PART_SIZE, in_parts
 from edgeframe.operators.skew import salted_join
 
 
@@ -74,6 +76,16 @@ def distinct_neighbors(graph: Graph, hot_source: DataFrame | None = None) -> Dat
     return _lists(graph, entries, F.collect_list("n"))
 
 
+def neighbor_parts(graph: Graph, size: int = PART_SIZE) -> DataFrame:
+    """(id, part, neighbors): each distinct neighbour once, in lists of at most ``size``.
+
+    An entry holds the neighbour's id, the number of edges to or from it and its
+    attributes.  An isolated vertex has no row.
+    """
+    entry = F.struct("n.id", "edges", *[F.col(f"n.{a}") for a in graph.vertex_attributes])
+    return in_parts(_neighbor_entries(graph, None).select("id", entry.alias("neighbor")), "id", "neighbor", size)
+
+
 def neighbor_ids(graph: Graph) -> DataFrame:
     """Per vertex, the ascending list of distinct neighbour ids (empty when isolated)."""
     pairs = _both_directions(graph.edges).distinct()

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeframe.graph import Graph
+from edgeframe.operators.parts import PART_SIZE, in_parts
 from edgeframe.operators.skew import hot_keys, salted_join
 from edgeframe.plans.rounds import RoundResult, RoundStore, run_rounds
 
@@ -116,5 +117,10 @@ def component_members(components: DataFrame) -> DataFrame:
     )
 
 
+def member_parts(components: DataFrame, size: int = PART_SIZE) -> DataFrame:
+    """(component, part, member_ids): the members of each component in ascending lists of at most ``size``."""
+    return in_parts(components.select("component", F.col("id").alias("member_id")), "component", "member_id", size)
+
+
 def component_sizes(components: DataFrame) -> DataFrame:
     return components.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
