@@ -44,9 +44,9 @@ def test_basic_degrees_and_neighbours(spark):
 
 
 LIKENESS = [
-    (1, 4, "follows"), (1, 6, "follows"), (2, 1, "follows"), (3, 1, "follows"), (4, 3, "follows"), (6, 1, "follows"),
-    (1, 2, "likes"), (1, 6, "likes"), (2, 5, "likes"), (2, 6, "likes"), (3, 4, "likes"), (4, 2, "likes"),
-    (5, 3, "likes"), (6, 4, "likes"),
+    (1, 2, "likes"), (1, 4, "follows"), (1, 6, "follows"), (1, 6, "likes"), (2, 1, "follows"), (2, 5, "likes"),
+    (2, 6, "likes"), (3, 1, "follows"), (3, 4, "likes"), (4, 2, "likes"), (4, 3, "follows"), (5, 3, "likes"),
+    (6, 1, "follows"), (6, 4, "likes"),
 ]
 
 
@@ -60,9 +60,9 @@ def test_message_aggregation(spark):
 def test_viewer_keys_and_return_edges(spark):
     g = graph(spark, LIKENESS + [(1, 6, "likes")], None, ", label string")
     keys = {r.link_id: r.edge_key for r in ordering.number_parallel_edges(g.edges, block_size=2).collect()}
-    assert keys[2] == "1-6" and keys[8] == "1-6-0" and keys[15] == "1-6-1"
+    assert keys[3] == "1-6" and keys[4] == "1-6-0" and keys[15] == "1-6-1"
     flags = {r.link_id for r in ordering.flag_return_edges(g.edges).collect() if r.return_edge}
-    assert flags == {6, 7, 8, 11, 15}
+    assert flags == {5, 11, 13, 15}
 
 
 def test_parallel_keys_match_a_plain_window_across_blocks(spark):
@@ -124,12 +124,15 @@ def test_shortest_path_ties_and_unreachable(spark):
 
 def test_landmark_hops(spark):
     g = graph(spark, [(1, 4), (1, 6), (3, 4), (3, 5), (4, 3), (5, 2), (5, 6), (6, 1), (6, 4)], users(spark))
-    rows = landmarks.landmark_hops(g, [1, 5]).frames["hops"].collect()
-    got = {(r.id, r.landmark): r.hops for r in rows}
+    hops = landmarks.landmark_hops(g, [1, 5]).frames["hops"]
+    got = {(r.id, r.landmark): r.hops for r in hops.collect()}
     assert got == {
         (1, 1): 0, (3, 1): 3, (4, 1): 4, (5, 1): 2, (6, 1): 1,
         (1, 5): 3, (3, 5): 1, (4, 5): 2, (5, 5): 0, (6, 5): 3,
     }
+    assert by_id(landmarks.hop_maps(g.vertices, hops), "hops") == {
+        1: {1: 0, 5: 3}, 2: {}, 3: {1: 3, 5: 1}, 4: {1: 4, 5: 2}, 5: {1: 2, 5: 0}, 6: {1: 1, 5: 3},
+    }
     assert landmarks.landmark_hops(g, [42]).frames["hops"].count() == 0
 
 
