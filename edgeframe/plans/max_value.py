@@ -24,6 +24,7 @@ def propagate_max(graph: Graph, state_dir: str | None = None, max_rounds: int |
         merge=F.max,
         apply={"value": F.greatest(F.col("value"), F.col("msg"))},
         activate="changed",
+        passes_on=True,
     )
     return propagate(graph.with_edges(pairs), program, max_rounds, state_dir, name="propagate-max")
 

@@ -24,12 +24,13 @@ from pyspark.sql import functions as F
 from edgeframe.graph import Graph
 from edgeframe.operators.skew import flagged_salts, hot_keys, salt_count, salt_rows, salted_join, with_hot_flag
 from edgeframe.plans.rounds import RoundResult, RoundStore, run_rounds
+from edgeframe.plans.shortcuts import chain_shortcuts
 
 
 class _Program:
     def describe(self) -> dict[str, str]:
         """The program as text that is the same in every session; a merge function counts by the expression it builds."""
-        parts = {k: v for k, v in vars(self).items() if k != "merge"}
+        parts = {k: v for k, v in vars(self).items() if k not in ("merge", "passes_on")}
         return {k: str(v) for k, v in parts.items()} | {"merge": str(self.merge(F.col("msg")))}
 
 
@@ -45,6 +46,9 @@ class VertexProgram(_Program):
     to receivers only.  ``activate``: ``received`` (every receiver is active
     next round) or ``changed`` (only receivers whose state changed).
     ``initially_active``: which vertices send in the first round.
+    ``passes_on``: vertices send just what they hold, and hearing of it early or again
+    changes nothing in the end, as with a least or greatest value that spreads.  Long chains
+    are then crossed by shortcuts; messages can't read edge columns.
     """
 
     initial: dict[str, Column]
@@ -54,6 +58,7 @@ class VertexProgram(_Program):
     send_if: Column | None = None
     activate: str = "received"
     initially_active: Column | None = None
+    passes_on: bool = False
 
 
 @dataclass(frozen=True)
@@ -92,7 +97,14 @@ def propagate(
     )
     names = _state_names(program)
     cols = edge_columns if edge_columns is not None else graph.edges.columns
-    plain = store.static("plain_edges", lambda: graph.edges.select(*dict.fromkeys(["src", "dst", *cols])))
+
+    def plain_edges() -> DataFrame:
+        if not program.passes_on or max_rounds is not None:  # with a limit, the rounds run decide how far values get
+            return graph.edges.select(*dict.fromkeys(["src", "dst", *cols]))
+        ends = store.static("ends", lambda: graph.edges.select("src", "dst"))
+        return ends.unionByName(chain_shortcuts(store, ends))
+
+    plain = store.static("plain_edges", plain_edges)
     hot = store.static("hot_sources", lambda: hot_keys(plain, "src"))
     salts = salt_count(store.buckets)  # fixed for the store, so a resumed run salts alike
     # Salted once and bucketed by (src, _salt): rounds ship senders to the edges, never the reverse.

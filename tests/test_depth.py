@@ -4,8 +4,11 @@ import random
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from edgeframe.graph import Graph
 from edgeframe.plans.cores import core_numbers
+from edgeframe.plans.max_value import propagate_max
 from edgeframe.plans.strong_components import strong_components
 
 
@@ -77,6 +80,20 @@ def test_long_chains_need_few_rounds(spark):
     assert all(r.component == min(r.id, n) for r in result.frames["components"].collect())
 
 
+def test_values_cross_long_chains_in_few_rounds(spark):
+    n = 300
+    # A chain with a side branch at every vertex, then a ring of single predecessors, and a vertex with two.
+    chain = [(k, k + 1) for k in range(n)] + [(k, 1000 + k) for k in range(n)]
+    ring = [(2000 + k, 2000 + (k + 1) % 7) for k in range(7)]
+    edges = [*chain, *ring, (n, 3000), (2003, 3000), (5, 5)]
+    ids = sorted({x for e in edges for x in e})
+    g = graph(spark, edges, ids)
+    result = propagate_max(g.with_vertices(g.vertices.withColumn("value", -F.col("id"))))
+    assert result.rounds <= 12
+    smallest = {i: min(j for j in ids if i in seen[j]) for seen in [{j: reached(edges, j) for j in ids}] for i in ids}
+    assert {r.id: -r.value for r in result.frames["state"].collect()} == smallest
+
+
 def test_no_edges(spark):
     g = graph(spark, [(5, 5)], [5, 7])
     assert {r.id: r.component for r in strong_components(g).frames["components"].collect()} == {5: 5, 7: 7}
