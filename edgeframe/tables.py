@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgeframe.graph import Graph, build_graph
+from edgeframe.session import partitions_for, spread
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -33,9 +34,15 @@ def social_edges(spark: SparkSession, tables_dir: str, attributes: Sequence[str]
     """One row per link: its id, ends and ``attributes``.
 
     Copies share a link_id and are equal in every column, so they go by hashing
-    the columns asked for; no others are read.
+    the columns asked for; no others are read.  Many links go to more tasks than few.
     """
-    return read_table(spark, tables_dir, "links").select("link_id", "src", "dst", *attributes).distinct()
+    links = read_table(spark, tables_dir, "links").select("link_id", "src", "dst", *attributes)
+    return spread(links, link_partitions(spark, tables_dir), "link_id").distinct()
+
+
+def link_partitions(spark: SparkSession, tables_dir: str) -> int | None:
+    """The partitions for a grouping of all links, from the row count in the files' footers; None for the session's number."""
+    return partitions_for(spark, read_table(spark, tables_dir, "links").count())
 
 
 def people_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
