@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from edgeframe.operators import degrees as deg
 from edgeframe.operators import messages, neighbors, ordering, structure, transform
-from edgeframe.tables import people_rows, read_table, social_edges, social_graph
+from edgeframe.tables import link_partitions, people_rows, read_table, social_edges, social_graph
 
 # Shared SQL definitions of the social graph: distinct links as edges; people
 # (one row per id, smallest name then age, nulls lowest) plus link endpoints
@@ -205,7 +205,7 @@ GROUP BY id, neighbor_id
 
 
 def neighbor_multiplicity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return neighbors.neighbor_multiplicity(social_edges(spark, tables_dir, []))
+    return neighbors.neighbor_multiplicity(social_edges(spark, tables_dir, []), link_partitions(spark, tables_dir))
 
 
 MUTUAL_LINK_PAIRS_SQL = """

@@ -11,12 +11,13 @@ edges cost nothing extra, and attach neighbour attributes with a salted join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeframe.graph import Graph
 from edgeframe.operators.parts import PART_SIZE, in_parts
 from edgeframe.operators.skew import salted_join
+from edgeframe.session import spread
 
 
 def _both_directions(edges: DataFrame) -> DataFrame:
@@ -31,16 +32,27 @@ def _both_directions(edges: DataFrame) -> DataFrame:
     ).select("p.*")
 
 
-def neighbor_multiplicity(edges: DataFrame) -> DataFrame:
+def neighbor_multiplicity(edges: DataFrame, partitions: int | None = None) -> DataFrame:
     """One row per ordered pair joined by an edge either way, with the number of such edges.
 
-    A self-loop gives (v, v) with count 2; every pair appears in both orders.
+    A self-loop gives (v, v) with count 2; every pair appears in both orders.  Edges
+    are counted once per pair and turned both ways only then, so half as many rows are grouped.
+    ``partitions`` is for more edges than the session's shuffle partitions hold well.
     """
-    return _both_directions(edges).groupBy("id", "neighbor_id").agg(F.count(F.lit(1)).alias("edges"))
+    turn = F.coalesce(F.col("src") > F.col("dst"), F.col("dst").isNull())  # the smaller end first, null before all
+    ends = edges.select(F.when(turn, F.col("dst")).otherwise(F.col("src")).alias("a"), F.when(turn, F.col("src")).otherwise(F.col("dst")).alias("b"))
+    counts = spread(ends, partitions, "a", "b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"))
 
+    def entry(id_: str, neighbor: str, n: Column) -> Column:
+        return F.struct(F.col(id_).alias("id"), F.col(neighbor).alias("neighbor_id"), n.alias("edges"))
 
-def _neighbor_entries(graph: Graph, hot_source: DataFrame | None) -> DataFrame:
-    pairs = neighbor_multiplicity(graph.edges)
+    loop = F.array(entry("a", "b", F.col("n") * 2))
+    both = F.array(entry("a", "b", F.col("n")), entry("b", "a", F.col("n")))
+    return counts.select(F.explode(F.when(F.col("a").eqNullSafe(F.col("b")), loop).otherwise(both)).alias("p")).select("p.*")
+
+
+def _neighbor_entries(graph: Graph, hot_source: DataFrame | None, partitions: int | None) -> DataFrame:
+    pairs = neighbor_multiplicity(graph.edges, partitions)
     attrs = graph.vertex_attributes
     nbr = graph.vertices.select(F.col("id").alias("neighbor_id"), *attrs)
     hot = None
@@ -59,31 +71,31 @@ def _lists(graph: Graph, entries: DataFrame, value) -> DataFrame:
     return joined.select("id", F.coalesce("neighbors", empty).alias("neighbors"))
 
 
-def collect_neighbors(graph: Graph, hot_source: DataFrame | None = None) -> DataFrame:
+def collect_neighbors(graph: Graph, hot_source: DataFrame | None = None, partitions: int | None = None) -> DataFrame:
     """Per vertex, one (id, attributes) entry per incident edge end, both directions.
 
     Entries are sorted (id first, nulls first); a self-loop lists the vertex
     twice; an isolated vertex gets an empty list.
     """
-    entries = _neighbor_entries(graph, hot_source)
+    entries = _neighbor_entries(graph, hot_source, partitions)
     value = F.flatten(F.collect_list(F.array_repeat(F.col("n"), F.col("edges").cast("int"))))
     return _lists(graph, entries, value)
 
 
-def distinct_neighbors(graph: Graph, hot_source: DataFrame | None = None) -> DataFrame:
+def distinct_neighbors(graph: Graph, hot_source: DataFrame | None = None, partitions: int | None = None) -> DataFrame:
     """Per vertex, each distinct neighbour once, sorted by id; isolated vertices get an empty list."""
-    entries = _neighbor_entries(graph, hot_source)
+    entries = _neighbor_entries(graph, hot_source, partitions)
     return _lists(graph, entries, F.collect_list("n"))
 
 
-def neighbor_parts(graph: Graph, size: int = PART_SIZE) -> DataFrame:
+def neighbor_parts(graph: Graph, size: int = PART_SIZE, partitions: int | None = None) -> DataFrame:
     """(id, part, neighbors): each distinct neighbour once, in lists of at most ``size``.
 
     An entry holds the neighbour's id, the number of edges to or from it and its
     attributes.  An isolated vertex has no row.
     """
     entry = F.struct("n.id", "edges", *[F.col(f"n.{a}") for a in graph.vertex_attributes])
-    return in_parts(_neighbor_entries(graph, None).select("id", entry.alias("neighbor")), "id", "neighbor", size)
+    return in_parts(_neighbor_entries(graph, None, partitions).select("id", entry.alias("neighbor")), "id", "neighbor", size)
 
 
 def neighbor_ids(graph: Graph) -> DataFrame:
