@@ -174,7 +174,8 @@ SELECT v.id, coalesce(l.neighbors, []) AS neighbors FROM v LEFT JOIN l ON l.id =
 
 def collect_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per vertex, the (id, name, age) at the other end of every incident link, repeats kept."""
-    return neighbors.collect_neighbors(social_graph(spark, tables_dir, []), hot_source=_raw_links(spark, tables_dir))
+    g = social_graph(spark, tables_dir, [])
+    return neighbors.collect_neighbors(g, _raw_links(spark, tables_dir), link_partitions(spark, tables_dir))
 
 
 def neighbor_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
