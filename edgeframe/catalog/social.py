@@ -194,7 +194,8 @@ SELECT v.id, coalesce(l.neighbors, []) AS neighbors FROM v LEFT JOIN l ON l.id =
 
 def distinct_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per vertex, each distinct neighbour once, sorted by id."""
-    return neighbors.distinct_neighbors(social_graph(spark, tables_dir, []), hot_source=_raw_links(spark, tables_dir))
+    g = social_graph(spark, tables_dir, [])
+    return neighbors.distinct_neighbors(g, _raw_links(spark, tables_dir), link_partitions(spark, tables_dir))
 
 
 NEIGHBOR_MULTIPLICITY_SQL = """
