@@ -26,7 +26,7 @@ from edgeframe.plans import triangles as tri
 from edgeframe.plans.propagate import VertexProgram
 from edgeframe.plans.propagate import propagate as run_program
 from edgeframe.sources.sinks import write_report
-from edgeframe.tables import people_rows, road_graph, social_edges, social_graph, value_graph
+from edgeframe.tables import link_partitions, people_rows, road_graph, social_edges, social_graph, value_graph
 
 # --- maximum value -----------------------------------------------------------
 
@@ -449,7 +449,7 @@ def approx_distinct_neighbor_counts(spark: SparkSession, tables_dir: str) -> Dat
     Counted exactly: the two-stage count is skew-safe and shuffles less than a
     per-vertex sketch, and it meets any error bound an estimate would promise.
     """
-    return distinct_neighbor_counts(social_edges(spark, tables_dir, []).select("src", "dst"))
+    return distinct_neighbor_counts(social_edges(spark, tables_dir, []).select("src", "dst"), link_partitions(spark, tables_dir))
 
 
 # --- profile -----------------------------------------------------------------

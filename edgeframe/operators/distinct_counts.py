@@ -5,8 +5,8 @@ one register collision among twelve neighbours is already 8% off, and a sketch
 per (map task, vertex) is kilobytes even when the vertex has two neighbours.
 Counting exactly in two stages is both tighter and cheaper to shuffle:
 
-1. ``dropDuplicates`` on the (vertex, neighbour) pair hashes on the pair, so a
-   vertex touching a third of all edges is spread over every reducer;
+1. ``neighbor_multiplicity`` groups by the pair of ends, so a vertex touching a
+   third of all edges is spread over every reducer;
 2. ``count`` per vertex is combined map-side, so the second shuffle carries one
    partial count per (task, vertex).
 """
@@ -16,16 +16,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edgeframe.operators.neighbors import neighbor_multiplicity
 
-def distinct_neighbor_counts(edges: DataFrame) -> DataFrame:
+
+def distinct_neighbor_counts(edges: DataFrame, partitions: int | None = None) -> DataFrame:
     """(id, neighbors): distinct ids linked to id either way (a self-loop counts itself)."""
-    ends = edges.select(
-        F.explode(
-            F.array(
-                F.struct(F.col("src").alias("id"), F.col("dst").alias("n")),
-                F.struct(F.col("dst").alias("id"), F.col("src").alias("n")),
-            )
-        ).alias("e")
-    ).select("e.*")
-    pairs = ends.dropDuplicates(["id", "n"])
+    pairs = neighbor_multiplicity(edges, partitions)
     return pairs.groupBy("id").agg(F.count(F.lit(1)).cast("double").alias("neighbors"))
