@@ -180,7 +180,8 @@ def collect_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def neighbor_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every person's neighbours with name, age and number of links, a hub's list in several parts."""
-    return neighbors.neighbor_parts(social_graph(spark, tables_dir, []))
+    g = social_graph(spark, tables_dir, [])
+    return neighbors.neighbor_parts(g, hot_source=_raw_links(spark, tables_dir), partitions=link_partitions(spark, tables_dir))
 
 
 DISTINCT_NEIGHBORS_SQL = SOCIAL_GRAPH_SQL + """

@@ -88,14 +88,17 @@ def distinct_neighbors(graph: Graph, hot_source: DataFrame | None = None, partit
     return _lists(graph, entries, F.collect_list("n"))
 
 
-def neighbor_parts(graph: Graph, size: int = PART_SIZE, partitions: int | None = None) -> DataFrame:
+def neighbor_parts(
+    graph: Graph, size: int = PART_SIZE, hot_source: DataFrame | None = None, partitions: int | None = None
+) -> DataFrame:
     """(id, part, neighbors): each distinct neighbour once, in lists of at most ``size``.
 
     An entry holds the neighbour's id, the number of edges to or from it and its
     attributes.  An isolated vertex has no row.
     """
     entry = F.struct("n.id", "edges", *[F.col(f"n.{a}") for a in graph.vertex_attributes])
-    return in_parts(_neighbor_entries(graph, None, partitions).select("id", entry.alias("neighbor")), "id", "neighbor", size)
+    entries = _neighbor_entries(graph, hot_source, partitions).select("id", entry.alias("neighbor"))
+    return in_parts(entries, "id", "neighbor", size, neighbor_multiplicity(graph.edges, partitions), partitions)
 
 
 def neighbor_ids(graph: Graph) -> DataFrame:

@@ -34,3 +34,15 @@ def test_neighbours_and_members_in_parts(spark):
     members = member_parts(stars, size=4).collect()
     assert sorted(m for p in members if p.component == 0 for m in p.member_ids) == list(range(11))
     assert max(len(p.member_ids) for p in members) <= 4
+
+
+def test_rows_are_not_shuffled_to_their_counts(spark, capsys):
+    rows = spark.range(5000).selectExpr("id % 7 AS k", "id AS v").repartition(3)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to broadcast
+    try:
+        in_parts(rows, "k", "v", size=20).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
