@@ -477,7 +477,7 @@ def graph_profile(spark: SparkSession, tables_dir: str, state_dir: str | None =
     Each figure is a scalar subquery over the graph (the components and
     triangles come from their own jobs), so no partial result is collected.
     """
-    g = social_graph(spark, tables_dir)
+    g = social_graph(spark, tables_dir, [])  # labels and times would only be shuffled
     e = g.edges
     pairs = e.select("src", "dst").distinct()
     ends = e.select(F.explode(F.array("src", "dst")).alias("id")).distinct()

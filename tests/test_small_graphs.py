@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from edgeframe.catalog import algorithms
 from edgeframe.graph import Graph, build_graph
 from edgeframe.operators import degrees, messages, neighbors, ordering
 from edgeframe.plans import components, landmarks, max_value, pagerank, shortest_paths, triangles
@@ -230,3 +231,10 @@ def test_degree_invariants_on_random_multigraphs(spark):
     assert ins == outs == len(edges) and total == 2 * len(edges)
     again = Graph(g.vertices, g.edges.repartition(7))
     assert sorted(degrees.degrees(again.edges).collect()) == sorted(degrees.degrees(g.edges).collect())
+
+
+def test_profile_reads_only_ends_of_links(spark, scratch):
+    spark.createDataFrame([(k, "x", 30) for k in range(5)], "id long, name string, age int").write.parquet(f"{scratch}/people.parquet")
+    links = [(1, 0, 1), (2, 1, 2), (3, 2, 0), (4, 1, 0), (5, 3, 3), (5, 3, 3)]
+    spark.createDataFrame(links, "link_id long, src long, dst long").write.parquet(f"{scratch}/links.parquet")
+    assert tuple(algorithms.graph_profile(spark, scratch).first()) == (5, 5, 1, 0, 1, 1, 3, 1)
