@@ -121,3 +121,10 @@ def test_stopped_runs_resume(spark, scratch):
         assert sorted(run(g, folder).frames[name].collect()) == sorted(run(g).frames[name].collect())
         with pytest.raises(ValueError):
             run(graph(spark, edges[1:], ids), folder)
+
+
+def test_core_numbers_of_a_long_path_take_few_rounds(spark):
+    """Its ends fall one after the other, 150 times in all."""
+    edges = [(i, i + 1) for i in range(300)]
+    result = core_numbers(graph(spark, edges, []))
+    assert result.rounds <= 14
