@@ -4,85 +4,100 @@ All forms use rank(v) = 0.15 + 0.85 * sum over edges u->v of rank(u)/outdeg(u),
 with parallel edges and self-loops counted in outdeg, no redistribution of
 rank reaching a vertex without outgoing edges, and no normalisation.
 
-Edges are reduced once to (src, dst, share) where share = multiplicity /
-outdeg(src), salted for hot sources, and written to the round store bucketed
-by (src, _salt); ranks are written bucketed by id.  Every round is then one
-join of ranks to shares that moves only the ranks, one partial aggregation by
-``dst`` and one join back to the ranks that moves only the sums.
+Vertices are kept in blocks (``plans/blocks.py``): a round sends what each vertex gives to an
+edge once to every block that has such an edge, and the edges are read in place.  Ranks are
+written after every round, packed as well.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeframe.graph import Graph
-from edgeframe.operators.skew import flagged_salts, hot_keys, salt_count, salt_rows, salted_join, with_hot_flag
-from edgeframe.plans.propagate import VertexProgram, propagate
+from edgeframe.plans.blocks import MESSAGE, OWN, Blocks, messages, numbers, packed, received
 from edgeframe.plans.rounds import RoundResult, RoundStore, run_rounds
 
 RESET = 0.15
 DAMPING = 0.85
 
-
-def edge_shares(edges: DataFrame) -> DataFrame:
-    """(src, dst, share): each distinct pair once, weighted by its share of the source's edges."""
-    pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("_m"))
-    out = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_out"))
-    return salted_join(pairs, out, "src").select("src", "dst", (F.col("_m") / F.col("_out")).alias("share"))
+#: ``ranks`` holds the ranks of a block, then what each vertex passes on in the next round.
+_STATE = "block int, ranks binary, change double, senders bigint"
 
 
 def _iterate(
     graph: Graph,
     initial_rank: float,
+    passes_on: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]],
+    finished: Callable[[int, dict], bool],
     max_rounds: int | None,
-    tol: float | None,
-    state_dir: str | None,
-    name: str,
+    store: RoundStore,
     on_limit: str,
 ) -> RoundResult:
-    spark = graph.vertices.sparkSession
-    store = RoundStore.open(
-        spark, name, state_dir, keys={"ranks": "id"}, inputs={"vertices": graph.vertices, "edges": graph.edges}, settings={"initial": initial_rank, "tol": tol}
-    )
-    if tol is None and (store.last_completed() or {"round": 0})["round"] > max_rounds:
-        raise ValueError(f"{store.root} already holds more than {max_rounds} rounds")
-    plain = store.static("plain_shares", lambda: edge_shares(graph.edges))
-    hot = store.static("hot_sources", lambda: hot_keys(plain, "src"))
-    salts = salt_count(store.buckets)  # fixed for the store, so a resumed run salts alike
-    # Salted once and bucketed by (src, _salt): rounds ship ranks to the edges, never the reverse.
-    shares = store.static("shares", lambda: salt_rows(plain, "src", hot, salts), key=["src", "_salt"])
-    vertices = store.static("vertices", lambda: graph.vertices.select("id"))
-
-    def initial():
-        ranks = vertices.select("id", F.lit(float(initial_rank)).alias("rank"), F.lit(0.0).alias("change"))
-        return {"ranks": with_hot_flag(ranks, hot, "src")}
-
-    def step(r, frames, figures):
-        ranks = frames["ranks"]
-        senders = ranks.select(F.col("id").alias("src"), F.col("rank").alias("src_rank"), flagged_salts(salts))
-        rows = shares.join(senders, ["src", "_salt"], "inner")
-        sums = rows.groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("src_rank") * F.col("share")).alias("_in"))
-        joined = ranks.join(sums, "id", "left")
-        new = F.lit(RESET) + F.lit(DAMPING) * F.coalesce(F.col("_in"), F.lit(0.0))
-        return {"ranks": joined.select("id", new.alias("rank"), F.abs(new - F.col("rank")).alias("change"), "_hot")}
-
-    def finished(r, figures):
-        if tol is None:
-            return r >= max_rounds
-        return r >= 1 and (figures["max_change"] or 0.0) < tol
-
-    observe = {"ranks": [F.max("change").alias("max_change"), F.count(F.lit(1)).alias("vertices")]}
+    """Rounds of ``passes_on``: from the ranks and the sums received to new ranks and what goes on to the edges."""
+    ends = store.static("ends", lambda: graph.edges.select("src", "dst"))
+    degrees = ends.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("out"))
+    blocks = Blocks.of(store, graph.vertices.select("id").join(degrees, "id", "left").fillna(0, "out"), ends)
+
+    def begin(batches):
+        for batch in batches:
+            for row in batch.to_pylist():
+                ranks = np.full(len(numbers(row, "ids", "i8")), float(initial_rank))
+                yield from packed([(row["block"], np.concatenate([ranks, ranks]), 0.0, len(ranks))], _STATE).to_batches()
+
+    def send(block: dict, state: pa.Table) -> pa.Table:
+        held = numbers(state.to_pylist()[0], "ranks", "f8")
+        ranks, given = np.split(held, 2)
+        shares = given / np.maximum(numbers(block, "out", "i8"), 1)
+        return packed([(block["block"], OWN, ranks), *messages(block, shares)], MESSAGE)
+
+    def receive(block: dict, arrived: pa.Table) -> pa.Table:
+        kept, view = received(arrived, "f8")
+        ranks, counts = np.frombuffer(kept, "f8"), numbers(block, "counts", "i8")
+        vertex = np.repeat(np.arange(len(ranks)), counts)
+        sums = np.bincount(vertex, weights=view[numbers(block, "refs", "i4")], minlength=len(ranks))
+        new, given = passes_on(ranks, sums)
+        change = float(np.abs(new - ranks).max(initial=0.0))
+        return packed([(block["block"], np.concatenate([new, given]), change, int(np.count_nonzero(given)))], _STATE)
+
+    def initial() -> dict[str, DataFrame]:
+        return {"ranks": blocks.rows.select("block", "ids").mapInArrow(begin, _STATE)}
+
+    def step(r: int, frames: dict[str, DataFrame], figures: dict) -> dict[str, DataFrame]:
+        sent = blocks.meet(["out", "readers", "sizes", "sends"], frames["ranks"], send, MESSAGE)
+        return {"ranks": blocks.meet(["counts", "refs"], sent, receive, _STATE)}
+
+    def by_id(block: dict, state: pa.Table) -> pa.Table:
+        return pa.table({"id": numbers(block, "ids", "i8"), "rank": np.split(numbers(state.to_pylist()[0], "ranks", "f8"), 2)[0]})
+
+    observe = {"ranks": [F.max("change").alias("max_change"), F.coalesce(F.sum("senders"), F.lit(0)).alias("senders")]}
     result = run_rounds(store, initial, step, finished, max_rounds, observe, on_limit=on_limit)
-    result.frames["ranks"] = result.frames["ranks"].select("id", "rank")
-    return result
+    ranks = blocks.meet(["ids"], result.frames["ranks"], by_id, "id bigint, rank double")
+    return RoundResult({"ranks": ranks}, result.rounds, result.figures)
+
+
+def _store(graph: Graph, name: str, state_dir: str | None, **settings) -> RoundStore:
+    inputs = {"vertices": graph.vertices, "edges": graph.edges}
+    return RoundStore.open(graph.vertices.sparkSession, name, state_dir, inputs=inputs, settings=settings)
+
+
+def _whole_rank(ranks: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    new = RESET + DAMPING * sums
+    return new, new
 
 
 def pagerank_fixed(
     graph: Graph, rounds: int = 5, initial_rank: float = RESET, state_dir: str | None = None
 ) -> RoundResult:
     """``rounds`` synchronous rounds from ``initial_rank`` everywhere; frame ``ranks`` (id, rank)."""
-    return _iterate(graph, initial_rank, rounds, None, state_dir, "pagerank-fixed", "return")
+    store = _store(graph, "pagerank-fixed", state_dir, initial=initial_rank, tol=None)
+    if (store.last_completed() or {"round": 0})["round"] > rounds:
+        raise ValueError(f"{store.root} already holds more than {rounds} rounds")
+    return _iterate(graph, initial_rank, _whole_rank, lambda r, f: r >= rounds, rounds, store, "return")
 
 
 def pagerank_to_convergence(
@@ -92,7 +107,8 @@ def pagerank_to_convergence(
 
     ``RoundResult.rounds`` is the number of rounds run.
     """
-    return _iterate(graph, RESET, max_rounds, tol, state_dir, "pagerank-converge", "raise")
+    store = _store(graph, "pagerank-converge", state_dir, initial=RESET, tol=tol)
+    return _iterate(graph, RESET, _whole_rank, lambda r, f: r >= 1 and (f["max_change"] or 0.0) < tol, max_rounds, store, "raise")
 
 
 def pagerank_tolerance(
@@ -103,18 +119,12 @@ def pagerank_tolerance(
     Starts with rank = delta = 0.15; a receiver sets delta = 0.85 * its
     messages and adds delta to its rank.  Stops when no vertex sends.
     """
-    shares = edge_shares(graph.edges)
-    program = VertexProgram(
-        initial={"rank": F.lit(RESET), "delta": F.lit(RESET)},
-        message=F.col("src_delta") * F.col("share"),
-        send_if=F.col("src_delta") > F.lit(tol),
-        merge=F.sum,
-        apply={
-            "delta": F.lit(DAMPING) * F.col("msg"),
-            "rank": F.col("rank") + F.lit(DAMPING) * F.col("msg"),
-        },
-        activate="received",
-    )
-    result = propagate(graph.with_edges(shares), program, max_rounds, state_dir, name="pagerank-tolerance")
-    result.frames["state"] = result.frames["state"].select("id", "rank")
-    return result
+
+    def forwarded(ranks: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        delta = DAMPING * sums  # 0 for those that received nothing, so they don't send
+        return ranks + delta, np.where(delta > tol, delta, 0.0)
+
+    store = _store(graph, "pagerank-tolerance", state_dir, tol=tol)
+    first = RESET > tol  # else nobody ever sends
+    result = _iterate(graph, RESET, forwarded, lambda r, f: not first or f["senders"] == 0, max_rounds, store, "raise")
+    return RoundResult({"state": result.frames["ranks"]}, result.rounds, result.figures)
