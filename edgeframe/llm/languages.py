@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgeframe.llm.texts import WordScores, beside_text, in_fold, slices, strings, with_columns
+from edgeframe.llm.texts import WordScores, beside_text, in_fold, map_batches, slices, strings, with_columns
 from edgeframe.tables import read_table
 
 UNDETERMINED = "und"
@@ -178,7 +178,7 @@ def train(documents: DataFrame, per_language: int = 500) -> LanguageModel:
             names = pa.array([language] * len(used), pa.string())
             yield pa.RecordBatch.from_arrays([names, pa.array(used), pa.array(found[used])], ["lang", "bucket", "n"])
 
-    counted = chosen.select("lang", "text").mapInArrow(count, "lang string, bucket long, n long")
+    counted = map_batches(chosen.select("lang", "text"), count, "lang string, bucket long, n long")
     sums = counted.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
     counts = {}
     for language, own in sums.groupby("lang"):
@@ -223,7 +223,7 @@ def _identify(columns: DataFrame, model: LanguageModel, keep: list[str]) -> Data
             yield with_columns(batch, keep, lang_pred=pa.array(predicted, pa.string()), score=scores)
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in columns.schema if f.name != "_text")
-    return columns.mapInArrow(predict, f"{schema}, lang_pred string, score double")
+    return map_batches(columns, predict, f"{schema}, lang_pred string, score double")
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

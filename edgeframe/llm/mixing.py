@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from edgeframe.llm.texts import slices, stored, strings
+from edgeframe.llm.texts import map_batches, slices, stored, strings
 from edgeframe.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -169,8 +169,15 @@ def take_blocks(rows: DataFrame, block_words: int = BLOCK_WORDS, weights: tuple[
     wanted = targets(sizes, [weights[k % len(weights)] for k in range(len(held))])
     blocks = [max(1, -(-n // block_words)) for n in sizes]
     slots = [round(t / n * b) if n else 0 for t, n, b in zip(wanted, sizes, blocks)]
-    table = [(k, s, n, t) for k, ((s, n), t) in enumerate(zip(held, wanted))]
-    sources = spark.createDataFrame(table, "k long, name string, source_size long, target double")
+    table = pa.table(
+        {
+            "k": pa.array(range(len(held)), pa.int64()),
+            "name": pa.array([s for s, _ in held], pa.string()),
+            "source_size": pa.array(sizes, pa.int64()),
+            "target": pa.array(wanted, pa.float64()),
+        }
+    )
+    sources = spark.createDataFrame(table)  # from Arrow, which starts no Python process on executors
     named = rows.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name"))).drop("name")  # a row for each source
     last = F.greatest(F.col("start"), F.col("start") + F.col("size") - 1)
     spans = _placed(named).withColumn(
@@ -223,13 +230,13 @@ def mix_documents(documents: DataFrame, block_words: int = 1024) -> DataFrame:
                 for run in runs:
                     origin.append(k)
                     texts.append(text if run is None else text[begins[run[0]] : begins[run[1]]].rstrip())
-            chosen = batch.take(pa.array(origin, pa.int64()))
+            chosen = batch.select([n for n in names if n != "text"]).take(pa.array(origin, pa.int64()))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(texts, pa.string()) if n == "text" else chosen.column(n) for n in names], names
             )
 
     joined = rows.join(taken.where("most > 0"), "row").select("_row.*", "_blocks")
-    mixed = joined.mapInArrow(cut, documents.schema)
+    mixed = map_batches(joined, cut, documents.schema)
     if "n_chars" in names:
         mixed = mixed.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
     return mixed

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgeframe.llm.texts import slices, stored, strings
+from edgeframe.llm.texts import map_batches, slices, stored, strings
 from edgeframe.tables import read_table
 
 CAPACITY = 1024
@@ -94,7 +94,7 @@ def cut_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = CAPACI
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long"
-    return documents.select("doc_id", "text").mapInArrow(cut, schema)
+    return map_batches(documents.select("doc_id", "text"), cut, schema)
 
 
 def best_fit(lengths: np.ndarray, order: np.ndarray, bins: np.ndarray, capacity: int) -> np.ndarray:
@@ -178,9 +178,11 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 best = []
-                for region, island, own, elites in zip(*(c.to_pylist() for c in batch.columns)):
-                    lengths = np.array([p["length"] for p in own], np.int64)
-                    start = [np.array(e, np.int64) for e in elites or []]
+                # A batch may hold many regions, so only one at a time is taken out of it.
+                for region, island, own, elites in zip(*batch.columns):
+                    region, island = region.as_py(), island.as_py()
+                    lengths = own.values.field("length").to_numpy()
+                    start = [e.values.to_numpy().astype(np.int64) for e in elites.values or []]
                     bins = evolve(lengths, start, capacity, (number, region, island))
                     best.append([*fitness(lengths, bins, capacity), bins])
                 count, fill, bins = zip(*best) if best else ((), (), ())
@@ -194,7 +196,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     pieces_type = "array<struct<row:bigint,length:bigint>>"
     schema = f"region long, island int, pieces {pieces_type}, count long, fill double, bins array<int>"
     for number in range(EPOCHS):
-        state = stored(state.mapInArrow(epoch(number), schema), "packing-epoch")
+        state = stored(map_batches(state, epoch(number), schema), "packing-epoch")
         moved = state.select("region", F.pmod(F.col("island") + 1, F.lit(ISLANDS)).alias("island"), F.col("bins").alias("guest"))
         if number + 1 < EPOCHS:
             state = state.join(moved, ["region", "island"]).select("region", "island", "pieces", F.array("bins", "guest").alias("elites"))
@@ -202,16 +204,16 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     def lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for pieces, bins in zip(batch.column("pieces").to_pylist(), batch.column("bins").to_pylist()):
+            for pieces, bins in zip(*batch.columns):
                 at: dict[int, list[int]] = {}
                 rows = []
-                for piece, number in zip(pieces, bins):
+                for piece, number in zip(pieces.as_py(), bins.as_py()):
                     place = at.setdefault(number, [piece["row"], 0])
                     rows.append((piece["row"], *place))
                     place[1] += piece["length"]
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], ["row", "sequence_id", "offset"])
 
-    packed = best.select("best.pieces", "best.bins").mapInArrow(lay_out, "row long, sequence_id long, offset long")
+    packed = map_batches(best.select("best.pieces", "best.bins"), lay_out, "row long, sequence_id long, offset long")
     full = pieces.where(F.col("length") >= capacity)
     return packed.unionByName(full.select("row", F.col("row").alias("sequence_id"), F.lit(0).cast("long").alias("offset")))
 

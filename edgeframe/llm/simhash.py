@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgeframe.graph import Graph
-from edgeframe.llm.texts import raw, slices, stored, with_columns
+from edgeframe.llm.texts import map_batches, raw, slices, stored, with_columns
 from edgeframe.plans.components import connected_components
 from edgeframe.session import shuffle_partitions
 from edgeframe.tables import read_table
@@ -82,7 +82,7 @@ def with_fingerprints(documents: DataFrame, keep: list[str], words: int = SHINGL
 
     columns = documents.select(*keep, F.col("text").alias("_text"))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in columns.schema if f.name != "_text")
-    return columns.mapInArrow(compute, f"{schema}, simhash long")
+    return map_batches(columns, compute, f"{schema}, simhash long")
 
 
 def _bits(value: int) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from itertools import islice
@@ -11,11 +12,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from edgeframe.session import checkpoint_root
 
 #: Text bytes that a task works on at a time; one longer document is still taken whole.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 
 def in_fold(modulus: int, remainder: int, doc_id: str = "doc_id") -> Column:
@@ -37,6 +39,22 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, most: int = SLICE_BYT
             at = stop
 
 
+def map_batches(frame: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | StructType) -> DataFrame:
+    """``frame.mapInArrow(work, schema)``, giving a task's memory back to the system at its end.
+
+    Python processes outlive their tasks.  What the C library keeps of the memory of
+    freed texts and word tables would add to that of the next step's tasks.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc has it
+        if trim:
+            trim(0)
+
+    return frame.mapInArrow(run, schema)
+
+
 def strings(batch: pa.RecordBatch, column: str) -> list[str]:
     """The texts of a column, null as the empty text."""
     return [t or "" for t in batch.column(column).to_pylist()]

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgeframe.llm.texts import WordScores, beside_text, bounded_sample, in_fold, slices, strings, with_columns
+from edgeframe.llm.texts import WordScores, beside_text, bounded_sample, in_fold, map_batches, slices, strings, with_columns
 from edgeframe.tables import read_table
 
 ORDER = 7
@@ -199,7 +199,7 @@ def _score(columns: DataFrame, model: ToxicityModel, keep: list[str], threshold:
             yield with_columns(batch, keep, score=scores, predicted=(scores >= threshold).astype(np.int32))
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in columns.schema if f.name != "_text")
-    return columns.mapInArrow(score, f"{schema}, score double, predicted int")
+    return map_batches(columns, score, f"{schema}, score double, predicted int")
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
