@@ -12,10 +12,10 @@ scheme of Kiveris et al., "Connected Components in MapReduce and Beyond"
 
 Edges are kept as (child, parent) pairs with parent < child.  The scheme has
 converged when the pairs form stars: every child has one parent and no
-parent is a child, so each parent is the smallest id of its component.  Each
-neighbourhood minimum is one partial aggregation; linking back to the edges
-is a salted join, since a star centre becomes the key of every edge of its
-component.
+parent is a child, so each parent is the smallest id of its component.  One
+partial aggregation gives each neighbourhood's minimum, the hot keys and whether
+the scheme has converged; linking back to the edges is a salted join, since a star
+centre becomes the key of every edge of its component.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from edgeframe.graph import Graph
 from edgeframe.operators.parts import PART_SIZE, in_parts
-from edgeframe.operators.skew import hot_keys, salted_join
+from edgeframe.operators.skew import MAX_HOT_KEYS, salted_join
 from edgeframe.plans.rounds import RoundResult, RoundStore, run_rounds
 
 
@@ -49,37 +49,39 @@ def _both_ways(pairs: DataFrame) -> DataFrame:
     ).select("e.*")
 
 
-def _larger_neighbours(pairs: DataFrame) -> DataFrame:
-    return _both_ways(pairs).where(F.col("v") > F.col("u"))
+def _neighbourhoods(pairs: DataFrame) -> DataFrame:
+    """(u, m, parents, children): the smallest id next to or at each vertex, and its numbers of smaller and larger neighbours."""
+    return _both_ways(pairs).groupBy("u").agg(
+        F.least(F.min("v"), F.col("u")).alias("m"),
+        F.count_if(F.col("v") < F.col("u")).alias("parents"),
+        F.count_if(F.col("v") > F.col("u")).alias("children"),
+    )
+
+
+def _hot(counted: DataFrame, key: str, n: str) -> list:
+    """The keys whose ``n`` is more than 1/MAX_HOT_KEYS of the sum of all: at most MAX_HOT_KEYS."""
+    total = counted.select(F.sum(n)).scalar()
+    return [row[0] for row in counted.where(F.col(n) * F.lit(MAX_HOT_KEYS) > total).select(key).collect()]
 
 
-def large_star(pairs: DataFrame, hot: DataFrame | None = None) -> DataFrame:
-    """``hot``: the hot ``u`` keys of the larger-neighbour rows, when already found."""
-    sym = _both_ways(pairs)
-    low = sym.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    linked = salted_join(_larger_neighbours(pairs), low, "u", "inner", hot=hot)
+def large_star(pairs: DataFrame, near: DataFrame) -> DataFrame:
+    """``near``: the neighbourhoods of ``pairs``, written already as they are read twice."""
+    larger = pairs.select(F.col("parent").alias("u"), F.col("child").alias("v"))
+    linked = salted_join(larger, near.where("children > 0").select("u", "m"), "u", "inner", hot=_hot(near, "u", "children"))
     return _pairs(linked, "v", "m")
 
 
-def small_star(pairs: DataFrame, hot: DataFrame | None = None) -> DataFrame:
-    """``hot``: the hot ``child`` keys of ``pairs``, when already found."""
-    # pairs are (child, parent) with parent < child: parents are the smaller neighbours.
-    low = pairs.groupBy("child").agg(F.min("parent").alias("m"))
-    linked = salted_join(pairs, low, "child", "inner", hot=hot)
-    return _pairs(linked.select("parent", "m"), "parent", "m").unionByName(_pairs(low, "child", "m")).distinct()
+def _smallest_parents(pairs: DataFrame) -> DataFrame:
+    """(child, m, parents): the smallest parent of every child, and how many it has."""
+    return pairs.groupBy("child").agg(F.min("parent").alias("m"), F.count(F.lit(1)).alias("parents"))
 
 
-def _converged_violations(pairs: DataFrame) -> int:
-    roles = pairs.select(
-        F.explode(
-            F.array(
-                F.struct(F.col("child").alias("id"), F.lit(1).alias("c"), F.lit(0).alias("p")),
-                F.struct(F.col("parent").alias("id"), F.lit(0).alias("c"), F.lit(1).alias("p")),
-            )
-        ).alias("r")
-    ).select("r.*")
-    per_id = roles.groupBy("id").agg(F.sum("c").alias("c"), F.max("p").alias("p"))
-    return per_id.where((F.col("c") > 1) | ((F.col("c") >= 1) & (F.col("p") == 1))).count()
+def small_star(pairs: DataFrame, low: DataFrame) -> DataFrame:
+    """``low``: the smallest parents of ``pairs``, written already as they are read several times."""
+    # A child with one parent has nothing to link but itself.
+    several = low.where("parents > 1").select("child", "m")
+    linked = salted_join(pairs, several, "child", "inner", hot=_hot(low, "child", "parents"))
+    return _pairs(linked.select("parent", "m"), "parent", "m").unionByName(_pairs(low, "child", "m")).distinct()
 
 
 def connected_components(graph: Graph, state_dir: str | None = None, max_rounds: int | None = None) -> RoundResult:
@@ -90,18 +92,23 @@ def connected_components(graph: Graph, state_dir: str | None = None, max_rounds:
     def initial():
         return {"pairs": _pairs(graph.edges, "src", "dst")}
 
+    near: dict[int, DataFrame] = {}
+
+    def neighbourhoods(r, pairs):
+        if r not in near:
+            near.clear()
+            near[r] = store.intermediate(r, "near", _neighbourhoods(pairs))
+        return near[r]
+
     def step(r, frames, figures):
-        # Each salted join reads its hot keys on both sides, and small-star reads
-        # the large-star result four times: write each once (hot keys are at
-        # most MAX_HOT_KEYS rows).
-        pairs = frames["pairs"]
-        hot_u = store.intermediate(r, "hot_u", hot_keys(_larger_neighbours(pairs), "u"))
-        contracted = store.intermediate(r, "large_star", large_star(pairs, hot_u))
-        hot_child = store.intermediate(r, "hot_child", hot_keys(contracted, "child"))
-        return {"pairs": small_star(contracted, hot_child)}
-
-    def measure(frames):
-        return {"violations": _converged_violations(frames["pairs"])}
+        # What tells whether the last round was the final one also starts this one.
+        contracted = store.intermediate(r, "large_star", large_star(frames["pairs"], neighbourhoods(r - 1, frames["pairs"])))
+        low = store.intermediate(r, "low", _smallest_parents(contracted))
+        return {"pairs": small_star(contracted, low)}
+
+    def measure(r, frames):
+        violations = F.count_if((F.col("parents") > 1) | ((F.col("parents") == 1) & (F.col("children") > 0)))
+        return {"violations": neighbourhoods(r, frames["pairs"]).agg(violations).first()[0]}
 
     result = run_rounds(store, initial, step, lambda r, f: f["violations"] == 0, max_rounds, measure=measure)
     stars = result.frames["pairs"]

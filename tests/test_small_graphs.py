@@ -238,3 +238,9 @@ def test_profile_reads_only_ends_of_links(spark, scratch):
     links = [(1, 0, 1), (2, 1, 2), (3, 2, 0), (4, 1, 0), (5, 3, 3), (5, 3, 3)]
     spark.createDataFrame(links, "link_id long, src long, dst long").write.parquet(f"{scratch}/links.parquet")
     assert tuple(algorithms.graph_profile(spark, scratch).first()) == (5, 5, 1, 0, 1, 1, 3, 1)
+
+
+def test_one_grouping_gives_all_that_a_component_round_needs(spark):
+    pairs = spark.createDataFrame([(2, 1), (3, 1), (4, 3), (4, 2)], "child long, parent long")
+    found = {r.u: (r.m, r.parents, r.children) for r in components._neighbourhoods(pairs).collect()}
+    assert found == {1: (1, 0, 2), 2: (1, 1, 1), 3: (1, 1, 1), 4: (2, 2, 0)}
